@@ -166,3 +166,23 @@ def merge_track_state(current: DataFrame, updates: DataFrame) -> DataFrame:
             "last_ingested",
         )
     )
+
+
+def append_track_state(events: DataFrame, path: str, batch_id: int) -> None:
+    """Add one batch of events to the track table as a partial state.
+
+    Each batch writes its per-track partial state to its own folder
+    (rewritten whole on retry); ``read_track_state`` merges all partials.
+    Because the merge is associative and commutative, any batching and
+    order of the events give the same table.
+    """
+    from encore.sinks.tables import replace_batch
+
+    replace_batch(track_state(events), path, batch_id, [])
+
+
+def read_track_state(spark, path: str) -> DataFrame:
+    """The current track table: all partial states merged."""
+    partials = spark.read.parquet(path).drop("batch_id")
+    empty = partials.limit(0)
+    return merge_track_state(empty, partials)

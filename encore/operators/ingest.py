@@ -97,6 +97,7 @@ def _warehouse_fields(parsed: DataFrame) -> DataFrame:
         *MESSAGE_KEY,
         "message_time",
         "parse_reason",
+        "obj",
         *text_fields,
         popularity.alias("popularity"),
         F.try_variant_get(v, "$.event_type", "string").alias("event_type"),
@@ -115,9 +116,15 @@ def ingest_outcomes(messages: DataFrame) -> DataFrame:
     """Every message with its warehouse fields and its ingest outcome.
 
     ``stage`` is NULL for an accepted row, ``parse`` or ``warehouse`` for a
-    rejected one, with ``reason`` saying why.
+    rejected one, with ``reason`` saying why.  The parsed object ``obj``
+    and ``message_time`` are kept, so documents, archive lines, warehouse
+    rows and rejects can all be cut from one parse.
     """
-    typed = _warehouse_fields(parse_messages(messages))
+    return outcomes_from_parsed(parse_messages(messages))
+
+
+def outcomes_from_parsed(parsed: DataFrame) -> DataFrame:
+    typed = _warehouse_fields(parsed)
     return typed.withColumn(
         "stage",
         F.when(F.col("parse_reason").isNotNull(), F.lit(STAGE_PARSE)).when(

@@ -23,14 +23,14 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staging.
 
-    Read from ``spark.checkpoint.dir`` (session conf or SparkContext conf).
-    Jobs that need a durable place for stream checkpoints, staging tables or
-    lineage cuts build their paths under it, never under a machine-local
-    temporary folder.
+    Read from ``spark.checkpoint.dir``, or else from the SparkContext's
+    checkpoint directory.  Jobs that need a durable place for stream
+    checkpoints, staging tables or lineage cuts build their paths under it,
+    never under a machine-local temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
