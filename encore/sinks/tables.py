@@ -47,7 +47,7 @@ def append_absent(df: DataFrame, path: str, key: list[str],
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, path):
-        existing = spark.read.parquet(path)
+        existing = spark.read.schema(df.schema).parquet(path)
         if partition_by:
             touched = [r[0] for r in df.select(partition_by).distinct()
                        .limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
