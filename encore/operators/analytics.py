@@ -186,3 +186,61 @@ def read_track_state(spark, path: str) -> DataFrame:
     partials = spark.read.parquet(path).drop("batch_id")
     empty = partials.limit(0)
     return merge_track_state(empty, partials)
+
+
+_DAY = 'CAST(make_timestamp(CAST(floor("timestamp" * 1000000) AS BIGINT)) AS DATE)'
+
+# DuckDB SQL: daily volume by event type and country.
+DAILY_EVENT_MIX_SQL = f"""
+SELECT {_DAY} AS day, event_type, country, count(*) AS events,
+       count(DISTINCT track_id) AS tracks, avg(popularity) AS avg_popularity
+FROM warehouse_events WHERE "timestamp" > 0
+GROUP BY 1, 2, 3
+"""
+
+# DuckDB SQL: daily predictions per class and model version.
+DAILY_PREDICTION_MIX_SQL = f"""
+SELECT {_DAY} AS day, model_version,
+       count(*) FILTER (WHERE prediction = 'low') AS low,
+       count(*) FILTER (WHERE prediction = 'medium') AS medium,
+       count(*) FILTER (WHERE prediction = 'high') AS high,
+       count(*) FILTER (WHERE prediction IS NULL OR prediction NOT IN ('low', 'medium', 'high'))
+         AS unknown,
+       count(*) AS total
+FROM prediction_log
+GROUP BY 1, 2
+"""
+
+# DuckDB SQL: each day's ten most frequent tracks.
+TOP_TRACKS_DAILY_SQL = f"""
+WITH c AS (
+  SELECT {_DAY} AS day, track_id, count(*) AS events
+  FROM warehouse_events WHERE track_id IS NOT NULL AND "timestamp" > 0 GROUP BY 1, 2),
+r AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY events DESC, track_id) AS INTEGER)
+         AS rank, track_id, events FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+# DuckDB SQL: tracks with at least 1% of all rows.
+HEAVY_HITTER_TRACKS_SQL = """
+WITH c AS (SELECT track_id, count(*) AS events FROM warehouse_events GROUP BY 1),
+t AS (SELECT sum(events) AS total FROM c)
+SELECT track_id, events, events / total AS share
+FROM c, t WHERE track_id IS NOT NULL AND events / total >= 0.01
+"""
+
+# DuckDB SQL: one state row per track.
+TRACK_LATEST_STATE_SQL = """
+WITH obs AS (
+  SELECT track_id, popularity, "timestamp",
+         row_number() OVER (PARTITION BY track_id ORDER BY "timestamp" DESC, popularity DESC) AS rn
+  FROM warehouse_events
+  WHERE track_id IS NOT NULL AND event_type IN ('recommendation', 'search_result')),
+agg AS (
+  SELECT track_id, count(*) AS events,
+         max(TRY_CAST(ingestion_timestamp AS TIMESTAMP)) AS last_ingested
+  FROM warehouse_events WHERE track_id IS NOT NULL GROUP BY 1)
+SELECT a.track_id, a.events, o.popularity, o."timestamp" AS popularity_at, a.last_ingested
+FROM agg a LEFT JOIN obs o ON a.track_id = o.track_id AND o.rn = 1
+"""

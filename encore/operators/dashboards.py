@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from encore.functions import labels as L
 from encore.functions.time import minute_of, parse_utc_text
-from encore.operators.views import predictions_flat_view
+from encore.operators.views import (
+    EVENTS_FLAT_VIEW_SQL, PREDICTIONS_FLAT_VIEW_SQL, predictions_flat_view,
+)
 
 PANEL_WINDOW = "INTERVAL 1 HOUR"
 
@@ -98,3 +100,45 @@ def metrics_history(metrics: DataFrame, n: int = 20) -> DataFrame:
         .limit(n)
         .select("run_time", "accuracy", "f1_score", "model_version")
     )
+
+
+# DuckDB SQL: events per minute over the hour before the latest event time.
+EVENTS_PER_MINUTE_SQL = f"""
+WITH flat AS ({EVENTS_FLAT_VIEW_SQL}),
+bound AS (SELECT max(event_timestamp) - INTERVAL 1 HOUR AS cutoff FROM flat)
+SELECT date_trunc('minute', event_timestamp) AS minute, count(*) AS event_count
+FROM flat, bound
+WHERE event_timestamp >= cutoff
+GROUP BY 1
+ORDER BY 1 DESC
+"""
+
+# DuckDB SQL: predictions per popularity level, largest first.
+POPULARITY_DISTRIBUTION_SQL = f"""
+SELECT popularity_level, count(*) AS total
+FROM ({PREDICTIONS_FLAT_VIEW_SQL})
+GROUP BY 1
+ORDER BY total DESC
+"""
+
+# DuckDB SQL: predictions per decoded country and popularity level, largest first.
+POPULARITY_BY_COUNTRY_SQL = f"""
+SELECT
+  CASE WHEN country_CO THEN 'Colombia' WHEN country_ES THEN 'España'
+       WHEN country_MX THEN 'México' WHEN country_US THEN 'Estados Unidos'
+       ELSE 'Otros' END AS country,
+  popularity_level,
+  count(*) AS total
+FROM ({PREDICTIONS_FLAT_VIEW_SQL})
+GROUP BY 1, 2
+ORDER BY total DESC
+"""
+
+# DuckDB SQL: the last 20 evaluation runs.
+METRICS_HISTORY_SQL = """
+SELECT CAST(run_time AT TIME ZONE 'UTC' AS TIMESTAMP) AS run_time, accuracy, f1_score,
+       model_version
+FROM model_metrics
+ORDER BY run_time DESC NULLS LAST, run_id DESC
+LIMIT 20
+"""

@@ -185,3 +185,69 @@ def feed_health(responses: DataFrame) -> DataFrame:
         F.count_distinct("poll_id").alias("polls"),
         F.count_if(stripped == "{}").alias("empty_bodies"),
     )
+
+
+# DuckDB SQL: responses with status 200.
+SUCCESSFUL_RESPONSES_SQL = """
+SELECT response_id, poll_id, feed, status, country, query, album_id, fetched_at, body
+FROM feed_responses WHERE status = 200
+"""
+
+# DuckDB SQL: responses per feed and status.
+FEED_HEALTH_SQL = r"""
+SELECT feed, status, count(*) AS responses, count(DISTINCT poll_id) AS polls,
+       count(*) FILTER (WHERE regexp_replace(body, '^\s+|\s+$', '', 'g') = '{}') AS empty_bodies
+FROM feed_responses GROUP BY 1, 2
+"""
+
+_DISTINCT_OK = """
+SELECT min(response_id) AS response_id, poll_id, feed, status, country, query, album_id,
+       fetched_at, body
+FROM feed_responses WHERE status = 200 AND feed = '{feed}'
+GROUP BY poll_id, feed, status, country, query, album_id, fetched_at, body
+"""
+_TRACK_TYPE = ('{"id":"VARCHAR","name":"VARCHAR","artists":[{"name":"VARCHAR"}],'
+               '"album":{"name":"VARCHAR"},"popularity":"BIGINT"}')
+
+
+def _tracks_sql(feed: str, nested: bool, event_type: str, with_query: bool) -> str:
+    """Flatten one track feed; ``nested`` when tracks sit under ``tracks.items``."""
+    tracks = f'{{"items":[{_TRACK_TYPE}]}}' if nested else f"[{_TRACK_TYPE}]"
+    schema = f'{{"tracks":{tracks}}}'
+    items = "b.tracks.items" if nested else "b.tracks"
+    query = "query, " if with_query else ""
+    return f"""
+WITH ok AS ({_DISTINCT_OK.format(feed=feed)}),
+parsed AS (SELECT *, from_json(body, '{schema}') AS b FROM ok),
+e AS (SELECT poll_id, response_id, query, country, fetched_at,
+             unnest({items}) AS t, unnest(range(len({items}))) AS position FROM parsed)
+SELECT poll_id, response_id, CAST(position AS INTEGER) AS position, t.id AS track_id,
+       t.name AS track_name, t.artists[1].name AS artist, t.album.name AS album,
+       t.popularity AS popularity, '{event_type}' AS event_type, {query}country,
+       fetched_at AS "timestamp"
+FROM e WHERE len(t.artists) > 0 AND t.album IS NOT NULL
+"""
+
+
+# DuckDB SQL: one recommendation event per surviving track.
+FLATTEN_RECOMMENDATIONS_SQL = _tracks_sql("recommendations", False, "recommendation", False)
+# DuckDB SQL: one search_result event per surviving track.
+FLATTEN_SEARCH_SQL = _tracks_sql("search", True, "search_result", True)
+
+# DuckDB SQL: new-release tracks paired with their album lookups.
+FLATTEN_NEW_RELEASES_SQL = f"""
+WITH rel AS ({_DISTINCT_OK.format(feed='new_releases')}),
+trk AS ({_DISTINCT_OK.format(feed='album_tracks')}),
+albums AS (
+  SELECT poll_id, country, unnest(from_json(body, '{{"albums":{{"items":[{{"id":"VARCHAR","name":"VARCHAR"}}]}}}}').albums.items) AS a
+  FROM rel),
+items AS (
+  SELECT poll_id, album_id, response_id, fetched_at,
+         unnest(b.items) AS t, unnest(range(len(b.items))) AS position
+  FROM (SELECT *, from_json(body, '{{"items":[{{"id":"VARCHAR","name":"VARCHAR","artists":[{{"name":"VARCHAR"}}]}}]}}') AS b FROM trk))
+SELECT i.poll_id, i.response_id, CAST(i.position AS INTEGER) AS position, i.t.id AS track_id,
+       i.t.name AS track_name, i.t.artists[1].name AS artist, a.a.name AS album,
+       'new_release' AS event_type, a.country, i.fetched_at AS "timestamp"
+FROM albums a JOIN items i ON a.poll_id = i.poll_id AND a.a.id = i.album_id
+WHERE i.position < 5 AND len(i.t.artists) > 0
+"""

@@ -356,3 +356,28 @@ __all__ = [
     "duplicate_deliveries", "raw_archive", "replay_documents", "replay_trace",
     "bounded_replay_read", "search_term_stats", "event_lag_quantiles",
 ]
+
+
+# DuckDB SQL: the first 5,919 messages in message-time order.
+BOUNDED_REPLAY_READ_SQL = """
+SELECT topic, "partition", "offset", CAST("timestamp" AT TIME ZONE 'UTC' AS TIMESTAMP) AS "timestamp",
+       "key", "value"
+FROM topic_messages
+ORDER BY "timestamp", "partition", "offset"
+LIMIT 5919
+"""
+
+# DuckDB SQL: payloads delivered more than once.
+DUPLICATE_DELIVERIES_SQL = """
+WITH m AS (
+  SELECT topic, "value", "partition", "offset", "timestamp",
+         row_number() OVER (PARTITION BY topic, "value"
+                            ORDER BY "timestamp", "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY topic, "value") AS copies,
+         epoch_us(max("timestamp") OVER (PARTITION BY topic, "value"))
+           - epoch_us(min("timestamp") OVER (PARTITION BY topic, "value")) AS span_us
+  FROM topic_messages WHERE "value" IS NOT NULL AND octet_length("value") > 0)
+SELECT topic, "partition" AS first_partition, "offset" AS first_offset, copies,
+       span_us / 1000000.0 AS span_seconds
+FROM m WHERE rn = 1 AND copies >= 2
+"""

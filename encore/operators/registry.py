@@ -197,3 +197,67 @@ def promotion_row(versions: DataFrame, metrics: DataFrame, model_version: str,
     )
     fresh = candidate.join(existing.select("model_version"), "model_version", "left_anti")
     return existing.unionByName(fresh)
+
+
+def _utc(col: str) -> str:
+    return f"CAST({col} AT TIME ZONE 'UTC' AS TIMESTAMP)"
+
+
+# DuckDB SQL: each evaluated run with its gate decision.
+QUALITY_GATE_SQL = f"""
+SELECT run_id, {_utc('run_time')} AS run_time, accuracy, f1_score, model_version,
+       CASE WHEN accuracy >= 0.65 AND f1_score >= 0.60 THEN 'yes' ELSE 'no' END AS decision
+FROM model_metrics
+"""
+
+# DuckDB SQL: the newest accuracy, 1.0 when there is none.
+LATEST_ACCURACY_SQL = f"""
+WITH best AS (
+  SELECT accuracy, run_id, run_time FROM model_metrics WHERE run_time IS NOT NULL
+  ORDER BY run_time DESC, run_id DESC, accuracy DESC LIMIT 1)
+SELECT coalesce((SELECT accuracy FROM best), 1.0) AS accuracy,
+       (SELECT run_id FROM best) AS run_id,
+       (SELECT {_utc('run_time')} FROM best) AS run_time
+"""
+
+# DuckDB SQL: the retrain decision per hook call.
+RETRAIN_DECISION_SQL = """
+WITH acc AS (
+  SELECT c.call_id, c.force,
+         coalesce((SELECT m.accuracy FROM model_metrics m
+                   WHERE m.run_time IS NOT NULL AND m.run_time <= c.received_at
+                   ORDER BY m.run_time DESC, m.run_id DESC, m.accuracy DESC LIMIT 1), 1.0)
+           AS accuracy
+  FROM trigger_calls c)
+SELECT call_id, coalesce(lower(force) = 'true', false) AS force, accuracy,
+       coalesce(lower(force) = 'true', false) OR accuracy < 0.75 AS retrain
+FROM acc
+"""
+
+# DuckDB SQL: the live model version.
+LIVE_MODEL_SQL = f"""
+SELECT model_version, run_id, path, {_utc('created_at')} AS created_at
+FROM model_versions WHERE promoted
+ORDER BY created_at DESC, model_version DESC
+LIMIT 1
+"""
+
+# DuckDB SQL: when each promoted version was live.
+LIVE_MODEL_TIMELINE_SQL = f"""
+SELECT model_version, {_utc('created_at')} AS valid_from,
+       {_utc('lead(created_at) OVER (ORDER BY created_at, model_version)')} AS valid_to
+FROM model_versions WHERE promoted
+"""
+
+# DuckDB SQL: predictions served per model version with registry status.
+PREDICTION_VOLUME_BY_VERSION_SQL = """
+WITH p AS (
+  SELECT model_version, count(*) AS predictions, min("timestamp") AS lo, max("timestamp") AS hi
+  FROM prediction_log GROUP BY model_version)
+SELECT p.model_version, p.predictions,
+       make_timestamp(CAST(floor(p.lo * 1000000) AS BIGINT)) AS first_seen,
+       make_timestamp(CAST(floor(p.hi * 1000000) AS BIGINT)) AS last_seen,
+       v.model_version IS NOT NULL AS known,
+       v.promoted
+FROM p LEFT JOIN model_versions v ON p.model_version = v.model_version
+"""

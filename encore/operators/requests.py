@@ -94,3 +94,31 @@ def prediction_records(scored: DataFrame, model_version) -> DataFrame:
         "track_id",
         F.lit(model_version).cast("string").alias("model_version"),
     )
+
+
+_REASON_SQL = """
+CASE
+  WHEN instance IS NULL THEN 'missing'
+  WHEN len(instance) <> 6 THEN 'length'
+  WHEN len(list_filter(instance, lambda x: x IS NULL)) > 0 THEN 'null_element'
+  WHEN NOT (instance[1] = floor(instance[1]) AND instance[1] BETWEEN 0 AND 23) THEN 'hour'
+  WHEN len(list_filter(instance[2:6], lambda x: x NOT IN (0.0, 1.0))) > 0 THEN 'flag'
+  WHEN len(list_filter(instance[3:6], lambda x: x = 1.0)) > 1 THEN 'countries'
+END
+"""
+
+# DuckDB SQL: valid requests decoded into serving features.
+REQUEST_FEATURES_SQL = f"""
+SELECT request_id, track_id, CAST(instance[1] AS BIGINT) AS hour_of_day,
+       CAST(instance[2] AS INTEGER) AS event_type_search_result,
+       CASE WHEN instance[3] = 1 THEN 'country_CO' WHEN instance[4] = 1 THEN 'country_ES'
+            WHEN instance[5] = 1 THEN 'country_MX' WHEN instance[6] = 1 THEN 'country_US' END
+         AS country
+FROM score_requests WHERE ({_REASON_SQL}) IS NULL
+"""
+
+# DuckDB SQL: rejected requests with the first failing check.
+REQUEST_REJECTS_SQL = f"""
+SELECT request_id, reason FROM (SELECT request_id, {_REASON_SQL} AS reason FROM score_requests)
+WHERE reason IS NOT NULL
+"""

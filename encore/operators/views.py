@@ -62,3 +62,41 @@ def predictions_flat_view(predictions: DataFrame) -> DataFrame:
         L.popularity_level(F.col("prediction")).alias("popularity_level"),
         F.col("model_version"),
     )
+
+
+# DuckDB SQL stating the flat event view over the warehouse_events table.
+EVENTS_FLAT_VIEW_SQL = """
+SELECT
+  CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
+       THEN make_timestamp(CAST(floor("timestamp" * 1000000) AS BIGINT)) END AS event_timestamp,
+  CAST(hour(CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
+       THEN make_timestamp(CAST(floor("timestamp" * 1000000) AS BIGINT)) END) AS BIGINT) AS hour_of_day,
+  CAST(CASE WHEN event_type IS NULL THEN NULL WHEN event_type = 'search_result' THEN 1 ELSE 0 END
+       AS INTEGER) AS event_type_search_result,
+  country = 'CO' AS country_CO,
+  country = 'ES' AS country_ES,
+  country = 'MX' AS country_MX,
+  country = 'US' AS country_US,
+  track_id,
+  CAST(NULL AS VARCHAR) AS user_id,
+  TRY_CAST(ingestion_timestamp AS TIMESTAMP) AS ingestion_timestamp
+FROM warehouse_events
+"""
+
+# DuckDB SQL stating the flat prediction view over the prediction_log table.
+PREDICTIONS_FLAT_VIEW_SQL = """
+SELECT
+  CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
+       THEN make_timestamp(CAST(floor("timestamp" * 1000000) AS BIGINT)) END AS prediction_timestamp,
+  CAST(features.hour_of_day AS BIGINT) AS hour_of_day,
+  CAST(features.event_type_search_result AS INTEGER) AS event_type_search_result,
+  features.country = 'country_CO' AS country_CO,
+  features.country = 'country_ES' AS country_ES,
+  features.country = 'country_MX' AS country_MX,
+  features.country = 'country_US' AS country_US,
+  track_id,
+  CASE prediction WHEN 'low' THEN 'Baja' WHEN 'medium' THEN 'Media' WHEN 'high' THEN 'Alta' END
+    AS popularity_level,
+  model_version
+FROM prediction_log
+"""
