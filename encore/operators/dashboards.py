@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import labels as L
-from encore.functions.time import minute_of, parse_utc_text
+from encore.functions.time import epoch_to_instant, minute_of, parse_utc_text
 from encore.operators.views import (
-    EVENTS_FLAT_VIEW_SQL, PREDICTIONS_FLAT_VIEW_SQL, predictions_flat_view,
+    EVENTS_FLAT_VIEW_SQL, PREDICTIONS_FLAT_VIEW_SQL, events_flat_view, predictions_flat_view,
 )
 
 PANEL_WINDOW = "INTERVAL 1 HOUR"
@@ -24,24 +24,59 @@ def events_per_minute(flat_events: DataFrame, as_of=None) -> DataFrame:
 
     Rows with ``event_timestamp >= as_of - 1 hour`` count, with no upper
     bound.  When ``as_of`` is not given it is the latest event time in the
-    input, computed by a global max (a partial max per task, then one merge).
+    input.  The rows are hash-partitioned by minute once; the latest time
+    (a partial max per task, one merge) and the per-minute counts both read
+    that one exchange, which Spark reuses, so the input is computed once
+    and the counts need no second shuffle.
     """
     ts = F.col("event_timestamp")
-    if as_of is None:
-        cutoff_row = flat_events.agg(F.max(ts).alias("as_of")).select(
-            (F.col("as_of") - F.expr(PANEL_WINDOW)).alias("cutoff")
-        )
-        in_window = flat_events.join(F.broadcast(cutoff_row), ts >= F.col("cutoff"))
-    else:
+    if as_of is not None:
         cutoff = F.lit(as_of).cast("timestamp") - F.expr(PANEL_WINDOW)
-        in_window = flat_events.where(ts >= cutoff)
+        return (
+            flat_events.where(ts >= cutoff)
+            .groupBy(minute_of(ts).alias("minute"))
+            .agg(F.count(F.lit(1)).alias("event_count"))
+            .orderBy(F.col("minute").desc())
+        )
+    keyed = flat_events.select(ts, minute_of(ts).alias("minute")).where(ts.isNotNull()) \
+        .repartition("minute")
+    cutoff_row = keyed.agg((F.max(ts) - F.expr(PANEL_WINDOW)).alias("cutoff"))
+    in_window = keyed.join(F.broadcast(cutoff_row), ts >= F.col("cutoff"))
     return (
-        in_window.groupBy(minute_of(ts).alias("minute"))
+        in_window.groupBy("minute")
         .agg(F.count(F.lit(1)).alias("event_count"))
         .orderBy(F.col("minute").desc())
     )
 
 
+def latest_event_time(events: DataFrame):
+    """The latest event time of a warehouse table, read from one column."""
+    latest = events.agg(F.max("timestamp")).first()[0]
+    if latest is None:
+        return None
+    return events.sparkSession.range(1).select(
+        epoch_to_instant(F.lit(float(latest)))).first()[0]
+
+
+def events_per_minute_for_table(events: DataFrame, as_of=None) -> DataFrame:
+    """The per-minute panel over a warehouse table, reading only recent row groups.
+
+    ``as_of`` defaults to the latest event time (one column, one scalar).
+    A coarse predicate on the stored ``timestamp`` column, a second wider
+    than the exact cut, is pushed into the Parquet scan so row groups
+    wholly before the window are skipped; the exact cut is applied on the
+    flat view.
+    """
+    if as_of is None:
+        as_of = latest_event_time(events)
+        if as_of is None:
+            return events_per_minute(events_flat_view(events.limit(0)), "1970-01-01")
+    start = events.sparkSession.range(1).select(
+        F.unix_micros(F.lit(as_of).cast("timestamp") - F.expr(PANEL_WINDOW))).first()[0]
+    recent = events.where(F.col("timestamp") >= F.lit(start / 1_000_000.0 - 1.0))
+    return events_per_minute(events_flat_view(recent), as_of)
+
+
 def popularity_distribution(predictions: DataFrame) -> DataFrame:
     """Predictions per popularity level (NULL its own group), largest first."""
     flat = predictions_flat_view(predictions)

@@ -33,6 +33,19 @@ REASON_TIMESTAMP = "timestamp"
 ARCHIVE_WINDOW = "60 seconds"
 
 
+def keep_where(df: DataFrame, predicate) -> DataFrame:
+    """Rows of ``df`` for which ``predicate(row)`` holds, judged on computed columns.
+
+    A plain ``where`` on a parsed column is pushed below the projection
+    that parses, which inlines the JSON parse into the filter and evaluates
+    it again there.  Keeping rows through ``inline`` of a filtered one-row
+    array evaluates the predicate on the projection's output instead, so
+    each message is parsed once.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), predicate)))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Decode every message once.
 
@@ -66,7 +79,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def documents_from_parsed(parsed: DataFrame) -> DataFrame:
     """Accepted messages as JSON documents stamped with their ingestion time."""
-    return parsed.where(F.col("parse_reason").isNull()).select(
+    return keep_where(parsed, lambda r: r["parse_reason"].isNull()).select(
         *MESSAGE_KEY,
         M.with_keys_replaced(
             F.col("obj"), "ingestion_timestamp", F.col("ingestion_timestamp")
@@ -134,7 +147,8 @@ def outcomes_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def warehouse_rows_from_outcomes(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("stage").isNull()).select(*MESSAGE_KEY, *WAREHOUSE_COLUMNS)
+    rows = outcomes.select(*MESSAGE_KEY, *WAREHOUSE_COLUMNS, "stage")
+    return keep_where(rows, lambda r: r["stage"].isNull()).drop("stage")
 
 
 def warehouse_rows(messages: DataFrame) -> DataFrame:
@@ -149,7 +163,8 @@ def warehouse_rows(messages: DataFrame) -> DataFrame:
 
 
 def rejects_from_outcomes(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("stage").isNotNull()).select(*MESSAGE_KEY, "stage", "reason")
+    rows = outcomes.select(*MESSAGE_KEY, "stage", "reason")
+    return keep_where(rows, lambda r: r["stage"].isNotNull())
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:
@@ -221,7 +236,7 @@ def archive_rows_from_parsed(parsed: DataFrame) -> DataFrame:
     The window is a tumbling window of ingestion (message) time, aligned to
     the epoch, start inclusive and end exclusive.
     """
-    docs = parsed.where(F.col("parse_reason").isNull())
+    docs = keep_where(parsed, lambda r: r["parse_reason"].isNull())
     return docs.select(
         *MESSAGE_KEY,
         F.window("message_time", ARCHIVE_WINDOW).start.alias("window_start"),
@@ -266,7 +281,8 @@ def replay_parse(messages: DataFrame) -> DataFrame:
 
 def replay_documents(messages: DataFrame) -> DataFrame:
     """Historical documents with the event time as UTC ISO text."""
-    return replay_parse(messages).where(F.col("reason").isNull()).select(*MESSAGE_KEY, "doc")
+    docs = replay_parse(messages).select(*MESSAGE_KEY, "reason", "doc")
+    return keep_where(docs, lambda r: r["reason"].isNull()).select(*MESSAGE_KEY, "doc")
 
 
 def _doc_text_or_na(doc_json: Column, key: str) -> Column:
@@ -309,7 +325,7 @@ def search_term_stats(messages: DataFrame) -> DataFrame:
     form one NULL group.  The mean covers only the documents the warehouse
     projection keeps.
     """
-    parsed = parse_messages(messages).where(F.col("parse_reason").isNull())
+    parsed = keep_where(parse_messages(messages), lambda r: r["parse_reason"].isNull())
     rows = parsed.select(
         *MESSAGE_KEY,
         M.field_text(F.col("v"), "query").alias("query"),
@@ -317,7 +333,8 @@ def search_term_stats(messages: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("v"), "$.track_id", "string").alias("_track_id"),
         M.coerce_int_or_default(M.field(F.col("v"), "popularity"), 0).alias("_pop"),
         M.coerce_float_or_default(M.field(F.col("v"), "timestamp"), 0.0).alias("_ts"),
-    ).where(F.col("_event_type") == "search_result")
+    )
+    rows = keep_where(rows, lambda r: r["_event_type"] == "search_result")
     kept = F.col("_pop").isNotNull() & F.col("_ts").isNotNull()
     return rows.groupBy("query").agg(
         F.count(F.lit(1)).alias("events"),
@@ -335,9 +352,8 @@ def event_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame
     rows are gathered in one place; with ``accuracy`` 10,000 the rank
     error is at most 1/10,000 of the day's rows.
     """
-    rows = ingest_outcomes(messages).where(
-        F.col("stage").isNull() & (F.col("timestamp") > 0)
-    )
+    outcomes = ingest_outcomes(messages).select("message_time", "timestamp", "stage")
+    rows = keep_where(outcomes, lambda r: r["stage"].isNull() & (r["timestamp"] > 0))
     lag = F.unix_micros("message_time") / F.lit(1_000_000.0) - F.col("timestamp")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (

@@ -19,8 +19,7 @@ def predictions_flat_view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def events_per_minute(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    flat = views.events_flat_view(read_table(spark, base, WAREHOUSE_EVENTS))
-    return dashboards.events_per_minute(flat, as_of)
+    return dashboards.events_per_minute_for_table(read_table(spark, base, WAREHOUSE_EVENTS), as_of)
 
 
 def popularity_distribution(spark: SparkSession, base: str) -> DataFrame:
