@@ -56,13 +56,14 @@ def heavy_hitter_tracks(events: DataFrame, min_share: float = 0.01) -> DataFrame
 
     Per-track counts come from one partial/final aggregation; the grand
     total is the sum of those counts (NULL track ids included), computed
-    from the same aggregated exchange, and joined back as a single row.
+    from the same aggregated exchange, and joined back as a single
+    broadcast row.
     """
     counts = events.groupBy("track_id").agg(F.count(F.lit(1)).alias("events"))
-    total = counts.agg(F.sum("events").alias("_total"))
+    total = counts.agg(F.sum("events").alias("_total")).withColumn("_one", F.lit(1))
     return (
-        counts.where(F.col("track_id").isNotNull())
-        .crossJoin(F.broadcast(total))
+        counts.where(F.col("track_id").isNotNull()).withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
         .withColumn("share", F.col("events") / F.col("_total"))
         .where(F.col("share") >= F.lit(min_share))
         .select("track_id", "events", "share")

@@ -203,19 +203,20 @@ def ingest_reconciliation(messages: DataFrame) -> DataFrame:
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once within a topic.
 
-    Groups by (topic, value bytes).  The first copy is the one with the
-    smallest (timestamp, partition, offset), found with ``min_by`` over a
-    struct so the aggregation stays a partial/final hash aggregate.  The
-    value is hashed into the grouping key alongside the bytes themselves,
-    which keeps the shuffle keyed on a compact column while comparisons
-    remain exact.
+    Messages are grouped by topic and payload identity: the SHA-256 digest
+    and the byte length of the value.  Only the digest (not the payload)
+    crosses the shuffle, and the aggregation is partial per task.  The first
+    copy is the smallest (timestamp, partition, offset), taken with ``min``
+    over a struct, so the choice does not depend on task order.
     """
     present = messages.where(F.col("value").isNotNull() & (F.length("value") > 0))
     order = F.struct(
         F.unix_micros("timestamp").alias("t"), F.col("partition").alias("p"),
         F.col("offset").alias("o"),
     )
-    grouped = present.groupBy("topic", F.xxhash64("value").alias("_h"), "value").agg(
+    grouped = present.groupBy(
+        "topic", F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len")
+    ).agg(
         F.min(order).alias("first"),
         F.count(F.lit(1)).alias("copies"),
         F.min(F.unix_micros("timestamp")).alias("_lo"),

@@ -1,9 +1,9 @@
 """Model registry and evaluation-history queries.
 
 The metrics and versions tables hold one row per training run, so they are
-small by construction; joins against them are still checked for size
-before a broadcast is forced (see ``small_enough``) and otherwise left to
-the adaptive planner.
+small by construction.  Lookups against them avoid pairwise joins (the
+as-of lookup), and the one ordered window (the live-model timeline) runs
+over promoted registrations only.
 """
 
 from __future__ import annotations
@@ -13,21 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from encore.functions.time import epoch_to_instant
+from encore.operators.asof import latest_at_or_before
 
 ACCURACY_GATE = 0.65
 F1_GATE = 0.60
 RETRAIN_BELOW = 0.75
 DEFAULT_ACCURACY = 1.0
 
-# Largest row count this library broadcasts for a registry table.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def gate_decision(accuracy, f1, acc_gate: float = ACCURACY_GATE, f1_gate: float = F1_GATE):
     """'yes' when both metrics reach their inclusive thresholds, else 'no'."""
     return F.when((accuracy >= acc_gate) & (f1 >= f1_gate), F.lit("yes")).otherwise(F.lit("no"))
@@ -80,51 +72,33 @@ def parse_force(raw):
 
 
 def retrain_decision(calls: DataFrame, metrics: DataFrame,
-                     threshold: float = RETRAIN_BELOW) -> DataFrame:
+                     threshold: float = RETRAIN_BELOW,
+                     bucket_seconds: float = 86_400.0) -> DataFrame:
     """Per retrain-hook call: force flag, accuracy as of the call, and the decision.
 
     The accuracy is the newest metric with ``run_time`` at or before the
-    call (an as-of lookup).  The metrics table is size-checked and
-    broadcast into a non-equi join, then reduced per call with a
-    ``max`` over (run_time, run_id, accuracy); beyond the limit the lookup
-    runs as a sort of calls and metrics by time with the last metric
-    carried forward.
+    call (ties: larger run id, then larger accuracy), found with the
+    bucketed as-of lookup: calls and metrics are matched within day buckets
+    and carried across buckets from one summary row per day, so no
+    call-metric pairs are formed.
     """
-    timed = metrics.where(F.col("run_time").isNotNull()).select("run_id", "run_time", "accuracy")
-    if small_enough(timed):
-        joined = calls.join(
-            F.broadcast(timed), F.col("run_time") <= F.col("received_at"), "left"
-        )
-        per_call = joined.groupBy("call_id", "received_at", "force").agg(
-            F.max(F.when(F.col("run_time").isNotNull(), _newest_metric_order())).alias("m")
-        ).select("call_id", "force", F.col("m.a").alias("_acc"))
-    else:
-        per_call = _as_of_by_sort(calls, timed)
-    return per_call.select(
+    timed = metrics.where(F.col("run_time").isNotNull()).select(
+        F.lit(0).alias("_k"),
+        (F.unix_micros("run_time") / F.lit(1_000_000.0)).alias("_t"),
+        F.struct(F.col("run_id").alias("r"), F.col("accuracy").alias("a")).alias("_v"),
+    )
+    probes = calls.select(
+        "call_id", "force", F.lit(0).alias("_k"),
+        (F.unix_micros("received_at") / F.lit(1_000_000.0)).alias("_t"),
+    )
+    matched = latest_at_or_before(probes, timed, "_k", "_t", "_t", "_v", bucket_seconds)
+    return matched.select(
         "call_id",
         parse_force(F.col("force")).alias("force"),
-        F.coalesce(F.col("_acc"), F.lit(DEFAULT_ACCURACY)).alias("accuracy"),
+        F.coalesce(F.col("asof.v.a"), F.lit(DEFAULT_ACCURACY)).alias("accuracy"),
     ).withColumn("retrain", F.col("force") | (F.col("accuracy") < F.lit(threshold)))
 
 
-def _as_of_by_sort(calls: DataFrame, timed: DataFrame) -> DataFrame:
-    # Metrics sort before calls at equal times so a run at the call instant counts.
-    events = calls.select(
-        "call_id", "force", F.col("received_at").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<t:timestamp,r:string,a:double>").alias("m"),
-    ).unionByName(
-        timed.select(
-            F.lit(None).cast("bigint").alias("call_id"), F.lit(None).cast("string").alias("force"),
-            F.col("run_time").alias("t"), F.lit(0).alias("kind"), _newest_metric_order().alias("m"),
-        )
-    )
-    w = Window.orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = events.withColumn("_best", F.max("m").over(w))
-    return carried.where(F.col("kind") == 1).select(
-        "call_id", "force", F.col("_best.a").alias("_acc")
-    )
-
-
 def live_model(versions: DataFrame) -> DataFrame:
     """The serving model: latest promoted registration (ties: larger version)."""
     return (

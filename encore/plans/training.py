@@ -105,6 +105,9 @@ def write_datasets(split: DataFrame, metadata: DataFrame, folder: str) -> DataFr
 def fit_on_split(stored: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
                  seed: int) -> tuple[PopularityModel, float]:
     train = stored.where(F.col("split") == "train")
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
     model = fit_forest(train, vocab, trees, max_depth, seed)
     scored = model.predict(train)
     acc = scored.agg(F.avg((F.col("prediction") == F.col(FE.LABEL)).cast("double"))).first()[0]

@@ -37,9 +37,9 @@ def test_retrain_decision_boundaries(spark):
            for r in registry.retrain_decision(calls, metrics).collect()}
     assert got == {1: (False, 0.749, True), 2: (False, 0.75, False), 3: (False, 1.0, False),
                    4: (True, 0.9, True), 5: (False, 0.9, False)}
-    by_sort = {r["call_id"]: r["_acc"] for r in registry._as_of_by_sort(
-        calls, metrics.select("run_id", "run_time", "accuracy")).collect()}
-    assert by_sort == {1: 0.749, 2: 0.75, 3: None, 4: 0.9, 5: 0.9}
+    by_hour = {r["call_id"]: r["accuracy"] for r in
+               registry.retrain_decision(calls, metrics, bucket_seconds=3600.0).collect()}
+    assert by_hour == {k: v[1] for k, v in got.items()}
 
 
 def _versions(spark):
