@@ -34,3 +34,21 @@ def catalog_feed_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, base: str) -> DataFrame:
     return feeds.feed_health(_responses(spark, base))
+
+
+def feed_event_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The flattened feed events as keyless JSON messages, ready to publish."""
+    return feeds.event_messages(feeds.catalog_feed_flatten(_responses(spark, base)))
+
+
+def publish_feed_events(spark: SparkSession, base: str, target: str, fmt: str = "parquet",
+                        options: dict | None = None) -> int:
+    """Flatten the landed responses and publish one message per event; returns the count."""
+    from encore.sinks.tables import publish_messages
+
+    messages = feed_event_messages(spark, base).cache()
+    try:
+        publish_messages(messages, target, fmt, options)
+        return messages.count()
+    finally:
+        messages.unpersist()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,28 +79,3 @@ def prediction_volume_by_version(spark: SparkSession, base: str) -> DataFrame:
     return registry.prediction_volume_by_version(
         read_table(spark, base, PREDICTION_LOG), read_table(spark, base, MODEL_VERSIONS)
     )
-
-
-def promote_newest_evaluated(spark: SparkSession, base: str, force: bool = False) -> DataFrame:
-    """Registration row for the model of the newest evaluated run.
-
-    The newest metrics row with a model version is the candidate; it is
-    promoted when its gate passes (or ``force``), and an already registered
-    version returns its existing row.
-    """
-    metrics = read_table(spark, base, MODEL_METRICS)
-    versions = read_table(spark, base, MODEL_VERSIONS)
-    newest = (
-        metrics.where("model_version IS NOT NULL AND run_time IS NOT NULL")
-        .orderBy("run_time", "run_id", ascending=False).limit(1).collect()
-    )
-    if not newest:
-        return versions.limit(0).select(
-            "model_version", "run_id", "path", "train_accuracy", "promoted", "created_at"
-        )
-    row = newest[0]
-    return registry.promotion_row(
-        versions, metrics, row["model_version"], row["run_id"],
-        f"models/{row['model_version']}", None,
-        datetime.now(timezone.utc).replace(tzinfo=None), force,
-    )

@@ -10,6 +10,8 @@ from encore.operators import registry, requests as RQ
 from encore.operators.asof import latest_at_or_before
 from encore.operators.evaluation import classification_report
 from encore.operators.forest import PopularityModel, serving_encoding
+from encore.sinks.documents import DocumentStore
+from encore.sinks.tables import append_absent
 from encore.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, WAREHOUSE_EVENTS, read_table
 
 
@@ -35,38 +37,39 @@ def score_requests(requests: DataFrame, model: PopularityModel, model_version: s
     return RQ.prediction_records(scored, model_version)
 
 
-def append_new_predictions(predictions: DataFrame, log_path: str) -> DataFrame:
-    """Append predictions for requests not yet in the log; returns what was added.
-
-    The log is matched on request_id (reading only that column), so a rerun
-    adds nothing for requests already scored.
-    """
-    spark = predictions.sparkSession
-    try:
-        seen = spark.read.parquet(log_path).select("request_id")
-        fresh = predictions.join(seen, "request_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        fresh = predictions
-    fresh.write.mode("append").parquet(log_path)
-    return fresh
-
-
 def batch_request_scoring(spark: SparkSession, requests: DataFrame, versions: DataFrame,
-                          log_path: str | None = None) -> DataFrame:
-    """Score all valid requests with the live model; append new ones to the log."""
+                          log_path: str | None = None, rejects_path: str | None = None,
+                          documents_path: str | None = None) -> DataFrame:
+    """Score all valid requests with the live model.
+
+    With ``log_path``, predictions for requests not yet logged are appended
+    (a rerun adds nothing) and the log is returned; invalid requests go to
+    ``rejects_path`` with their reason, and new predictions are also stored
+    as documents under ``documents_path``.
+    """
     live = live_model_row(versions)
     if live is None:
         raise ValueError("no promoted model version; nothing can score")
     model = PopularityModel.load(spark, live["path"])
     scored = score_requests(requests, model, live["model_version"])
+    if rejects_path:
+        append_absent(RQ.request_rejects(requests), rejects_path, ["request_id"])
     if log_path is None:
         return scored
-    append_new_predictions(scored, log_path)
+    added = append_absent(scored, log_path, ["request_id"])
+    if documents_path:
+        DocumentStore(documents_path).write(prediction_documents(added))
     return spark.read.parquet(log_path)
 
 
+def prediction_documents(predictions: DataFrame) -> DataFrame:
+    """Prediction-log rows as documents keyed by request id."""
+    return predictions.select(
+        F.lit("predictions").alias("topic"), F.lit(0).alias("partition"),
+        F.col("request_id").alias("offset"), F.to_json(F.struct("*")).alias("doc"),
+        F.to_date(F.timestamp_seconds(F.col("timestamp"))).alias("ingestion_date"))
+
+
 def online_classification_report(predictions: DataFrame, events: DataFrame) -> DataFrame:
     """Served predictions scored against the popularity later observed, per version.
 

@@ -68,23 +68,37 @@ def _split(spark: SparkSession, base: str, as_of, seed: int) -> tuple[DataFrame,
     return FE.stratified_split(FE.keyed_feature_matrix(rows, vocab, seed)), vocab
 
 
-def stratified_split(spark: SparkSession, base: str, as_of=None,
-                     seed: int = FE.DEFAULT_SEED) -> DataFrame:
+def stratified_split(spark: SparkSession, base: str, as_of=None, seed: int = FE.DEFAULT_SEED,
+                     folder: str | None = None) -> DataFrame:
+    """Exact 80/20 split counts; with ``folder`` the split sets are written there."""
     split, _ = _split(spark, base, as_of, seed)
+    if folder:
+        split.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/datasets")
+        split = spark.read.parquet(f"{folder}/datasets")
     return FE.split_counts(split)
 
 
 def approx_stratified_split(spark: SparkSession, base: str, as_of=None,
-                            seed: int = FE.DEFAULT_SEED) -> DataFrame:
+                            seed: int = FE.DEFAULT_SEED, folder: str | None = None) -> DataFrame:
+    """One-pass approximate split counts; with ``folder`` the split sets are written there."""
     rows = training_rows(spark, base, as_of)
     matrix = FE.keyed_feature_matrix(rows, FE.fit_vocabulary(rows), seed)
-    return FE.split_counts(FE.approx_stratified_split(matrix, seed=seed))
+    split = FE.approx_stratified_split(matrix, seed=seed)
+    if folder:
+        split.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/datasets")
+        split = spark.read.parquet(f"{folder}/datasets")
+    return FE.split_counts(split)
 
 
-def dataset_metadata(spark: SparkSession, base: str, as_of=None, run_id: str | None = None) -> DataFrame:
+def dataset_metadata(spark: SparkSession, base: str, as_of=None, run_id: str | None = None,
+                     folder: str | None = None) -> DataFrame:
+    """The run's dataset facts; with ``folder`` they are saved beside its datasets."""
     rows = training_rows(spark, base, as_of)
     vocab = FE.fit_vocabulary(rows)
-    return FE.dataset_metadata(spark, rows.count(), vocab, run_id or default_run_id())
+    meta = FE.dataset_metadata(spark, rows.count(), vocab, run_id or default_run_id())
+    if folder:
+        meta.coalesce(1).write.mode("overwrite").json(f"{folder}/metadata")
+    return meta
 
 
 def label_balance(spark: SparkSession, base: str, as_of=None) -> DataFrame:
@@ -213,3 +227,34 @@ def model_training_run(spark: SparkSession, events: DataFrame, versions_path: st
         "run_id string, run_time timestamp, accuracy double, f1_score double, decision string, "
         "model_version string",
     )
+
+
+def promote_newest_evaluated(spark: SparkSession, versions_path: str, metrics: DataFrame,
+                             force: bool = False, model_root: str = "models") -> DataFrame:
+    """Register the model of the newest evaluated run; promote it when its gate passes.
+
+    The candidate is the newest metrics row that names a model version.
+    A version already registered keeps its row and nothing is appended.
+    """
+    newest = (metrics.where("model_version IS NOT NULL AND run_time IS NOT NULL")
+              .orderBy(F.col("run_time").desc(), F.col("run_id").desc()).limit(1).collect())
+    if not newest:
+        return spark.read.parquet(versions_path).limit(0).select(*VERSIONS_COLUMNS)
+    row = newest[0]
+    return register_version(versions_path, metrics, row["model_version"], row["run_id"],
+                            f"{model_root}/{row['model_version']}", None, _now(), force)
+
+
+def retrain_hook(calls: DataFrame, metrics: DataFrame, start_run,
+                 threshold: float = registry.RETRAIN_BELOW) -> DataFrame:
+    """Decide each hook call and start a training run for every call that is due.
+
+    ``start_run(call_id)`` launches one run (for example
+    ``model_training_run`` with a fresh folder).  Decisions are computed in
+    Spark; only the ids of due calls are streamed to the driver, which
+    starts the runs one after another.
+    """
+    decisions = registry.retrain_decision(calls, metrics, threshold)
+    for row in decisions.where(F.col("retrain")).select("call_id").toLocalIterator():
+        start_run(row["call_id"])
+    return decisions

@@ -91,3 +91,19 @@ def latest_per_key(changelog: DataFrame, key: list[str], value: str) -> DataFram
     return changelog.groupBy(*key).agg(
         F.max_by(F.col(value), F.col("batch_id")).alias(value)
     )
+
+
+def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",
+                     options: dict | None = None) -> None:
+    """Publish (key, value) messages to a topic or a folder.
+
+    With ``fmt="kafka"`` (the Kafka connector on the classpath), ``target``
+    is the topic and ``options`` carry ``kafka.bootstrap.servers``;
+    otherwise the messages are appended to a Parquet folder with the same
+    two columns, from which a file stream can read them.
+    """
+    writer = messages.select("key", "value").write.options(**(options or {}))
+    if fmt == "kafka":
+        writer.format("kafka").option("topic", target).save()
+    else:
+        writer.mode("append").format(fmt).save(target)

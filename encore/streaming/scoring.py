@@ -12,11 +12,10 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import requests as RQ
 from encore.operators.forest import PopularityModel
-from encore.plans.scoring import live_model_row, score_requests
+from encore.plans.scoring import live_model_row, prediction_documents, score_requests
 from encore.sinks.documents import DocumentStore
 from encore.sinks.tables import append_absent
 
@@ -50,11 +49,7 @@ def write_scoring_batch(batch: DataFrame, batch_id: int, versions_path: str, log
         scored = score_requests(batch, model, live["model_version"])
         added = append_absent(scored, log_path, ["request_id"])
         if documents_path:
-            docs = added.select(
-                F.lit("predictions").alias("topic"), F.lit(0).alias("partition"),
-                F.col("request_id").alias("offset"), F.to_json(F.struct("*")).alias("doc"),
-                F.to_date(F.timestamp_seconds(F.col("timestamp"))).alias("ingestion_date"))
-            DocumentStore(documents_path).write(docs, batch_id)
+            DocumentStore(documents_path).write(prediction_documents(added), batch_id)
     finally:
         batch.unpersist()
 

@@ -84,3 +84,12 @@ def test_feed_health(spark):
     assert got[("search", 200)] == (2, 2, 1)
     assert got[("search", 429)] == (1, 1, 1)
     assert got[("album_tracks", 200)] == (2, 1, 0)
+
+
+def test_publish_to_folder_round_trips(spark, scratch):
+    from encore.sinks.tables import publish_messages
+    msgs = feeds.event_messages(feeds.catalog_feed_flatten(_responses(spark)))
+    publish_messages(msgs, f"{scratch}/topic")
+    back = spark.read.parquet(f"{scratch}/topic")
+    assert back.columns == ["key", "value"] and back.count() == msgs.count()
+    assert back.where("key IS NOT NULL").count() == 0

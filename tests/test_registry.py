@@ -79,3 +79,26 @@ def test_prediction_volume_by_version(spark):
     got = {r["model_version"]: (r["predictions"], r["known"], r["promoted"])
            for r in registry.prediction_volume_by_version(preds, _versions(spark)).collect()}
     assert got == {"v1": (2, True, True), None: (1, False, None), "vx": (1, False, None)}
+
+
+def test_retrain_hook_starts_due_runs(spark):
+    from encore.plans.training import retrain_hook
+    metrics = spark.createDataFrame([("r1", D(2024, 1, 1), 0.7, 0.7, "v1")], METRICS)
+    calls = spark.createDataFrame([(1, D(2024, 1, 2), None), (2, D(2023, 1, 2), "true"),
+                                   (3, D(2023, 1, 2), None)],
+                                  "call_id bigint, received_at timestamp, force string")
+    started = []
+    retrain_hook(calls, metrics, started.append)
+    assert sorted(started) == [1, 2]
+
+
+def test_promotion_appends_once(spark, scratch):
+    from encore.plans.training import promote_newest_evaluated
+    _versions(spark).write.parquet(f"{scratch}/versions")
+    metrics = spark.createDataFrame([("r5", D(2024, 2, 1), 0.7, 0.6, "v5")], METRICS)
+    for _ in range(2):
+        row = promote_newest_evaluated(spark, f"{scratch}/versions", metrics).first()
+    assert row["promoted"] is True
+    versions = spark.read.parquet(f"{scratch}/versions")
+    assert versions.where("model_version = 'v5'").count() == 1
+    assert registry.live_model(versions).first()["model_version"] == "v5"
