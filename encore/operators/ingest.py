@@ -398,3 +398,93 @@ SELECT topic, "partition" AS first_partition, "offset" AS first_offset, copies,
        span_us / 1000000.0 AS span_seconds
 FROM m WHERE rn = 1 AND copies >= 2
 """
+
+# DuckDB SQL stating the ingest outcome of every message: the parse reason,
+# the coerced popularity and timestamp, and the warehouse columns.
+_MESSAGE_OUTCOMES_SQL = r"""
+WITH s AS (
+  SELECT topic, "partition", "offset", "value", "timestamp" AT TIME ZONE 'UTC' AS mt,
+         TRY(decode("value")) AS t
+  FROM topic_messages),
+p AS (
+  SELECT *, CASE WHEN "value" IS NULL THEN 'null' WHEN t IS NULL THEN 'encoding'
+                 WHEN NOT json_valid(t) THEN 'syntax'
+                 WHEN TRY(json_type(t)) <> 'OBJECT' THEN 'shape' END AS parse_reason
+  FROM s),
+f AS (
+  SELECT *,
+    CASE WHEN parse_reason IS NULL THEN TRY(json_type(t, '$.popularity')) END AS pt,
+    CASE WHEN parse_reason IS NULL THEN TRY(json_extract_string(t, '$.popularity')) END AS ps,
+    CASE WHEN parse_reason IS NULL THEN TRY(json_type(t, '$.timestamp')) END AS tt,
+    CASE WHEN parse_reason IS NULL THEN TRY(json_extract_string(t, '$.timestamp')) END AS tv
+  FROM p),
+c AS (
+  SELECT *,
+    CASE WHEN pt IS NULL THEN 0
+         WHEN pt = 'BOOLEAN' THEN CASE WHEN ps = 'true' THEN 1 ELSE 0 END
+         WHEN pt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(ps AS BIGINT)
+         WHEN pt = 'DOUBLE' THEN TRY_CAST(trunc(CAST(ps AS DOUBLE)) AS BIGINT)
+         WHEN pt = 'VARCHAR' AND regexp_matches(ps, '^\s*[+-]?[0-9]+\s*$')
+           THEN TRY_CAST(trim(ps, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS BIGINT)
+    END AS popularity,
+    CASE WHEN tt IS NULL THEN 0.0
+         WHEN tt = 'BOOLEAN' THEN CASE WHEN tv = 'true' THEN 1.0 ELSE 0.0 END
+         WHEN tt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(tv AS DOUBLE)
+         WHEN tt = 'VARCHAR'
+              AND regexp_matches(tv, '^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$')
+           THEN TRY_CAST(trim(tv, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE)
+    END AS ts
+  FROM f),
+o AS (
+  SELECT *,
+    CASE WHEN parse_reason IS NOT NULL THEN 'parse'
+         WHEN popularity IS NULL OR ts IS NULL THEN 'warehouse' END AS stage,
+    coalesce(parse_reason, CASE WHEN popularity IS NULL THEN 'popularity'
+                                WHEN ts IS NULL THEN 'timestamp' END) AS reason
+  FROM c)
+"""
+
+_WAREHOUSE_SELECT_SQL = r"""
+SELECT topic, "partition", "offset",
+       json_extract_string(t, '$.track_id') AS track_id,
+       json_extract_string(t, '$.track_name') AS track_name,
+       json_extract_string(t, '$.artist') AS artist,
+       json_extract_string(t, '$.album') AS album,
+       popularity,
+       json_extract_string(t, '$.event_type') AS event_type,
+       json_extract_string(t, '$.country') AS country,
+       ts AS "timestamp",
+       strftime(mt, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(mt) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(epoch_us(mt) % 1000000 AS VARCHAR), 6, '0') END
+         AS ingestion_timestamp
+FROM o WHERE stage IS NULL
+"""
+
+# DuckDB SQL: the nine typed warehouse columns of every accepted message.
+WAREHOUSE_ROWS_SQL = _MESSAGE_OUTCOMES_SQL + _WAREHOUSE_SELECT_SQL
+
+# DuckDB SQL: every rejected message with stage and reason.
+MESSAGE_REJECTS_SQL = _MESSAGE_OUTCOMES_SQL + """
+SELECT topic, "partition", "offset", stage, reason FROM o WHERE stage IS NOT NULL
+"""
+
+# DuckDB SQL: message counts per ingest outcome.
+INGEST_RECONCILIATION_SQL = _MESSAGE_OUTCOMES_SQL + """
+SELECT 'total' AS outcome, count(*) AS messages FROM o
+UNION ALL SELECT 'accepted', count(*) FILTER (WHERE stage IS NULL) FROM o
+UNION ALL SELECT 'rejected_parse', count(*) FILTER (WHERE stage = 'parse') FROM o
+UNION ALL SELECT 'rejected_warehouse', count(*) FILTER (WHERE stage = 'warehouse') FROM o
+"""
+
+# DuckDB SQL: the events-per-minute panel straight from the messages.
+EVENTS_PER_MINUTE_FROM_MESSAGES_SQL = _MESSAGE_OUTCOMES_SQL + """,
+rows AS (""" + _WAREHOUSE_SELECT_SQL + """),
+flat AS (SELECT CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799
+                THEN make_timestamp(CAST(floor("timestamp" * 1000000) AS BIGINT)) END AS event_timestamp
+         FROM rows),
+bound AS (SELECT max(event_timestamp) - INTERVAL 1 HOUR AS cutoff FROM flat)
+SELECT date_trunc('minute', event_timestamp) AS minute, count(*) AS event_count
+FROM flat, bound WHERE event_timestamp >= cutoff
+GROUP BY 1 ORDER BY 1 DESC
+"""

@@ -47,6 +47,11 @@ CASES = {
     "request_rejects": (scoring.request_rejects, requests.REQUEST_REJECTS_SQL),
     "bounded_replay_read": (ingest_jobs.bounded_replay_read, ingest.BOUNDED_REPLAY_READ_SQL),
     "duplicate_deliveries": (ingest_jobs.duplicate_deliveries, ingest.DUPLICATE_DELIVERIES_SQL),
+    "warehouse_rows": (ingest_jobs.warehouse_rows, ingest.WAREHOUSE_ROWS_SQL),
+    "message_rejects": (ingest_jobs.message_rejects, ingest.MESSAGE_REJECTS_SQL),
+    "ingest_reconciliation": (ingest_jobs.ingest_reconciliation, ingest.INGEST_RECONCILIATION_SQL),
+    "events_per_minute_from_messages": (ingest_jobs.events_per_minute_from_messages,
+                                        ingest.EVENTS_PER_MINUTE_FROM_MESSAGES_SQL),
 }
 
 
