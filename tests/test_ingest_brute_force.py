@@ -108,3 +108,19 @@ def test_replay_documents_match_python(spark, data_root, scale):
            for r in ingest.replay_documents(spark, folder).collect()}
     assert got.keys() == expect.keys()
     assert got == expect
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_message_documents_match_python(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    expect = {}
+    for m in spark.read.parquet(f"{folder}/topic_messages.parquet").collect():
+        doc, _ = _parse(m["value"])
+        if doc is None:
+            continue
+        stamp = m["timestamp"].astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        expect[(m["topic"], m["partition"], m["offset"])] = {
+            **doc, "ingestion_timestamp": stamp.isoformat()}
+    got = {(r["topic"], r["partition"], r["offset"]): json.loads(r["doc"])
+           for r in ingest.message_documents(spark, folder).collect()}
+    assert got == expect
