@@ -57,16 +57,18 @@ def parse_reason(value: Column, text: Column, variant: Column, obj: Column) -> C
 
     ``null`` for a NULL value, ``encoding`` for bytes that are not UTF-8,
     ``syntax`` for text that is not one complete JSON value (empty and
-    truncated text included; text after a complete object is also refused),
-    ``shape`` for JSON that is not an object.
+    truncated text included; text after a complete value is refused by
+    checking the last character against the value's kind), ``shape`` for
+    JSON that is not an object.
     """
-    complete_object = _last_char(text) == F.lit("}")
+    last = _last_char(text)
+    complete = F.when(obj.isNotNull(), last == F.lit("}")).otherwise(
+        last.rlike(r'^[\]"el0-9]$'))
     return (
         F.when(value.isNull(), F.lit(PARSE_NULL))
         .when(~F.is_valid_utf8(text), F.lit(PARSE_ENCODING))
-        .when(variant.isNull(), F.lit(PARSE_SYNTAX))
+        .when(variant.isNull() | ~complete, F.lit(PARSE_SYNTAX))
         .when(obj.isNull(), F.lit(PARSE_SHAPE))
-        .when(~complete_object, F.lit(PARSE_SYNTAX))
     )
 
 

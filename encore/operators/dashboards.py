@@ -50,12 +50,8 @@ def events_per_minute(flat_events: DataFrame, as_of=None) -> DataFrame:
 
 
 def latest_event_time(events: DataFrame):
-    """The latest event time of a warehouse table, read from one column."""
-    latest = events.agg(F.max("timestamp")).first()[0]
-    if latest is None:
-        return None
-    return events.sparkSession.range(1).select(
-        epoch_to_instant(F.lit(float(latest)))).first()[0]
+    """The latest representable event time of a warehouse table (one column read)."""
+    return events.agg(F.max(epoch_to_instant(F.col("timestamp")))).first()[0]
 
 
 def events_per_minute_for_table(events: DataFrame, as_of=None) -> DataFrame:

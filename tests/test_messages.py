@@ -39,6 +39,9 @@ BROKEN = [
     (b'["t1", "Alba"]', "shape"),
     (b"41", "shape"),
     (b'{"a": 1} trailing', "syntax"),
+    (b"[1, 2] x", "syntax"),
+    (b'  "text"  ', "shape"),
+    (b"true", "shape"),
 ]
 
 

@@ -36,3 +36,17 @@ def test_aggregates_are_partial(spark, small_dir):
     events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
     plan = _plan(analytics.heavy_hitter_tracks(events))
     assert "partial_count" in plan
+
+
+def test_table_panel_pushes_window_into_scan(spark, small_dir):
+    events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
+    plan = _plan(dashboards.events_per_minute_for_table(events))
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in plan
+
+
+def test_retrain_decision_forms_no_pairs(spark, small_dir):
+    from encore.operators import registry
+    calls = spark.read.parquet(table_path(small_dir, "trigger_calls"))
+    metrics = spark.read.parquet(table_path(small_dir, "model_metrics"))
+    plan = _plan(registry.retrain_decision(calls, metrics))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

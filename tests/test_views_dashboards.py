@@ -101,3 +101,9 @@ def test_latest_events_order(spark):
     ])
     got = [r["track_id"] for r in dashboards.latest_events(df, 3).collect()]
     assert got == ["a", "b", "c"]
+
+
+def test_table_panel_ignores_unrepresentable_times(spark):
+    df = _events(spark, [T0, T0 + 30, 1e300])
+    got = dashboards.events_per_minute_for_table(df).collect()
+    assert sum(r["event_count"] for r in got) == 2
