@@ -17,7 +17,7 @@ from encore.sinks.documents import DocumentStore, with_day
 from encore.sinks.tables import append_absent
 from encore.session import run_dir
 from encore.sources.tables import TOPIC_MESSAGES, read_table
-from encore.streaming.ingest import WAREHOUSE_DAY
+from encore.streaming.ingest import OFFSET_RANGE, WAREHOUSE_DAY
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,11 @@ def load_warehouse(messages: DataFrame, warehouse_path: str, rejects_path: str)
         rows = outcomes.where(F.col("stage").isNull()).select(
             *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,
             F.to_date("message_time").alias(WAREHOUSE_DAY))
-        added = append_absent(rows, warehouse_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY)
+        added = append_absent(rows, warehouse_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY,
+                              *OFFSET_RANGE)
         rejects = outcomes.where(F.col("stage").isNotNull()).select(
             *ingest.MESSAGE_KEY, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rejects, rejects_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY)
+        append_absent(rejects, rejects_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
         return added
     finally:
         outcomes.unpersist()

@@ -53,10 +53,11 @@ def batch_request_scoring(spark: SparkSession, requests: DataFrame, versions: Da
     model = PopularityModel.load(spark, live["path"])
     scored = score_requests(requests, model, live["model_version"])
     if rejects_path:
-        append_absent(RQ.request_rejects(requests), rejects_path, ["request_id"])
+        append_absent(RQ.request_rejects(requests), rejects_path, ["request_id"],
+                      range_column="request_id")
     if log_path is None:
         return scored
-    added = append_absent(scored, log_path, ["request_id"])
+    added = append_absent(scored, log_path, ["request_id"], range_column="request_id")
     if documents_path:
         DocumentStore(documents_path).write(prediction_documents(added))
     return spark.read.parquet(log_path)

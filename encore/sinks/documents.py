@@ -35,7 +35,7 @@ class DocumentStore:
 
     def _write(self, docs: DataFrame) -> None:
         if self.fmt == "parquet":
-            append_absent(docs, self.path, DOCUMENT_KEY, DAY_COLUMN)
+            append_absent(docs, self.path, DOCUMENT_KEY, DAY_COLUMN, "offset", ["topic", "partition"])
             return
         (docs.write.format(self.fmt).mode("append").options(**self.options)
          .option("operationType", "replace").option("upsertDocument", "true")

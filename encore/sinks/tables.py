@@ -36,13 +36,43 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def _range_filter(df: DataFrame, range_column: str, group_columns: list[str]):
+    """An OR of per-group [min, max] ranges of ``range_column`` present in ``df``.
+
+    Returns None when ``df`` spans more than ``MAX_TOUCHED_PARTITIONS``
+    groups (the lookup then reads all keys of the touched partitions), and
+    False when ``df`` is empty.
+    """
+    bounds = (df.groupBy(*group_columns)
+              .agg(F.min(range_column).alias("_lo"), F.max(range_column).alias("_hi"))
+              .limit(MAX_TOUCHED_PARTITIONS + 1).collect())
+    if len(bounds) > MAX_TOUCHED_PARTITIONS:
+        return None
+    if not bounds:
+        return False
+    condition = None
+    for b in bounds:
+        part = F.col(range_column).between(b["_lo"], b["_hi"])
+        for g in group_columns:
+            part = part & F.col(g).eqNullSafe(F.lit(b[g]))
+        condition = part if condition is None else condition | part
+    return condition
+
+
 def append_absent(df: DataFrame, path: str, key: list[str],
-                  partition_by: str | None = None) -> DataFrame:
+                  partition_by: str | None = None, range_column: str | None = None,
+                  range_groups: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
     Returns the rows that were new.  Rows of ``df`` must be unique on
     ``key``.  With ``partition_by``, the table is partitioned by that column
-    and the key check reads only the partitions present in ``df``.
+    and the key check reads only the partitions present in ``df``.  With
+    ``range_column`` (a key column that grows with arrival, such as a
+    message offset within its topic partition), the check also reads only
+    stored keys inside the batch's [min, max] range per ``range_groups``;
+    the range predicate is pushed into the Parquet scan, so row groups
+    written by earlier batches are skipped by their statistics and a
+    stream's per-batch check costs about the size of the batch.
     """
     spark = df.sparkSession
     fresh = df
@@ -53,6 +83,12 @@ def append_absent(df: DataFrame, path: str, key: list[str],
                        .limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
             if len(touched) <= MAX_TOUCHED_PARTITIONS:
                 existing = existing.where(F.col(partition_by).isin(touched))
+        if range_column:
+            condition = _range_filter(df, range_column, list(range_groups or []))
+            if condition is False:
+                return df
+            if condition is not None:
+                existing = existing.where(condition)
         fresh = df.join(existing.select(*key), key, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:

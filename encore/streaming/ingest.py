@@ -24,6 +24,8 @@ from encore.sinks.tables import append_absent, latest_per_key, replace_batch
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "60 seconds"
+# Offsets grow within a topic partition: stored-key checks read only the batch's ranges.
+OFFSET_RANGE = ("offset", ["topic", "partition"])
 WAREHOUSE_DAY = "ingestion_date"
 
 
@@ -62,7 +64,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
         rows = parsed.where(F.col("stage").isNull()).select(
             *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,
             F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rows, outputs.warehouse, ingest.MESSAGE_KEY, WAREHOUSE_DAY)
+        append_absent(rows, outputs.warehouse, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
 
         lines = accepted.select(
             F.window("message_time", ingest.ARCHIVE_WINDOW).start.alias("window_start"),
@@ -73,7 +75,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
 
         rejects = parsed.where(F.col("stage").isNotNull()).select(
             *ingest.MESSAGE_KEY, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rejects, outputs.rejects, ingest.MESSAGE_KEY, WAREHOUSE_DAY)
+        append_absent(rejects, outputs.rejects, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
     finally:
         parsed.unpersist()
 

@@ -41,13 +41,14 @@ def write_scoring_batch(batch: DataFrame, batch_id: int, versions_path: str, log
     spark = batch.sparkSession
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_absent(RQ.request_rejects(batch), rejects_path, ["request_id"])
+        append_absent(RQ.request_rejects(batch), rejects_path, ["request_id"],
+                      range_column="request_id")
         live = live_model_row(spark.read.parquet(versions_path))
         if live is None:
             raise RuntimeError("no promoted model version; requests cannot be scored")
         model = cache.get(spark, live["model_version"], live["path"])
         scored = score_requests(batch, model, live["model_version"])
-        added = append_absent(scored, log_path, ["request_id"])
+        added = append_absent(scored, log_path, ["request_id"], range_column="request_id")
         if documents_path:
             DocumentStore(documents_path).write(prediction_documents(added), batch_id)
     finally:
