@@ -488,3 +488,38 @@ SELECT date_trunc('minute', event_timestamp) AS minute, count(*) AS event_count
 FROM flat, bound WHERE event_timestamp >= cutoff
 GROUP BY 1 ORDER BY 1 DESC
 """
+
+
+def rejects_by_day(messages: DataFrame) -> DataFrame:
+    """Rejected messages per UTC day of message time, stage and reason.
+
+    Watches ingest quality: a jump in one reason on one day points at a
+    producer change or a broken upstream feed.
+    """
+    rejects = keep_where(
+        ingest_outcomes(messages).select("message_time", "stage", "reason"),
+        lambda r: r["stage"].isNotNull())
+    return rejects.groupBy(F.to_date("message_time").alias("day"), "stage", "reason").agg(
+        F.count(F.lit(1)).alias("messages"))
+
+
+def archive_window_counts(messages: DataFrame) -> DataFrame:
+    """Archive lines per 60-second window, with the first and last message time in it.
+
+    The archive should hold exactly one line per accepted document; these
+    counts let it be checked window by window against the topic.
+    """
+    parsed = keep_where(parse_messages(messages).select("message_time", "parse_reason"),
+                        lambda r: r["parse_reason"].isNull())
+    return parsed.groupBy(F.window("message_time", ARCHIVE_WINDOW).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("message_time").alias("first_message"),
+        F.max("message_time").alias("last_message"),
+    )
+
+
+# DuckDB SQL: rejected messages per day, stage and reason.
+REJECTS_BY_DAY_SQL = _MESSAGE_OUTCOMES_SQL + """
+SELECT CAST(mt AS DATE) AS day, stage, reason, count(*) AS messages
+FROM o WHERE stage IS NOT NULL GROUP BY 1, 2, 3
+"""

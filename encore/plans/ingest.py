@@ -65,3 +65,11 @@ def search_term_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def event_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return ingest.event_lag_quantiles(_messages(spark, base))
+
+
+def rejects_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.rejects_by_day(_messages(spark, base))
+
+
+def archive_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.archive_window_counts(_messages(spark, base))

@@ -103,3 +103,15 @@ def historical_replay(spark: SparkSession, base: str) -> DataFrame:
     docs, _ = replay_history(read_table(spark, base, TOPIC_MESSAGES),
                              run_dir(spark, "historical_replay"))
     return docs
+
+
+def archive_history(messages: DataFrame, path: str, shards: int | None = None) -> None:
+    """Write every accepted document as a JSON line, one folder per 60-second window.
+
+    Lines are hash-sharded by window so each window is written by one task
+    into ``<path>/window_start=<start>/``; rerunning replaces the archive.
+    """
+    lines = ingest.raw_archive(messages).select("window_start", F.col("line").alias("value"))
+    n = shards or messages.sparkSession.sparkContext.defaultParallelism
+    (lines.repartition(n, "window_start").write.mode("overwrite")
+     .partitionBy("window_start").text(path))

@@ -52,6 +52,7 @@ CASES = {
     "ingest_reconciliation": (ingest_jobs.ingest_reconciliation, ingest.INGEST_RECONCILIATION_SQL),
     "events_per_minute_from_messages": (ingest_jobs.events_per_minute_from_messages,
                                         ingest.EVENTS_PER_MINUTE_FROM_MESSAGES_SQL),
+    "rejects_by_day": (ingest_jobs.rejects_by_day, ingest.REJECTS_BY_DAY_SQL),
 }
 
 

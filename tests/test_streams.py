@@ -108,3 +108,17 @@ def test_replay_history_outputs(spark, scratch):
     assert sorted(r["user_id"] for r in trace.collect()) == ["N/A", "u"]
     capped, n = replay_history(df, f"{scratch}/replay2", max_records=1)
     assert n == 1
+
+
+def test_archive_history_groups_by_window(spark, scratch):
+    from datetime import datetime, timezone
+
+    from encore.plans.loads import archive_history
+    df = messages(spark, [event_bytes(), b"[]", event_bytes()],
+                  start=datetime(2024, 1, 1, 0, 0, 58, tzinfo=timezone.utc))
+    archive_history(df, f"{scratch}/arch")
+    back = spark.read.text(f"{scratch}/arch")
+    per_window = {r["window_start"].minute: r["count"] for r in back.groupBy("window_start").count().collect()}
+    assert per_window == {0: 1, 1: 1}
+    counts = {r["window_start"].minute: r["lines"] for r in ingest.archive_window_counts(df).collect()}
+    assert counts == per_window
