@@ -245,3 +245,31 @@ agg AS (
 SELECT a.track_id, a.events, o.popularity, o."timestamp" AS popularity_at, a.last_ingested
 FROM agg a LEFT JOIN obs o ON a.track_id = o.track_id AND o.rn = 1
 """
+
+
+def class_mix_by_hour(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Served class shares per hour of day and model version beside the observed shares.
+
+    Predicted shares come from the prediction log (the request's hour);
+    observed shares from recommendation and search-result events of the
+    warehouse, labelled by popularity, at the same UTC hour.  A served mix
+    far from the observed one at some hours shows a model drifting or
+    leaning on the hour.  Both sides are small aggregates joined on hour.
+    """
+    from encore.functions.time import epoch_to_instant, utc_hour
+
+    names = list(L.CLASS_NAMES.values())
+    served = predictions.where(F.col("prediction").isin(*names)).groupBy(
+        F.col("features.hour_of_day").alias("hour_of_day"), "model_version"
+    ).agg(
+        F.count(F.lit(1)).alias("served"),
+        *[F.avg((F.col("prediction") == n).cast("double")).alias(f"served_{n}") for n in names],
+    )
+    label = L.class_name(L.popularity_label(F.col("popularity")))
+    observed = events.where(
+        F.col("event_type").isin(*L.POPULARITY_EVENT_TYPES) & F.col("popularity").isNotNull()
+    ).groupBy(utc_hour(epoch_to_instant(F.col("timestamp"))).alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("observed"),
+        *[F.avg((label == n).cast("double")).alias(f"observed_{n}") for n in names],
+    )
+    return served.join(observed, "hour_of_day", "left")

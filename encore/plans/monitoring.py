@@ -79,3 +79,8 @@ def prediction_volume_by_version(spark: SparkSession, base: str) -> DataFrame:
     return registry.prediction_volume_by_version(
         read_table(spark, base, PREDICTION_LOG), read_table(spark, base, MODEL_VERSIONS)
     )
+
+
+def class_mix_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.class_mix_by_hour(read_table(spark, base, PREDICTION_LOG),
+                                       read_table(spark, base, WAREHOUSE_EVENTS))

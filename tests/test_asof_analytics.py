@@ -124,3 +124,20 @@ def test_daily_mixes(spark):
 def test_heavy_hitter_share_column(spark, share):
     df = warehouse(spark, [{"track_id": "x", "timestamp": 1.0, "ingestion_timestamp": "x"}] * 3)
     assert analytics.heavy_hitter_tracks(df, share).first()["share"] == 1.0
+
+
+def test_class_mix_by_hour(spark):
+    schema = ("timestamp double, features struct<hour_of_day: bigint, "
+              "event_type_search_result: int, country: string>, prediction string, "
+              "track_id string, model_version string")
+    preds = spark.createDataFrame([(1.0, (3, 0, None), "low", None, "v"),
+                                   (2.0, (3, 0, None), "high", None, "v"),
+                                   (3.0, (3, 0, None), "unknown", None, "v")], schema)
+    events = warehouse(spark, [
+        {"event_type": "search_result", "popularity": 10, "timestamp": 3 * 3600.0 + 5,
+         "ingestion_timestamp": "x"},
+        {"event_type": "new_release", "popularity": 0, "timestamp": 3 * 3600.0,
+         "ingestion_timestamp": "x"}])
+    row = analytics.class_mix_by_hour(preds, events).first()
+    assert (row["served"], row["served_low"], row["served_high"]) == (2, 0.5, 0.5)
+    assert (row["observed"], row["observed_low"]) == (1, 1.0)
