@@ -146,20 +146,23 @@ def outcomes_from_parsed(parsed: DataFrame) -> DataFrame:
     ).withColumn("reason", F.coalesce("parse_reason", "warehouse_reason"))
 
 
-def warehouse_rows_from_outcomes(outcomes: DataFrame) -> DataFrame:
-    rows = outcomes.select(*MESSAGE_KEY, *WAREHOUSE_COLUMNS, "stage")
+def warehouse_rows_from_outcomes(outcomes: DataFrame,
+                                 columns: list[str] | None = None) -> DataFrame:
+    rows = outcomes.select(*(columns or [*MESSAGE_KEY, *WAREHOUSE_COLUMNS]), "stage")
     return keep_where(rows, lambda r: r["stage"].isNull()).drop("stage")
 
 
-def warehouse_rows(messages: DataFrame) -> DataFrame:
+def warehouse_rows(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Project parsed messages onto the nine typed warehouse columns.
 
     Strings are NULL when absent or null.  ``popularity`` is 0 when absent
     and is coerced like Python's ``int``; ``timestamp`` is 0.0 when absent
     and coerced like ``float``; an explicit null or junk rejects the row.
-    Other keys, ``query`` included, are dropped.
+    Other keys, ``query`` included, are dropped.  ``columns`` narrows the
+    output (the rows kept are the same), so a job that needs one column
+    does not carry the others past the row filter.
     """
-    return warehouse_rows_from_outcomes(ingest_outcomes(messages))
+    return warehouse_rows_from_outcomes(ingest_outcomes(messages), columns)
 
 
 def rejects_from_outcomes(outcomes: DataFrame) -> DataFrame:

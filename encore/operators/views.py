@@ -22,6 +22,11 @@ PREDICTIONS_FLAT_COLUMNS = [
 ]
 
 
+def event_time(seconds):
+    """The flat view's event time: epoch seconds as a UTC instant, truncated to the microsecond."""
+    return epoch_to_instant(seconds)
+
+
 def events_flat_view(events: DataFrame) -> DataFrame:
     """Warehouse events in the documented flat shape.
 
@@ -30,7 +35,7 @@ def events_flat_view(events: DataFrame) -> DataFrame:
     flags and the ingestion text read as a UTC timestamp.
     """
     ensure_utc(events.sparkSession)
-    event_ts = epoch_to_instant(F.col("timestamp"))
+    event_ts = event_time(F.col("timestamp"))
     country = F.col("country")
     return events.select(
         event_ts.alias("event_timestamp"),

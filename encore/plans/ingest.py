@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import ingest, views
 from encore.operators.dashboards import events_per_minute
@@ -19,8 +20,9 @@ def events_per_minute_from_messages(spark: SparkSession, base: str) -> DataFrame
     Messages are parsed and projected to warehouse rows, viewed in the flat
     shape and counted per minute over the hour before the latest event time.
     """
-    rows = ingest.warehouse_rows(_messages(spark, base))
-    return events_per_minute(views.events_flat_view(rows))
+    rows = ingest.warehouse_rows(_messages(spark, base), columns=["timestamp"])
+    flat = rows.select(views.event_time(F.col("timestamp")).alias("event_timestamp"))
+    return events_per_minute(flat)
 
 
 def message_documents(spark: SparkSession, base: str) -> DataFrame:
