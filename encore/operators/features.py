@@ -35,15 +35,20 @@ MAX_CATEGORIES = 10_000
 SPLIT_BUCKETS = 1024
 
 
-def training_rows(events: DataFrame, as_of) -> DataFrame:
+def training_rows(events: DataFrame, as_of, leave_out_event_types=()) -> DataFrame:
     """Recent, complete warehouse events with hour of day and label.
 
     Keeps rows whose popularity, event type, country and time are set and
     whose ingestion time is at or after ``as_of`` minus 90 days (no upper
     bound; unparsable ingestion texts drop out).  Repeated rows are kept.
+    New releases carry no popularity on the wire and are stored with 0, so
+    their event type alone predicts the label; ``leave_out_event_types``
+    (for example ``["new_release"]``) keeps such events out of training.
     """
     ensure_utc(events.sparkSession)
     cutoff = F.lit(as_of).cast("timestamp") - F.expr(LOOKBACK)
+    if leave_out_event_types:
+        events = events.where(~F.col("event_type").isin(*leave_out_event_types))
     kept = events.where(
         F.col("popularity").isNotNull() & F.col("event_type").isNotNull()
         & F.col("country").isNotNull() & F.col("timestamp").isNotNull()

@@ -89,8 +89,8 @@ def online_classification_report(predictions: DataFrame, events: DataFrame) -> D
     matched = latest_at_or_before(probes, observed, "track_id", "timestamp", "timestamp",
                                   "popularity")
     actual = L.class_name(L.popularity_label(F.col("asof.v")))
-    judged = matched.where(F.col("asof").isNotNull()).withColumn("actual", actual)
-    return classification_report(judged, "actual", "prediction", ["model_version"])
+    observed = matched.where(F.col("asof").isNotNull()).withColumn("actual", actual)
+    return classification_report(observed, "actual", "prediction", ["model_version"])
 
 
 def online_classification_report_job(spark: SparkSession, base: str) -> DataFrame:

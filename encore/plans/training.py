@@ -194,16 +194,21 @@ def model_training_run(spark: SparkSession, events: DataFrame, versions_path: st
                        metrics_path: str, folder: str, run_id: str | None = None, as_of=None,
                        seed: int = FE.DEFAULT_SEED, acc_gate: float = registry.ACCURACY_GATE,
                        f1_gate: float = registry.F1_GATE, trees: int = TREES,
-                       max_depth: int = MAX_DEPTH) -> DataFrame:
+                       max_depth: int = MAX_DEPTH, cap: int | None = None,
+                       leave_out_event_types=()) -> DataFrame:
     """One training run; returns its metrics row with the gate decision.
 
     ``folder`` is the run's own location for datasets, metadata and the
-    model.  Fails when no training rows are selected.
+    model.  ``cap`` limits the training input to that many rows, chosen by
+    a seeded content hash (no cap by default).  Fails when no training rows
+    are selected.
     """
     ensure_utc(spark)
     start = _now()
     run_id = run_id or default_run_id(start)
-    rows = FE.training_rows(events, _as_of(as_of))
+    rows = FE.training_rows(events, _as_of(as_of), leave_out_event_types)
+    if cap is not None:
+        rows = FE.training_cap_sample(rows, cap, seed)
     if rows.isEmpty():
         raise ValueError("no training rows selected; nothing to train on")
     vocab = FE.fit_vocabulary(rows)

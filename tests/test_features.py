@@ -102,3 +102,13 @@ def test_label_balance_shares_sum_to_one(spark):
     rows = _rows(spark, 90, lambda i: i % 2)
     sums = FE.label_balance(rows).groupBy("event_type", "country").agg(F.sum("share")).collect()
     assert all(abs(r[2] - 1.0) < 1e-12 for r in sums)
+
+
+def test_training_rows_can_leave_out_new_releases(spark):
+    df = warehouse(spark, [
+        {"track_id": "a", "popularity": 0, "event_type": "new_release", "country": "CO",
+         "timestamp": 1704067200.0, "ingestion_timestamp": "2024-01-01T00:00:00"},
+        {"track_id": "b", "popularity": 50, "event_type": "search_result", "country": "CO",
+         "timestamp": 1704067200.0, "ingestion_timestamp": "2024-01-01T00:00:00"}])
+    kept = FE.training_rows(df, "2024-01-02 00:00:00", ["new_release"]).collect()
+    assert [r["track_id"] for r in kept] == ["b"]
