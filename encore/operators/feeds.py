@@ -251,3 +251,19 @@ SELECT i.poll_id, i.response_id, CAST(i.position AS INTEGER) AS position, i.t.id
 FROM albums a JOIN items i ON a.poll_id = i.poll_id AND a.a.id = i.album_id
 WHERE i.position < 5 AND len(i.t.artists) > 0
 """
+
+# DuckDB SQL: all three feeds as one table of flat events.
+CATALOG_FEED_FLATTEN_SQL = f"""
+SELECT 'new_releases' AS feed, response_id, position, track_id, track_name, artist, album,
+       CAST(NULL AS BIGINT) AS popularity, event_type, CAST(NULL AS VARCHAR) AS query, country,
+       "timestamp"
+FROM ({FLATTEN_NEW_RELEASES_SQL})
+UNION ALL
+SELECT 'recommendations', response_id, position, track_id, track_name, artist, album,
+       popularity, event_type, NULL, country, "timestamp"
+FROM ({FLATTEN_RECOMMENDATIONS_SQL})
+UNION ALL
+SELECT 'search', response_id, position, track_id, track_name, artist, album, popularity,
+       event_type, query, country, "timestamp"
+FROM ({FLATTEN_SEARCH_SQL})
+"""

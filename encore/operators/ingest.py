@@ -526,3 +526,25 @@ REJECTS_BY_DAY_SQL = _MESSAGE_OUTCOMES_SQL + """
 SELECT CAST(mt AS DATE) AS day, stage, reason, count(*) AS messages
 FROM o WHERE stage IS NOT NULL GROUP BY 1, 2, 3
 """
+
+# DuckDB SQL: search-result documents per search term.
+SEARCH_TERM_STATS_SQL = _MESSAGE_OUTCOMES_SQL + """
+SELECT CASE WHEN TRY(json_type(t, '$.query')) = 'VARCHAR'
+            THEN json_extract_string(t, '$.query') END AS query,
+       count(*) AS events,
+       count(DISTINCT json_extract_string(t, '$.track_id')) AS tracks,
+       avg(CASE WHEN stage IS NULL THEN popularity END) AS avg_popularity
+FROM o
+WHERE parse_reason IS NULL AND json_extract_string(t, '$.event_type') = 'search_result'
+GROUP BY 1
+"""
+
+# DuckDB SQL: one trace record per replayed document.
+REPLAY_TRACE_SQL = _MESSAGE_OUTCOMES_SQL + """
+SELECT topic, "partition", "offset",
+       coalesce(json_extract_string(t, '$.track_id'), 'N/A') AS track_id,
+       coalesce(json_extract_string(t, '$.user_id'), 'N/A') AS user_id
+FROM o
+WHERE parse_reason IS NULL AND tt IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  AND TRY_CAST(tv AS DOUBLE) BETWEEN -62135596800 AND 253402300799
+"""

@@ -53,6 +53,9 @@ CASES = {
     "events_per_minute_from_messages": (ingest_jobs.events_per_minute_from_messages,
                                         ingest.EVENTS_PER_MINUTE_FROM_MESSAGES_SQL),
     "rejects_by_day": (ingest_jobs.rejects_by_day, ingest.REJECTS_BY_DAY_SQL),
+    "search_term_stats": (ingest_jobs.search_term_stats, ingest.SEARCH_TERM_STATS_SQL),
+    "replay_trace": (ingest_jobs.replay_trace, ingest.REPLAY_TRACE_SQL),
+    "catalog_feed_flatten": (feed_jobs.catalog_feed_flatten, feeds.CATALOG_FEED_FLATTEN_SQL),
 }
 
 
