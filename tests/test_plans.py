@@ -69,3 +69,10 @@ def test_keyed_append_prunes_by_offset_range(spark, scratch):
     added = append_absent(batch, f"{scratch}/k", ["topic", "partition", "offset"],
                           range_column="offset", range_groups=["topic", "partition"])
     assert added.count() == 10 and spark.read.parquet(f"{scratch}/k").count() == 110
+
+
+def test_each_message_is_parsed_once(spark, small_dir):
+    msgs = spark.read.parquet(table_path(small_dir, "topic_messages"))
+    for df in [ingest.warehouse_rows(msgs), ingest.message_rejects(msgs),
+               ingest.message_documents(msgs)]:
+        assert _plan(df).count("parseJson(") == 1
