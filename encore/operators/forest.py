@@ -50,12 +50,12 @@ class PopularityModel:
         )
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         meta = {"vocabulary": self.vocabulary.to_json(), "hour_mean": self.hour_mean,
                 "hour_std": self.hour_std}
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{path}/meta")
+            "errorifexists").text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PopularityModel":

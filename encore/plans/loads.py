@@ -74,7 +74,8 @@ def replay_history(messages: DataFrame, folder: str, start_time=None,
     Reads the selected messages as one bounded batch, parses them with the
     replay rules, stores the documents, writes them as JSON lines, writes
     the trace and records rejects.  Returns the stored documents and the
-    number of events processed.
+    number of events processed.  ``folder`` is the replay's own, new
+    folder; existing data there is never replaced.
     """
     spark = messages.sparkSession
     selected = messages
@@ -86,11 +87,11 @@ def replay_history(messages: DataFrame, folder: str, start_time=None,
         store = DocumentStore(f"{folder}/documents")
         store.write(with_day(docs.select(*ingest.MESSAGE_KEY, "message_time", "doc"))
                     .drop("message_time"))
-        docs.select(F.col("doc").alias("value")).write.mode("overwrite").text(f"{folder}/json")
+        docs.select(F.col("doc").alias("value")).write.mode("errorifexists").text(f"{folder}/json")
         trace = ingest.replay_trace(docs.select(*ingest.MESSAGE_KEY, "doc"))
-        trace.write.mode("overwrite").parquet(f"{folder}/trace")
+        trace.write.mode("errorifexists").parquet(f"{folder}/trace")
         parsed.where(F.col("reason").isNotNull()).select(*ingest.MESSAGE_KEY, "reason").write.mode(
-            "overwrite").parquet(f"{folder}/rejects")
+            "errorifexists").parquet(f"{folder}/rejects")
         processed = spark.read.parquet(f"{folder}/trace").count()
         log.info("replay processed %d events", processed)
         return store.read(), processed
@@ -109,9 +110,10 @@ def archive_history(messages: DataFrame, path: str, shards: int | None = None) -
     """Write every accepted document as a JSON line, one folder per 60-second window.
 
     Lines are hash-sharded by window so each window is written by one task
-    into ``<path>/window_start=<start>/``; rerunning replaces the archive.
+    into ``<path>/window_start=<start>/``.  ``path`` must not exist yet; an
+    existing archive is never replaced.
     """
     lines = ingest.raw_archive(messages).select("window_start", F.col("line").alias("value"))
     n = shards or messages.sparkSession.sparkContext.defaultParallelism
-    (lines.repartition(n, "window_start").write.mode("overwrite")
+    (lines.repartition(n, "window_start").write.mode("errorifexists")
      .partitionBy("window_start").text(path))

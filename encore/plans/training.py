@@ -73,7 +73,7 @@ def stratified_split(spark: SparkSession, base: str, as_of=None, seed: int = FE.
     """Exact 80/20 split counts; with ``folder`` the split sets are written there."""
     split, _ = _split(spark, base, as_of, seed)
     if folder:
-        split.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/datasets")
+        split.write.mode("errorifexists").partitionBy("split").parquet(f"{folder}/datasets")
         split = spark.read.parquet(f"{folder}/datasets")
     return FE.split_counts(split)
 
@@ -85,7 +85,7 @@ def approx_stratified_split(spark: SparkSession, base: str, as_of=None,
     matrix = FE.keyed_feature_matrix(rows, FE.fit_vocabulary(rows), seed)
     split = FE.approx_stratified_split(matrix, seed=seed)
     if folder:
-        split.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/datasets")
+        split.write.mode("errorifexists").partitionBy("split").parquet(f"{folder}/datasets")
         split = spark.read.parquet(f"{folder}/datasets")
     return FE.split_counts(split)
 
@@ -97,7 +97,7 @@ def dataset_metadata(spark: SparkSession, base: str, as_of=None, run_id: str | N
     vocab = FE.fit_vocabulary(rows)
     meta = FE.dataset_metadata(spark, rows.count(), vocab, run_id or default_run_id())
     if folder:
-        meta.coalesce(1).write.mode("overwrite").json(f"{folder}/metadata")
+        meta.coalesce(1).write.mode("errorifexists").json(f"{folder}/metadata")
     return meta
 
 
@@ -110,9 +110,11 @@ def write_datasets(split: DataFrame, metadata: DataFrame, folder: str) -> DataFr
 
     Reading back the written table cuts the lineage: fitting and evaluation
     start from the stored datasets, not from a re-run of the selection.
+    ``folder`` is the run's own, new folder; existing data there is never
+    replaced.
     """
-    split.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/datasets")
-    metadata.coalesce(1).write.mode("overwrite").json(f"{folder}/metadata")
+    split.write.mode("errorifexists").partitionBy("split").parquet(f"{folder}/datasets")
+    metadata.coalesce(1).write.mode("errorifexists").json(f"{folder}/metadata")
     return split.sparkSession.read.parquet(f"{folder}/datasets")
 
 

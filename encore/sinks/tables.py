@@ -103,7 +103,9 @@ def replace_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[st
 
     Rows land in ``<path>/batch_id=<n>``, overwritten as a whole, so a
     retried batch replaces exactly what its first attempt wrote and readers
-    of ``path`` see ``batch_id`` as a partition column.  With
+    of ``path`` see ``batch_id`` as a partition column.  Only that batch's
+    own folder is ever replaced, and only by a later attempt of the same
+    batch.  With
     ``partition_by``, rows are hash-sharded on those columns first, so each
     group is written by one task into one file and groups are written in
     parallel.
