@@ -76,3 +76,9 @@ def test_each_message_is_parsed_once(spark, small_dir):
     for df in [ingest.warehouse_rows(msgs), ingest.message_rejects(msgs),
                ingest.message_documents(msgs)]:
         assert _plan(df).count("parseJson(") == 1
+
+
+def test_top_tracks_limit_runs_before_the_shuffle(spark, small_dir):
+    events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
+    plan = _plan(analytics.top_tracks_daily(events))
+    assert "WindowGroupLimit" in plan
