@@ -31,8 +31,17 @@ DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
 # Largest number of distinct values per category column the vocabulary accepts.
 MAX_CATEGORIES = 10_000
-# Hash buckets per label used to rank rows for the exact split in parallel.
-SPLIT_BUCKETS = 1024
+# Hash ranges per label used to rank rows for the exact split in parallel:
+# at least MIN, at most MAX, about one per ROWS_PER_BUCKET rows (a power of two).
+MIN_SPLIT_BUCKETS = 1024
+MAX_SPLIT_BUCKETS = 65536
+ROWS_PER_BUCKET = 1_000_000
+
+
+def split_buckets(n_rows: int) -> int:
+    """Hash ranges per label: grows with the input so ranked groups stay small."""
+    want = max(MIN_SPLIT_BUCKETS, -(-n_rows // ROWS_PER_BUCKET))
+    return min(MAX_SPLIT_BUCKETS, 1 << (want - 1).bit_length())
 
 
 def training_rows(events: DataFrame, as_of, leave_out_event_types=()) -> DataFrame:
@@ -188,10 +197,11 @@ def stratified_split(matrix: DataFrame, fraction: float = TEST_FRACTION) -> Data
     """Exact per-label 80/20 split of a keyed feature matrix.
 
     Rows are ordered within each label by their seeded key.  Ranking runs
-    in parallel: each label is cut into ``SPLIT_BUCKETS`` hash ranges, rows
-    are numbered inside (label, range) and shifted by the row count of the
-    lower ranges, taken from a small table of range counts.  A row is train
-    when its rank is within the label's quota.  Adds column ``split``.
+    in parallel: each label is cut into ``split_buckets(n)`` hash ranges
+    (more for larger inputs), rows are numbered inside (label, range) and
+    shifted by the row count of the lower ranges, taken from a small table
+    of range counts (at most labels x 65,536 rows, broadcast).  A row is
+    train when its rank is within the label's quota.  Adds column ``split``.
     """
     counts = {r[LABEL]: r["n"] for r in matrix.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
@@ -199,8 +209,8 @@ def stratified_split(matrix: DataFrame, fraction: float = TEST_FRACTION) -> Data
     quotas = train_quotas(counts, fraction)
     spark = matrix.sparkSession
     quota_df = spark.createDataFrame(list(quotas.items()), "label int, quota bigint")
-    half = SPLIT_BUCKETS // 2
-    bucket = (F.shiftright(F.col(ROW_KEY), 64 - int(math.log2(SPLIT_BUCKETS))) + F.lit(half))
+    buckets = split_buckets(sum(counts.values()))
+    bucket = (F.shiftright(F.col(ROW_KEY), 64 - int(math.log2(buckets))) + F.lit(buckets // 2))
     staged = matrix.withColumn("_bucket", bucket)
     ranges = staged.groupBy(LABEL, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     lower = Window.partitionBy(LABEL).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

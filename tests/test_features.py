@@ -112,3 +112,9 @@ def test_training_rows_can_leave_out_new_releases(spark):
          "timestamp": 1704067200.0, "ingestion_timestamp": "2024-01-01T00:00:00"}])
     kept = FE.training_rows(df, "2024-01-02 00:00:00", ["new_release"]).collect()
     assert [r["track_id"] for r in kept] == ["b"]
+
+
+def test_split_buckets_grow_with_rows():
+    assert FE.split_buckets(10) == 1024
+    assert FE.split_buckets(3_000_000_000) == 4096
+    assert FE.split_buckets(10**12) == 65536
