@@ -146,6 +146,22 @@ def outcomes_from_parsed(parsed: DataFrame) -> DataFrame:
     ).withColumn("reason", F.coalesce("parse_reason", "warehouse_reason"))
 
 
+def compact_outcomes(messages: DataFrame) -> DataFrame:
+    """Every message's outcome with its stamped document as text, without the parsed object.
+
+    This is what a fan-out keeps in memory for one batch: the warehouse
+    columns, stage and reason, message time, and ``doc`` (NULL for a
+    message that does not parse), the same text the document store and
+    the archive receive.  Caching text instead of the parsed map keeps the
+    cached batch small and cheap to serialise.
+    """
+    outcomes = ingest_outcomes(messages)
+    doc = F.when(F.col("parse_reason").isNull(), M.with_keys_replaced(
+        F.col("obj"), "ingestion_timestamp", F.col("ingestion_timestamp")))
+    return outcomes.select(*MESSAGE_KEY, "message_time", *WAREHOUSE_COLUMNS, "parse_reason",
+                           "stage", "reason", doc.alias("doc"))
+
+
 def warehouse_rows_from_outcomes(outcomes: DataFrame,
                                  columns: list[str] | None = None) -> DataFrame:
     rows = outcomes.select(*(columns or [*MESSAGE_KEY, *WAREHOUSE_COLUMNS]), "stage")

@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 
 def load_warehouse(messages: DataFrame, warehouse_path: str, rejects_path: str) -> DataFrame:
     """Merge the typed rows of ``messages`` into the warehouse table; returns the new rows."""
-    outcomes = ingest.ingest_outcomes(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    outcomes = ingest.ingest_outcomes(messages).select(
+        *ingest.MESSAGE_KEY, "message_time", *ingest.WAREHOUSE_COLUMNS, "stage", "reason"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = outcomes.where(F.col("stage").isNull()).select(
             *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,

@@ -48,17 +48,13 @@ class IngestOutputs:
 
 def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs) -> None:
     """Parse one batch of messages once and write all four sinks."""
-    parsed = ingest.outcomes_from_parsed(ingest.parse_messages(batch)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    parsed = ingest.compact_outcomes(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = parsed.where(F.col("parse_reason").isNull())
         store = DocumentStore(outputs.documents, outputs.document_format, outputs.document_options)
         store.retry_pending()
-        docs = with_day(accepted.select(
-            *ingest.MESSAGE_KEY, "message_time",
-            ingest.M.with_keys_replaced(F.col("obj"), "ingestion_timestamp",
-                                        F.col("ingestion_timestamp")).alias("doc"),
-        )).drop("message_time")
+        docs = with_day(accepted.select(*ingest.MESSAGE_KEY, "message_time", "doc")).drop(
+            "message_time")
         store.write(docs, batch_id)
 
         rows = parsed.where(F.col("stage").isNull()).select(
@@ -68,8 +64,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
 
         lines = accepted.select(
             F.window("message_time", ingest.ARCHIVE_WINDOW).start.alias("window_start"),
-            ingest.M.with_keys_replaced(F.col("obj"), "ingestion_timestamp",
-                                        F.col("ingestion_timestamp")).alias("value"),
+            F.col("doc").alias("value"),
         )
         replace_batch(lines, outputs.archive, batch_id, ["window_start"], fmt="text")
 
