@@ -83,7 +83,7 @@ def replay_history(messages: DataFrame, folder: str, start_time=None,
     selected = messages
     if start_time is not None or max_records is not None:
         selected = ingest.bounded_replay_read(messages, start_time, max_records)
-    parsed = ingest.replay_parse(selected).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ingest.replay_parse(selected).drop("obj").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         docs = parsed.where(F.col("reason").isNull())
         store = DocumentStore(f"{folder}/documents")
