@@ -386,13 +386,6 @@ def event_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-__all__ = [
-    "MESSAGE_KEY", "WAREHOUSE_COLUMNS", "parse_messages", "message_documents",
-    "warehouse_rows", "message_rejects", "ingest_outcomes", "ingest_reconciliation",
-    "duplicate_deliveries", "raw_archive", "replay_documents", "replay_trace",
-    "bounded_replay_read", "search_term_stats", "event_lag_quantiles",
-]
-
 
 # DuckDB SQL: the first 5,919 messages in message-time order.
 BOUNDED_REPLAY_READ_SQL = """
