@@ -106,11 +106,13 @@ def _warehouse_fields(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(v, f"$.{name}", "string").alias(name)
         for name in WAREHOUSE_TEXT_FIELDS
     ]
+    passthrough = [c for c in parsed.columns if c.startswith("_")]
     return parsed.select(
         *MESSAGE_KEY,
         "message_time",
         "parse_reason",
         "obj",
+        *passthrough,
         *text_fields,
         popularity.alias("popularity"),
         F.try_variant_get(v, "$.event_type", "string").alias("event_type"),
@@ -155,11 +157,12 @@ def compact_outcomes(messages: DataFrame) -> DataFrame:
     the archive receive.  Caching text instead of the parsed map keeps the
     cached batch small and cheap to serialise.
     """
-    outcomes = ingest_outcomes(messages)
+    parsed = parse_messages(messages)
+    outcomes = outcomes_from_parsed(parsed.withColumn("_event_time", archive_time("event")))
     doc = F.when(F.col("parse_reason").isNull(), M.with_keys_replaced(
         F.col("obj"), "ingestion_timestamp", F.col("ingestion_timestamp")))
-    return outcomes.select(*MESSAGE_KEY, "message_time", *WAREHOUSE_COLUMNS, "parse_reason",
-                           "stage", "reason", doc.alias("doc"))
+    return outcomes.select(*MESSAGE_KEY, "message_time", "_event_time", *WAREHOUSE_COLUMNS,
+                           "parse_reason", "stage", "reason", doc.alias("doc"))
 
 
 def warehouse_rows_from_outcomes(outcomes: DataFrame,
@@ -250,25 +253,40 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def archive_rows_from_parsed(parsed: DataFrame) -> DataFrame:
+def archive_time(clock: str = "ingestion") -> Column:
+    """The time archive windows follow: ``ingestion`` (message time) or ``event``.
+
+    ``event`` uses the payload's numeric ``timestamp`` (from the parsed
+    ``v`` column); documents without one fall back to their ingestion time.
+    """
+    if clock == "ingestion":
+        return F.col("message_time")
+    if clock == "event":
+        seconds = F.try_variant_get(F.col("v"), "$.timestamp", "double")
+        return F.coalesce(epoch_to_instant_rounded(seconds), F.col("message_time"))
+    raise ValueError(f"unknown archive clock {clock!r}; use 'ingestion' or 'event'")
+
+
+def archive_rows_from_parsed(parsed: DataFrame, clock: str = "ingestion") -> DataFrame:
     """Accepted documents as JSON lines tagged with their 60-second window.
 
-    The window is a tumbling window of ingestion (message) time, aligned to
-    the epoch, start inclusive and end exclusive.
+    The window is a tumbling window, aligned to the epoch, start inclusive
+    and end exclusive, of ingestion (message) time by default.
     """
-    docs = keep_where(parsed, lambda r: r["parse_reason"].isNull())
+    docs = keep_where(parsed.withColumn("_archive_time", archive_time(clock)),
+                      lambda r: r["parse_reason"].isNull())
     return docs.select(
         *MESSAGE_KEY,
-        F.window("message_time", ARCHIVE_WINDOW).start.alias("window_start"),
+        F.window("_archive_time", ARCHIVE_WINDOW).start.alias("window_start"),
         M.with_keys_replaced(
             F.col("obj"), "ingestion_timestamp", F.col("ingestion_timestamp")
         ).alias("line"),
     )
 
 
-def raw_archive(messages: DataFrame) -> DataFrame:
+def raw_archive(messages: DataFrame, clock: str = "ingestion") -> DataFrame:
     """Every accepted document as a JSON line with its archive window start."""
-    return archive_rows_from_parsed(parse_messages(messages))
+    return archive_rows_from_parsed(parse_messages(messages), clock)
 
 
 def replay_parse(messages: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ class IngestOutputs:
     rejects: str
     document_format: str = "parquet"
     document_options: dict | None = None
+    archive_clock: str = "ingestion"
 
     @classmethod
     def under(cls, folder: str) -> "IngestOutputs":
@@ -62,8 +63,9 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
             F.to_date("message_time").alias(WAREHOUSE_DAY))
         append_absent(rows, outputs.warehouse, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
 
+        clock = "_event_time" if outputs.archive_clock == "event" else "message_time"
         lines = accepted.select(
-            F.window("message_time", ingest.ARCHIVE_WINDOW).start.alias("window_start"),
+            F.window(clock, ingest.ARCHIVE_WINDOW).start.alias("window_start"),
             F.col("doc").alias("value"),
         )
         replace_batch(lines, outputs.archive, batch_id, ["window_start"], fmt="text")

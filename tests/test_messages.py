@@ -177,3 +177,12 @@ def test_popularity_matches_python_int(spark, values):
     got = {r["offset"]: r["popularity"] for r in ingest.warehouse_rows(df).collect()}
     for offset, value in enumerate(values):
         assert got.get(offset) == _python_int(value), value
+
+
+def test_archive_can_follow_event_time(spark):
+    df = messages(spark, [event_bytes(timestamp=1704067320.5), event_bytes(timestamp=...)])
+    got = {r["offset"]: r["window_start"] for r in ingest.raw_archive(df, clock="event").collect()}
+    assert (got[0].hour, got[0].minute) == (0, 2)
+    assert (got[1].hour, got[1].minute) == (0, 0)
+    with pytest.raises(ValueError):
+        ingest.raw_archive(df, clock="wall")
