@@ -41,9 +41,13 @@ def load_warehouse(messages: DataFrame, warehouse_path: str, rejects_path: str)
         outcomes.unpersist()
 
 
-def warehouse_batch_load(spark: SparkSession, base: str) -> DataFrame:
-    """Load the topic's history into a fresh warehouse table; returns the table."""
-    folder = run_dir(spark, "warehouse_batch_load")
+def warehouse_batch_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Load the topic's history into the warehouse table under ``folder``; returns the table.
+
+    Without ``folder`` a fresh one is used.  Loading again into the same
+    folder adds only messages not loaded before.
+    """
+    folder = folder or run_dir(spark, "warehouse_batch_load")
     load_warehouse(read_table(spark, base, TOPIC_MESSAGES), f"{folder}/warehouse",
                    f"{folder}/rejects")
     return spark.read.parquet(f"{folder}/warehouse").select(*ingest.MESSAGE_KEY,
@@ -62,9 +66,9 @@ def upsert_documents(messages: DataFrame, store: DocumentStore) -> None:
     store.write(docs)
 
 
-def document_store_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert the topic's documents into a fresh store; returns the store's content."""
-    store = DocumentStore(f"{run_dir(spark, 'document_store_upsert')}/documents")
+def document_store_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Upsert the topic's documents into the store under ``folder``; returns its content."""
+    store = DocumentStore(f"{folder or run_dir(spark, 'document_store_upsert')}/documents")
     upsert_documents(read_table(spark, base, TOPIC_MESSAGES), store)
     return store.read()
 

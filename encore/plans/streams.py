@@ -17,9 +17,13 @@ from encore.streaming import predictions as panels
 from encore.streaming.sources import table_stream
 
 
-def realtime_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest the landed topic as a stream; returns the warehouse table."""
-    folder = run_dir(spark, "realtime_ingest")
+def realtime_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Ingest the landed topic as a stream; returns the warehouse table.
+
+    With ``folder`` the outputs and checkpoint live there, so a later run
+    resumes from the checkpoint and adds only messages that arrived since.
+    """
+    folder = folder or run_dir(spark, "realtime_ingest")
     outputs = live.IngestOutputs.under(folder)
     messages = table_stream(spark, table_path(base, TOPIC_MESSAGES))
     live.start_realtime_ingest(messages, outputs, f"{folder}/checkpoint",
@@ -27,18 +31,20 @@ def realtime_ingest(spark: SparkSession, base: str) -> DataFrame:
     return live.read_warehouse(spark, outputs)
 
 
-def events_per_minute_stream(spark: SparkSession, base: str) -> DataFrame:
+def events_per_minute_stream(spark: SparkSession, base: str,
+                             folder: str | None = None) -> DataFrame:
     """Per-minute event counts maintained over the landed topic as a stream."""
-    folder = run_dir(spark, "events_per_minute_stream")
+    folder = folder or run_dir(spark, "events_per_minute_stream")
     messages = table_stream(spark, table_path(base, TOPIC_MESSAGES))
     live.start_events_per_minute(messages, f"{folder}/counts", f"{folder}/checkpoint",
                                  available_now=True).awaitTermination()
     return live.read_minute_counts(spark, f"{folder}/counts")
 
 
-def popularity_by_country_stream(spark: SparkSession, base: str) -> DataFrame:
+def popularity_by_country_stream(spark: SparkSession, base: str,
+                                 folder: str | None = None) -> DataFrame:
     """The popularity-by-country panel maintained over the prediction log as a stream."""
-    folder = run_dir(spark, "popularity_by_country_stream")
+    folder = folder or run_dir(spark, "popularity_by_country_stream")
     predictions = table_stream(spark, table_path(base, PREDICTION_LOG))
     panels.start_popularity_by_country(predictions, f"{folder}/counts", f"{folder}/checkpoint",
                                        available_now=True).awaitTermination()

@@ -122,3 +122,14 @@ def test_archive_history_groups_by_window(spark, scratch):
     assert per_window == {0: 1, 1: 1}
     counts = {r["window_start"].minute: r["lines"] for r in ingest.archive_window_counts(df).collect()}
     assert counts == per_window
+
+
+def test_plan_jobs_rerun_into_the_same_folder(spark, small_dir, scratch):
+    from encore.plans import loads, streams
+    first = streams.realtime_ingest(spark, small_dir, folder=f"{scratch}/rt").count()
+    assert streams.realtime_ingest(spark, small_dir, folder=f"{scratch}/rt").count() == first
+    loaded = loads.warehouse_batch_load(spark, small_dir, folder=f"{scratch}/wb").count()
+    assert loads.warehouse_batch_load(spark, small_dir, folder=f"{scratch}/wb").count() == loaded
+    assert loaded == first
+    docs = loads.document_store_upsert(spark, small_dir, folder=f"{scratch}/ds").count()
+    assert loads.document_store_upsert(spark, small_dir, folder=f"{scratch}/ds").count() == docs
