@@ -82,3 +82,12 @@ def test_top_tracks_limit_runs_before_the_shuffle(spark, small_dir):
     events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
     plan = _plan(analytics.top_tracks_daily(events))
     assert "WindowGroupLimit" in plan
+
+
+def test_online_report_and_heavy_hitters_form_no_pairs(spark, small_dir):
+    from encore.plans.scoring import online_classification_report
+    events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
+    preds = spark.read.parquet(table_path(small_dir, "prediction_log"))
+    for df in [online_classification_report(preds, events), analytics.heavy_hitter_tracks(events)]:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
