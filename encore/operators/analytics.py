@@ -55,16 +55,14 @@ def heavy_hitter_tracks(events: DataFrame, min_share: float = 0.01) -> DataFrame
     """Tracks holding at least ``min_share`` of all rows, with exact counts.
 
     Per-track counts come from one partial/final aggregation; the grand
-    total is the sum of those counts (NULL track ids included), computed
-    from the same aggregated exchange, and joined back as a single
-    broadcast row.
+    total is the sum of those counts (NULL track ids included), a scalar
+    subquery over the same aggregated exchange, which Spark reuses.
     """
     counts = events.groupBy("track_id").agg(F.count(F.lit(1)).alias("events"))
-    total = counts.agg(F.sum("events").alias("_total")).withColumn("_one", F.lit(1))
+    total = counts.agg(F.sum("events")).scalar()
     return (
-        counts.where(F.col("track_id").isNotNull()).withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .withColumn("share", F.col("events") / F.col("_total"))
+        counts.where(F.col("track_id").isNotNull())
+        .withColumn("share", F.col("events") / total)
         .where(F.col("share") >= F.lit(min_share))
         .select("track_id", "events", "share")
     )
