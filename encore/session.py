@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,11 +28,14 @@ def shared_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``, or else from the SparkContext's
     checkpoint directory.  Jobs that need a durable place for stream
     checkpoints, staging tables or lineage cuts build their paths under it,
-    never under a machine-local temporary folder.
+    never under a machine-local temporary folder. Only where Spark runs in
+    one process, a session without the setting gets a fresh local folder.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getConf().get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="encore-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
