@@ -16,8 +16,10 @@ Sets that meet in a segment are tied to the smallest of them, in each task
 before the shuffle and once more after it, so that a group of k copies gives
 about k candidates. A parity bitmap of each set gives a lower bound of the
 difference and removes chance meetings; what remains is verified on the texts.
-Groups that are then in one component need no more. Only where a group still
-spans several components are its pairs across them verified as well.
+Groups that are then in one component need no more. Where a group still spans
+several, they are tied to its most typical set, and then all pairs across
+components are compared by their bitmaps, in blocks that return only what may
+be similar, for the same verification.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from encore.llm.words import Sets, mix, row_sums, shingle_sets
 
 #: Documents for each part of the segment index.
 PART_DOCS = 4000
+#: Sets of one segment that are compared with each other, or with as many others, at once.
+BLOCK = 1024
 
 
 def most_apart(total, percent: int):
@@ -183,6 +187,33 @@ def _possible(percent: int):
     return run
 
 
+def _close(percent: int):
+    """Pairs within a segment, from different components, that their parity bits do not tell apart."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        key, low, high, block, node, n, root = (table.column(c).to_numpy() for c in ("key", "low", "high", "block", "node", "n", "root"))
+        bits = [np.frombuffer(b, np.uint64) for b in table.column("bits").to_pylist()]
+        starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])][: len(key)])
+        found = [np.zeros((2, 0), np.int64)]
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(key)]):
+            width = min(map(len, bits[start:end]))
+            folded = np.array([np.bitwise_xor.reduce(b.reshape(-1, width)) for b in bits[start:end]])
+            own = slice(start, end)
+            second = np.flatnonzero(block[own] == high[start])
+            for i in np.flatnonzero(block[own] == low[start]).tolist():
+                others = second[second > i] if low[start] == high[start] else second
+                others = others[root[own][others] != root[start + i]]
+                apart = np.bitwise_count(folded[others] ^ folded[i]).sum(1, dtype=np.int64)
+                others = others[apart <= most_apart(n[own][others] + n[start + i], percent)]
+                if len(others):
+                    found.append(np.sort([np.full(len(others), node[start + i]), node[own][others]], 0))
+        a, b = np.concatenate(found, 1)
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
 def _similar(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text_a"):
@@ -250,15 +281,31 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "do
     roots = components(links, stage, "more")
 
     members = ties.select("key", F.col("a").alias("node")).unionByName(ties.select("key", F.col("b").alias("node"))).distinct()
-    members = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    members = stage.save(members.join(mixed, "key").join(met.select("node", "n"), "node"), "members")
-    pairs = side(members.withColumnRenamed("key", "in"), "a").join(
-        side(members.withColumnRenamed("key", "in"), "b"),
-        F.expr(f"in_a = in_b and root_a < root_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"),
-    )
-    pairs = pairs.select("a", "b", F.lit(1).cast("long").alias("votes")).distinct()
-    links = links.unionByName(stage.save(similar(possible(pairs)), "last_links"))
+    members = stage.save(members.join(met.select("node", "n"), "node"), "members")
+
+    def mixed() -> DataFrame:
+        """Members of the segments that span several components, with their roots."""
+        rooted = members.join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
+        keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+        return rooted.join(keys, "key")
+
+    # A copy with few changes shares most segments and is similar to most others: tie the rest to it first.
+    left = stage.save(mixed().join(members.groupBy("node").agg(F.count("*").alias("shared")), "node"), "mixed")
+    centre = left.groupBy("key").agg(F.max_by(F.struct("node", "root"), F.struct("shared", "node")).alias("centre"))
+    pairs = left.join(centre, "key").where("root <> centre.root").select(
+        F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"), F.lit(1).cast("long").alias("votes"))
+    links = links.unionByName(stage.save(similar(possible(pairs.distinct())), "centre_links"))
+    roots = components(links, stage, "centred")
+
+    left = stage.save(mixed(), "still_mixed")
+    blocks = left.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = left.join(blocks, "key").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+    tiles = dealt.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).select(
+        "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "root")
+    packs = max(16, left.count() // (8 * BLOCK))
+    tiles = tiles.join(met.select("node", "bits"), "node").withColumn("pack", F.pmod(F.xxhash64("key", "low", "high"), F.lit(packs)))
+    close = tiles.groupBy("pack").applyInArrow(_close(percent), "a long, b long")
+    links = links.unionByName(stage.save(similar(close.distinct()), "last_links"))
 
     roots = components(links, stage, "all")
     rows = sets.join(roots, "node", "left").select("id", "n", F.coalesce("root", "node").alias("root"))
