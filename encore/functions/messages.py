@@ -18,6 +18,9 @@ PARSE_ENCODING = "encoding"
 PARSE_SYNTAX = "syntax"
 PARSE_SHAPE = "shape"
 
+# Follows the message in the array it is parsed in; no message holds it.
+END_MARK = "\u241e encore end of message \u241e"
+
 # White space trimmed around numeric strings.
 _WHITESPACE = " \t\n\r\f\u000b"
 
@@ -38,13 +41,19 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_variant(text: Column) -> Column:
-    """JSON text to VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+def parse_wrapped(text: Column) -> Column:
+    """The text as the first element of a JSON array that ends with a mark; NULL when that is not valid JSON.
+
+    The parser stops after one complete value.  Inside the array it has to
+    read on to the mark, so text after a complete value is noticed.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
 
 
-def _last_char(text: Column) -> Column:
-    return F.substring(F.regexp_replace(text, r"[ \t\n\r]+$", ""), -1, 1)
+def parse_variant(wrapped: Column) -> Column:
+    """The one JSON value of ``parse_wrapped``; NULL when the text was not exactly one."""
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == END_MARK) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def as_object(variant: Column) -> Column:
@@ -56,18 +65,13 @@ def parse_reason(value: Column, text: Column, variant: Column, obj: Column) -> C
     """Why a message value is not a document, or NULL when it is one.
 
     ``null`` for a NULL value, ``encoding`` for bytes that are not UTF-8,
-    ``syntax`` for text that is not one complete JSON value (empty and
-    truncated text included; text after a complete value is refused by
-    checking the last character against the value's kind), ``shape`` for
-    JSON that is not an object.
+    ``syntax`` for text that is not exactly one complete JSON value (empty
+    and truncated text included), ``shape`` for JSON that is not an object.
     """
-    last = _last_char(text)
-    complete = F.when(obj.isNotNull(), last == F.lit("}")).otherwise(
-        last.rlike(r'^[\]"el0-9]$'))
     return (
         F.when(value.isNull(), F.lit(PARSE_NULL))
         .when(~F.is_valid_utf8(text), F.lit(PARSE_ENCODING))
-        .when(variant.isNull() | ~complete, F.lit(PARSE_SYNTAX))
+        .when(variant.isNull(), F.lit(PARSE_SYNTAX))
         .when(obj.isNull(), F.lit(PARSE_SHAPE))
     )
 

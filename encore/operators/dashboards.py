@@ -24,10 +24,9 @@ def events_per_minute(flat_events: DataFrame, as_of=None) -> DataFrame:
 
     Rows with ``event_timestamp >= as_of - 1 hour`` count, with no upper
     bound.  When ``as_of`` is not given it is the latest event time in the
-    input.  The rows are hash-partitioned by minute once; the latest time
-    (a partial max per task, one merge) and the per-minute counts both read
-    that one exchange, which Spark reuses, so the input is computed once
-    and the counts need no second shuffle.
+    input.  Rows are counted per exact time first, in each task before the
+    shuffle, so a time that very many rows share is one row per task.  The
+    latest time and the counts per minute both read that one exchange.
     """
     ts = F.col("event_timestamp")
     if as_of is not None:
@@ -38,13 +37,12 @@ def events_per_minute(flat_events: DataFrame, as_of=None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("event_count"))
             .orderBy(F.col("minute").desc())
         )
-    keyed = flat_events.select(ts, minute_of(ts).alias("minute")).where(ts.isNotNull()) \
-        .repartition("minute")
-    cutoff_row = keyed.agg((F.max(ts) - F.expr(PANEL_WINDOW)).alias("cutoff"))
-    in_window = keyed.join(F.broadcast(cutoff_row), ts >= F.col("cutoff"))
+    at_time = flat_events.where(ts.isNotNull()).groupBy(ts).agg(F.count(F.lit(1)).alias("n"))
+    cutoff = at_time.agg(F.max(F.when(F.col("n") > 0, ts)) - F.expr(PANEL_WINDOW)).scalar()
     return (
-        in_window.groupBy("minute")
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        at_time.groupBy(minute_of(ts).alias("minute"))
+        .agg(F.sum(F.when(ts >= cutoff, F.col("n"))).alias("event_count"))
+        .where(F.col("event_count").isNotNull())
         .orderBy(F.col("minute").desc())
     )
 

@@ -63,8 +63,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.col("value"),
         text.alias("_text"),
     ).withColumn(
-        "v", F.when(F.is_valid_utf8(F.col("_text")), M.parse_variant(F.col("_text")))
-    ).withColumn("obj", M.as_object(F.col("v")))
+        "_wrapped", F.when(F.is_valid_utf8(F.col("_text")), M.parse_wrapped(F.col("_text")))
+    ).withColumn("v", M.parse_variant(F.col("_wrapped"))).withColumn("obj", M.as_object(F.col("v")))
     return staged.select(
         *MESSAGE_KEY,
         "message_time",

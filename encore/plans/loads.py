@@ -17,7 +17,7 @@ from encore.sinks.documents import DocumentStore, with_day
 from encore.sinks.tables import append_absent
 from encore.session import run_dir
 from encore.sources.tables import TOPIC_MESSAGES, read_table
-from encore.streaming.ingest import OFFSET_RANGE, WAREHOUSE_DAY
+from encore.streaming.ingest import OFFSET, WAREHOUSE_DAY
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +32,10 @@ def load_warehouse(messages: DataFrame, warehouse_path: str, rejects_path: str)
             *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,
             F.to_date("message_time").alias(WAREHOUSE_DAY))
         added = append_absent(rows, warehouse_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY,
-                              *OFFSET_RANGE)
+                              OFFSET)
         rejects = outcomes.where(F.col("stage").isNotNull()).select(
             *ingest.MESSAGE_KEY, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rejects, rejects_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
+        append_absent(rejects, rejects_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY, OFFSET)
         return added
     finally:
         outcomes.unpersist()
@@ -56,14 +56,12 @@ def warehouse_batch_load(spark: SparkSession, base: str, folder: str | None = No
 
 def upsert_documents(messages: DataFrame, store: DocumentStore) -> None:
     """Store one document per accepted message, keyed by its position."""
-    parsed = ingest.parse_messages(messages)
-    docs = with_day(parsed.where(F.col("parse_reason").isNull()).select(
-        *ingest.MESSAGE_KEY, "message_time",
-        ingest.M.with_keys_replaced(F.col("obj"), "ingestion_timestamp",
-                                    F.col("ingestion_timestamp")).alias("doc"),
-    )).drop("message_time")
-    store.retry_pending()
-    store.write(docs)
+    parsed = ingest.compact_outcomes(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        docs = parsed.where(F.col("parse_reason").isNull())
+        store.write(with_day(docs.select(*ingest.MESSAGE_KEY, "message_time", "doc")).drop("message_time"))
+    finally:
+        parsed.unpersist()
 
 
 def document_store_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -112,14 +110,14 @@ def historical_replay(spark: SparkSession, base: str) -> DataFrame:
     return docs
 
 
-def archive_history(messages: DataFrame, path: str, shards: int | None = None) -> None:
-    """Write every accepted document as a JSON line, one folder per 60-second window.
+def archive_history(messages: DataFrame, path: str) -> None:
+    """Write every accepted document as a JSON line, one folder per day of 60-second windows.
 
-    Lines are hash-sharded by window so each window is written by one task
-    into ``<path>/window_start=<start>/``.  ``path`` must not exist yet; an
-    existing archive is never replaced.
+    Lines are range-partitioned and sorted by window, so a window's lines lie
+    together in one file.  ``path`` must not exist yet; an existing archive is
+    never replaced.
     """
-    lines = ingest.raw_archive(messages).select("window_start", F.col("line").alias("value"))
-    n = shards or messages.sparkSession.sparkContext.defaultParallelism
-    (lines.repartition(n, "window_start").write.mode("errorifexists")
-     .partitionBy("window_start").text(path))
+    lines = ingest.raw_archive(messages).select(
+        "window_start", F.to_date("window_start").alias("window_day"), F.col("line").alias("value"))
+    (lines.repartitionByRange("window_start").sortWithinPartitions("window_start").drop("window_start")
+     .write.mode("errorifexists").partitionBy("window_day").text(path))

@@ -11,7 +11,7 @@ from encore.operators.asof import latest_at_or_before
 from encore.operators.evaluation import classification_report
 from encore.operators.forest import PopularityModel, serving_encoding
 from encore.sinks.documents import DocumentStore
-from encore.sinks.tables import append_absent
+from encore.sinks.tables import append_absent, stored_near
 from encore.sources.tables import PREDICTION_LOG, SCORE_REQUESTS, WAREHOUSE_EVENTS, read_table
 
 
@@ -57,12 +57,23 @@ def batch_request_scoring(spark: SparkSession, requests: DataFrame, versions: Da
                       range_column="request_id")
     if log_path is None:
         return scored
-    added = append_absent(scored, log_path, ["request_id"], range_column="request_id")
-    if documents_path:
-        DocumentStore(documents_path).write(prediction_documents(added))
+    log_predictions(scored, log_path, documents_path)
     return spark.read.parquet(log_path)
 
 
+def log_predictions(scored: DataFrame, log_path: str, documents_path: str | None = None,
+                    batch_id: int | None = None) -> None:
+    """Log predictions once per request, and store the logged ones as documents.
+
+    Documents come from the log and not from what is new to it, so a retry
+    after a stop between the two writes stores those that are missing.
+    """
+    append_absent(scored, log_path, ["request_id"], range_column="request_id")
+    if documents_path:
+        logged = stored_near(scored, log_path, ["request_id"]).join(scored.select("request_id"), "request_id", "left_semi")
+        DocumentStore(documents_path).write(prediction_documents(logged), batch_id)
+
+
 def prediction_documents(predictions: DataFrame) -> DataFrame:
     """Prediction-log rows as documents keyed by request id."""
     return predictions.select(

@@ -16,6 +16,9 @@ from encore.streaming import ingest as live
 from encore.streaming import predictions as panels
 from encore.streaming.sources import table_stream
 
+# Files of landed messages that one micro-batch takes at most.
+FILES_PER_BATCH = 200
+
 
 def realtime_ingest(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Ingest the landed topic as a stream; returns the warehouse table.
@@ -25,7 +28,7 @@ def realtime_ingest(spark: SparkSession, base: str, folder: str | None = None) -
     """
     folder = folder or run_dir(spark, "realtime_ingest")
     outputs = live.IngestOutputs.under(folder)
-    messages = table_stream(spark, table_path(base, TOPIC_MESSAGES))
+    messages = table_stream(spark, table_path(base, TOPIC_MESSAGES), max_files_per_trigger=FILES_PER_BATCH)
     live.start_realtime_ingest(messages, outputs, f"{folder}/checkpoint",
                                available_now=True).awaitTermination()
     return live.read_warehouse(spark, outputs)

@@ -15,10 +15,12 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
     """All times in this library are UTC; pin the session time zone to it.
 
     Hour, day and ISO-text functions read the session zone, so every job
-    calls this before it builds expressions over timestamps.
+    calls this before it builds expressions over timestamps.  JSON objects
+    that repeat a key are read with the key's last value.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,21 +1,24 @@
 """The document store: one JSON document per message, keyed by topic, partition, offset.
 
-The default store is a Parquet document table partitioned by ingestion
-day; writes are keyed appends, so writing a batch again changes nothing.
-With the MongoDB Spark connector on the classpath, ``fmt="mongodb"`` writes
-through it as keyed replace-upserts instead.  A failed write is logged and
-the batch's documents are parked in a retry folder, which the next run
-writes again before its own documents; retried writes are idempotent.
+The default store is a Parquet table of document versions, partitioned by
+ingestion day.  Writing a batch again adds a version only where a document's
+content differs; readers see the newest version of each key.  With the
+MongoDB Spark connector on the classpath, ``fmt="mongodb"`` writes through it
+as keyed replace-upserts instead.  When a write fails, the batch's documents
+are parked beside the store, and the next successful write stores them too.
+If parking fails as well, the batch fails, so that its caller retries it.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.sinks.tables import append_absent, path_exists
+from encore.sinks.tables import path_exists, stored_near
 
 log = logging.getLogger(__name__)
 
@@ -34,38 +37,60 @@ class DocumentStore:
         self.retry_path = retry_path or f"{path.rstrip('/')}_retry"
 
     def _write(self, docs: DataFrame) -> None:
-        if self.fmt == "parquet":
-            append_absent(docs, self.path, DOCUMENT_KEY, DAY_COLUMN, "offset", ["topic", "partition"])
+        if self.fmt != "parquet":
+            (docs.drop("version").write.format(self.fmt).mode("append").options(**self.options)
+             .option("operationType", "replace").option("upsertDocument", "true")
+             .option("idFieldList", ",".join(DOCUMENT_KEY)).save(self.path))
             return
-        (docs.write.format(self.fmt).mode("append").options(**self.options)
-         .option("operationType", "replace").option("upsertDocument", "true")
-         .option("idFieldList", ",".join(DOCUMENT_KEY)).save(self.path))
+        if path_exists(docs.sparkSession, self.path):
+            stored = newest(stored_near(docs, self.path, [DAY_COLUMN, "offset"])).select(
+                *DOCUMENT_KEY, F.col("doc").alias("_stored"), F.col("version").alias("_since"))
+            docs = docs.join(stored, DOCUMENT_KEY, "left").where(
+                "_since is null or (_since < version and not _stored <=> doc)").drop("_stored", "_since")
+        docs.write.mode("append").partitionBy(DAY_COLUMN).parquet(self.path)
 
     def write(self, docs: DataFrame, batch_id: int | None = None) -> bool:
-        """Store documents (columns: key, ``doc``, ``ingestion_date``); False on failure."""
+        """Store documents (columns: key, ``doc``, ``ingestion_date``); False when they were parked."""
+        docs = docs.withColumn("version", F.lit(time.time_ns()))
         try:
             self._write(docs)
-            return True
         except Exception as err:  # a store outage must not stop ingest
-            log.error("document write failed for batch %s: %s", batch_id, err)
-            try:
-                docs.write.mode("append").parquet(self.retry_path)
-            except Exception as park_err:
-                log.error("could not park batch %s for retry: %s", batch_id, park_err)
+            log.error("document write failed for batch %s, parking it: %s", batch_id, err)
+            docs.withColumn("parked", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(f"{self.retry_path}/parked")
             return False
+        self.retry_pending()
+        return True
 
-    def retry_pending(self) -> None:
-        """Write parked documents again; keys already stored are skipped."""
+    def pending(self) -> DataFrame | None:
+        """Parked documents that have not been stored since; None when nothing was ever parked."""
         spark = _spark()
-        if path_exists(spark, self.retry_path):
-            parked = spark.read.parquet(self.retry_path).dropDuplicates(DOCUMENT_KEY)
-            try:
-                self._write(parked)
-            except Exception as err:
-                log.error("retry of parked documents failed: %s", err)
+        if not path_exists(spark, f"{self.retry_path}/parked"):
+            return None
+        parked = spark.read.parquet(f"{self.retry_path}/parked")
+        if path_exists(spark, f"{self.retry_path}/stored"):
+            parked = parked.join(spark.read.parquet(f"{self.retry_path}/stored"), "parked", "left_anti")
+        return parked
+
+    def retry_pending(self) -> None:
+        """Store parked documents, unless a newer version is there, and note their batches as done."""
+        parked = self.pending()
+        if parked is None or parked.isEmpty():
+            return
+        try:
+            self._write(newest(parked).drop("parked"))
+        except Exception as err:
+            log.error("retry of parked documents failed: %s", err)
+            return
+        parked.select("parked").distinct().write.mode("append").parquet(f"{self.retry_path}/stored")
 
     def read(self) -> DataFrame:
-        return _spark().read.parquet(self.path).select(*DOCUMENT_KEY, "doc")
+        return newest(_spark().read.parquet(self.path)).select(*DOCUMENT_KEY, "doc")
+
+
+def newest(versions: DataFrame) -> DataFrame:
+    """The latest version of each document."""
+    rest = [c for c in versions.columns if c not in DOCUMENT_KEY]
+    return versions.groupBy(*DOCUMENT_KEY).agg(F.max_by(F.struct(*rest), "version").alias("_")).select(*DOCUMENT_KEY, "_.*")
 
 
 def _spark():

@@ -2,10 +2,9 @@
 
 Stream micro-batches are retried after failures and batch loads are rerun,
 so every table write here is keyed: a row whose key is already stored is
-not written again.  The check reads only the key columns of the partitions
-the batch touches (partition pruning on a bounded list of partition
-values, such as the days in the batch), so its cost follows the batch, not
-the table.
+not written again.  The check reads only the key columns inside the ranges
+that the batch spans, such as its days and offsets, so its cost follows the
+batch, not the table.
 """
 
 from __future__ import annotations
@@ -17,9 +16,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Most distinct partition values one batch may touch before pruning is skipped.
-MAX_TOUCHED_PARTITIONS = 10_000
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
@@ -36,60 +32,36 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _range_filter(df: DataFrame, range_column: str, group_columns: list[str]):
-    """An OR of per-group [min, max] ranges of ``range_column`` present in ``df``.
+def stored_near(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Rows stored at ``path`` that lie within the range of ``df`` in each of ``columns``.
 
-    Returns None when ``df`` spans more than ``MAX_TOUCHED_PARTITIONS``
-    groups (the lookup then reads all keys of the touched partitions), and
-    False when ``df`` is empty.
+    The ranges are constants, so they prune partitions and skip row groups by
+    their statistics; the condition has the same size for any batch.
     """
-    bounds = (df.groupBy(*group_columns)
-              .agg(F.min(range_column).alias("_lo"), F.max(range_column).alias("_hi"))
-              .limit(MAX_TOUCHED_PARTITIONS + 1).collect())
-    if len(bounds) > MAX_TOUCHED_PARTITIONS:
-        return None
-    if not bounds:
-        return False
-    condition = None
-    for b in bounds:
-        part = F.col(range_column).between(b["_lo"], b["_hi"])
-        for g in group_columns:
-            part = part & F.col(g).eqNullSafe(F.lit(b[g]))
-        condition = part if condition is None else condition | part
-    return condition
+    existing = df.sparkSession.read.schema(df.schema).parquet(path)
+    if not columns:
+        return existing
+    bounds = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]).first()
+    for c in columns:
+        existing = existing.where(F.col(c).between(F.lit(bounds[f"min_{c}"]), F.lit(bounds[f"max_{c}"]))
+                                  | F.col(c).isNull())
+    return existing
 
 
 def append_absent(df: DataFrame, path: str, key: list[str],
-                  partition_by: str | None = None, range_column: str | None = None,
-                  range_groups: list[str] | None = None) -> DataFrame:
+                  partition_by: str | None = None, range_column: str | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
     Returns the rows that were new.  Rows of ``df`` must be unique on
-    ``key``.  With ``partition_by``, the table is partitioned by that column
-    and the key check reads only the partitions present in ``df``.  With
-    ``range_column`` (a key column that grows with arrival, such as a
-    message offset within its topic partition), the check also reads only
-    stored keys inside the batch's [min, max] range per ``range_groups``;
-    the range predicate is pushed into the Parquet scan, so row groups
-    written by earlier batches are skipped by their statistics and a
-    stream's per-batch check costs about the size of the batch.
+    ``key``.  With ``partition_by``, the table is partitioned by that column.
+    The key check reads only stored rows between the least and greatest
+    ``partition_by`` and ``range_column`` of the batch; the latter is a key
+    column that grows with arrival, such as a message offset.
     """
-    spark = df.sparkSession
     fresh = df
-    if path_exists(spark, path):
-        existing = spark.read.schema(df.schema).parquet(path)
-        if partition_by:
-            touched = [r[0] for r in df.select(partition_by).distinct()
-                       .limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-            if len(touched) <= MAX_TOUCHED_PARTITIONS:
-                existing = existing.where(F.col(partition_by).isin(touched))
-        if range_column:
-            condition = _range_filter(df, range_column, list(range_groups or []))
-            if condition is False:
-                return df
-            if condition is not None:
-                existing = existing.where(condition)
-        fresh = df.join(existing.select(*key), key, "left_anti")
+    if path_exists(df.sparkSession, path):
+        near = stored_near(df, path, [c for c in (partition_by, range_column) if c])
+        fresh = df.join(near.select(*key), key, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -98,7 +70,7 @@ def append_absent(df: DataFrame, path: str, key: list[str],
 
 
 def replace_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str],
-                  fmt: str = "parquet", shards: int | None = None) -> None:
+                  fmt: str = "parquet", order_by: str | None = None) -> None:
     """Write one micro-batch's rows so that a retry of the batch replaces them.
 
     Rows land in ``<path>/batch_id=<n>``, overwritten as a whole, so a
@@ -106,14 +78,12 @@ def replace_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[st
     of ``path`` see ``batch_id`` as a partition column.  Only that batch's
     own folder is ever replaced, and only by a later attempt of the same
     batch.  With
-    ``partition_by``, rows are hash-sharded on those columns first, so each
-    group is written by one task into one file and groups are written in
-    parallel.
+    ``order_by``, rows are range-partitioned and sorted by that column, which
+    is not written itself, so equal values lie together in one file.
     """
     out = df
-    if partition_by:
-        n = shards or df.sparkSession.sparkContext.defaultParallelism
-        out = out.repartition(n, *partition_by)
+    if order_by:
+        out = out.repartitionByRange(order_by).sortWithinPartitions(order_by).drop(order_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -2,7 +2,8 @@
 
 Each micro-batch is parsed once and kept in memory while it feeds the
 document store, the warehouse table (partitioned by ingestion day), the
-per-minute raw JSON archive and the reject quarantine.  Every write is
+raw JSON archive (a folder per day, lines sorted by minute) and the reject
+quarantine.  Every write is
 keyed or batch-replacing, so a micro-batch retried after a failure, or a
 restart from the checkpoint, neither loses nor doubles a row.
 """
@@ -24,8 +25,8 @@ from encore.sinks.tables import append_absent, latest_per_key, replace_batch
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "60 seconds"
-# Offsets grow within a topic partition: stored-key checks read only the batch's ranges.
-OFFSET_RANGE = ("offset", ["topic", "partition"])
+# Offsets grow with arrival: stored-key checks read only the batch's range.
+OFFSET = "offset"
 WAREHOUSE_DAY = "ingestion_date"
 
 
@@ -53,7 +54,6 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
     try:
         accepted = parsed.where(F.col("parse_reason").isNull())
         store = DocumentStore(outputs.documents, outputs.document_format, outputs.document_options)
-        store.retry_pending()
         docs = with_day(accepted.select(*ingest.MESSAGE_KEY, "message_time", "doc")).drop(
             "message_time")
         store.write(docs, batch_id)
@@ -61,18 +61,18 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
         rows = parsed.where(F.col("stage").isNull()).select(
             *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,
             F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rows, outputs.warehouse, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
+        append_absent(rows, outputs.warehouse, ingest.MESSAGE_KEY, WAREHOUSE_DAY, OFFSET)
 
         clock = "_event_time" if outputs.archive_clock == "event" else "message_time"
         lines = accepted.select(
             F.window(clock, ingest.ARCHIVE_WINDOW).start.alias("window_start"),
             F.col("doc").alias("value"),
-        )
-        replace_batch(lines, outputs.archive, batch_id, ["window_start"], fmt="text")
+        ).withColumn("window_day", F.to_date("window_start"))
+        replace_batch(lines, outputs.archive, batch_id, ["window_day"], "text", "window_start")
 
         rejects = parsed.where(F.col("stage").isNotNull()).select(
             *ingest.MESSAGE_KEY, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rejects, outputs.rejects, ingest.MESSAGE_KEY, WAREHOUSE_DAY, *OFFSET_RANGE)
+        append_absent(rejects, outputs.rejects, ingest.MESSAGE_KEY, WAREHOUSE_DAY, OFFSET)
     finally:
         parsed.unpersist()
 

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import requests as RQ
 from encore.operators.forest import PopularityModel
-from encore.plans.scoring import live_model_row, prediction_documents, score_requests
-from encore.sinks.documents import DocumentStore
+from encore.plans.scoring import live_model_row, log_predictions, score_requests
 from encore.sinks.tables import append_absent
 
 log = logging.getLogger(__name__)
@@ -47,10 +46,7 @@ def write_scoring_batch(batch: DataFrame, batch_id: int, versions_path: str, log
         if live is None:
             raise RuntimeError("no promoted model version; requests cannot be scored")
         model = cache.get(spark, live["model_version"], live["path"])
-        scored = score_requests(batch, model, live["model_version"])
-        added = append_absent(scored, log_path, ["request_id"], range_column="request_id")
-        if documents_path:
-            DocumentStore(documents_path).write(prediction_documents(added), batch_id)
+        log_predictions(score_requests(batch, model, live["model_version"]), log_path, documents_path, batch_id)
     finally:
         batch.unpersist()
 

@@ -39,6 +39,9 @@ BROKEN = [
     (b'["t1", "Alba"]', "shape"),
     (b"41", "shape"),
     (b'{"a": 1} trailing', "syntax"),
+    (b'{"a": 1}{"b": 2}', "syntax"),
+    (b'{"a": 1} junk}', "syntax"),
+    (b'{"a": 1}, {"b": 2}', "syntax"),
     (b"[1, 2] x", "syntax"),
     (b'  "text"  ', "shape"),
     (b"true", "shape"),
@@ -52,6 +55,11 @@ def test_parse_rejects_with_reasons(spark):
     assert ingest.message_documents(df).count() == 0
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    df = messages(spark, [b'{"a": 1, "a": 2}'])
+    assert '"a":2' in ingest.message_documents(df).first()["doc"]
+
+
 # Field changes and the warehouse outcome: a value, or None for a rejected row.
 POPULARITY_CASES = [
     (..., 0), (None, None), ("abc", None), ("55.9", None), ("55", 55), (" 55 ", 55),

@@ -55,19 +55,18 @@ def test_retrain_decision_forms_no_pairs(spark, small_dir):
 def test_keyed_append_prunes_by_offset_range(spark, scratch):
     from pyspark.sql import functions as F
 
-    from encore.sinks.tables import _range_filter, append_absent
+    from encore.sinks.tables import append_absent, stored_near
     first = spark.range(0, 100).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"),
                                        F.col("id").alias("offset"))
     append_absent(first, f"{scratch}/k", ["topic", "partition", "offset"],
-                  range_column="offset", range_groups=["topic", "partition"])
+                  range_column="offset")
     batch = first.where("offset >= 90").unionByName(
         spark.range(100, 110).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"),
                                      F.col("id").alias("offset")))
-    cond = _range_filter(batch, "offset", ["topic", "partition"])
-    stored = spark.read.parquet(f"{scratch}/k").where(cond)
+    stored = stored_near(batch, f"{scratch}/k", ["offset"])
     assert "GreaterThanOrEqual(offset,90)" in _plan(stored)
     added = append_absent(batch, f"{scratch}/k", ["topic", "partition", "offset"],
-                          range_column="offset", range_groups=["topic", "partition"])
+                          range_column="offset")
     assert added.count() == 10 and spark.read.parquet(f"{scratch}/k").count() == 110
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from encore.operators import dashboards, ingest
 from encore.plans.loads import load_warehouse, replay_history, upsert_documents
+from encore.plans.scoring import log_predictions
 from encore.sinks.documents import DocumentStore
+from encore.sinks.tables import append_absent
 from encore.streaming import ingest as live
 from encore.streaming import predictions as panels
 from encore.streaming.sources import table_stream
@@ -38,7 +40,7 @@ def test_realtime_ingest_survives_restart(spark, scratch):
     docs = spark.read.parquet(outputs.documents)
     assert docs.count() == 5
     lines = spark.read.text(outputs.archive)
-    assert lines.count() == 5 and "window_start" in lines.columns
+    assert lines.count() == 5 and "window_day" in lines.columns
     rejects = {(r["offset"], r["stage"], r["reason"]) for r in spark.read.parquet(outputs.rejects).collect()}
     assert rejects == {(1, "warehouse", "popularity"), (2, "parse", "shape"),
                        (100, "warehouse", "timestamp"), (102, "parse", "null")}
@@ -60,11 +62,35 @@ def test_document_store_upsert_and_retry(spark, scratch):
     assert store.read().count() == 2
     bad = DocumentStore(f"{scratch}/docs2", fmt="no-such-format", retry_path=f"{scratch}/park")
     upsert_documents(df, bad)
-    assert spark.read.parquet(f"{scratch}/park").count() == 2
+    assert bad.pending().count() == 2
     recovered = DocumentStore(f"{scratch}/docs2", retry_path=f"{scratch}/park")
     recovered.retry_pending()
     recovered.retry_pending()
-    assert recovered.read().count() == 2
+    assert recovered.read().count() == 2 and recovered.pending().isEmpty()
+
+
+def test_documents_are_replaced_by_later_writes(spark, scratch):
+    store = DocumentStore(f"{scratch}/docs")
+    upsert_documents(messages(spark, [event_bytes(user_id="a"), event_bytes(user_id="b")]), store)
+    upsert_documents(messages(spark, [event_bytes(user_id="a"), event_bytes(user_id="new")]), store)
+    users = {r["offset"]: json.loads(r["doc"])["user_id"] for r in store.read().collect()}
+    assert users == {0: "a", 1: "new"}
+    assert spark.read.parquet(store.path).count() == 3
+
+
+def test_keyed_appends_span_thousands_of_topic_partitions(spark, scratch):
+    rows = spark.range(15_000).selectExpr("'t' as topic", "int(id % 5000) as partition", "id div 5000 as offset", "date'2025-06-01' as day")
+    for _ in range(2):
+        append_absent(rows, f"{scratch}/wide", ["topic", "partition", "offset"], "day", "offset")
+    assert spark.read.parquet(f"{scratch}/wide").count() == 15_000
+
+
+def test_predictions_missing_from_the_document_store_come_with_the_retry(spark, scratch):
+    scored = spark.createDataFrame([(1, 60.0, "low"), (2, 61.0, "high")], "request_id long, timestamp double, prediction string")
+    log_predictions(scored, f"{scratch}/log")  # stopped before the documents
+    log_predictions(scored, f"{scratch}/log", f"{scratch}/documents")
+    assert spark.read.parquet(f"{scratch}/log").count() == 2
+    assert DocumentStore(f"{scratch}/documents").read().count() == 2
 
 
 def test_events_per_minute_stream_equals_batch_after_restart(spark, scratch):
@@ -118,7 +144,8 @@ def test_archive_history_groups_by_window(spark, scratch):
                   start=datetime(2024, 1, 1, 0, 0, 58, tzinfo=timezone.utc))
     archive_history(df, f"{scratch}/arch")
     back = spark.read.text(f"{scratch}/arch")
-    per_window = {r["window_start"].minute: r["count"] for r in back.groupBy("window_start").count().collect()}
+    minute = F.minute(F.get_json_object("value", "$.ingestion_timestamp").cast("timestamp")).alias("m")
+    per_window = {r["m"]: r["count"] for r in back.groupBy(minute).count().collect()}
     assert per_window == {0: 1, 1: 1}
     counts = {r["window_start"].minute: r["lines"] for r in ingest.archive_window_counts(df).collect()}
     assert counts == per_window
