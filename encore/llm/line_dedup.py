@@ -53,14 +53,14 @@ def similar_lines(lines: DataFrame, stage: Stage, similarity: float = 0.8) -> Da
     first = keys.groupBy("band_key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last")).where("a < last")
     ties = stage.save(keys.join(first, "band_key").where("a <> line_id").select("a", F.col("line_id").alias("b")).distinct(), "ties")
     tied = ties.select(F.col("a").alias("line_id")).union(ties.select("b")).distinct()
-    shingles = f"array_distinct(transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxhash64(substring(line, i, {SHINGLE}))))"
+    shingles = f"transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxhash64(substring(line, i, {SHINGLE})))"
     texts = stage.save(lines.select("line_id", "line").join(tied, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "texts")
     one, two = (texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
     sets = ties.join(one, "a").join(two, "b").select(
         "a", "b", *[F.expr(shingles.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
-    both = sets.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("total"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
+    both = sets.select("a", "b", F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
     both = stage.save(both, "compared")  # a filter right here would compute the sets again
-    return both.where(F.col("both") >= similarity * (F.col("total") - F.col("both"))).select("a", "b")
+    return both.where(F.col("both") >= similarity * F.col("either")).select("a", "b")
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
