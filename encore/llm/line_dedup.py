@@ -24,13 +24,14 @@ SHINGLE = 12
 SHORTEST = 20
 #: Lines in 0.8 of whose shingles agree share a band with a probability of 0.995.
 BANDS, ROWS = 7, 3
-#: Shingles that one row lists at a time.
-STRETCH = 1 << 16
+#: Shingles that one row lists at a time, and those combined before rows are grouped by line.
+STRETCH, TOGETHER = 1 << 16, 4
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, pos, line_id, line) of every line that is long enough."""
-    lines = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))  # beside posexplode it would be made for each line
+    lines = docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.withColumn("line", F.expr("cast(lower(btrim(line, ' \\t\\r')) as binary)"))
     return lines.where(F.octet_length("line") >= SHORTEST).withColumn("line_id", F.xxhash64("line"))
 
@@ -40,9 +41,10 @@ def band_keys(lines: DataFrame) -> DataFrame:
     masks = random.Random(7)
     last = f"(octet_length(line) - {SHINGLE - 1})"
     at = lines.selectExpr("line_id", "line", f"explode(sequence(1, {last}, {STRETCH})) as start")
-    at = at.selectExpr("line_id", "line", f"explode(sequence(start, least({last}, start + {STRETCH - 1}))) as i")
-    shingles = at.selectExpr("line_id", f"hash(substring(line, i, {SHINGLE})) as x")
-    mins = [F.expr(f"min(x ^ {masks.getrandbits(31)})").alias(f"m{i}") for i in range(BANDS * ROWS)]
+    at = at.selectExpr("line_id", "line", f"{last} as last", f"explode(sequence(start, least({last}, start + {STRETCH - 1}), {TOGETHER})) as i")
+    shingles = at.selectExpr("line_id", *[f"hash(substring(line, least(i + {k}, last), {SHINGLE})) as x{k}" for k in range(TOGETHER)])
+    masked = [", ".join(f"x{k} ^ {mask}" for k in range(TOGETHER)) for mask in [masks.getrandbits(31) for _ in range(BANDS * ROWS)]]
+    mins = [F.expr(f"min(least({hashes}))").alias(f"m{i}") for i, hashes in enumerate(masked)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     return shingles.groupBy("line_id").agg(*mins).select("line_id", F.explode(F.array(*bands)).alias("band_key"))
 
