@@ -20,6 +20,14 @@ def _in_range(seconds: Column) -> Column:
     return (seconds >= F.lit(MIN_EPOCH_SECONDS)) & (seconds <= F.lit(MAX_EPOCH_SECONDS))
 
 
+def after_epoch(seconds: Column) -> Column:
+    """True for a representable instant after the epoch.
+
+    Spark orders NaN above every number, so the upper bound also refuses it.
+    """
+    return (seconds > 0) & (seconds <= F.lit(MAX_EPOCH_SECONDS))
+
+
 def epoch_to_instant(seconds: Column) -> Column:
     """Epoch seconds to a TIMESTAMP, truncated to the microsecond."""
     micros = F.floor(seconds * F.lit(1_000_000)).cast("bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from encore.functions import labels as L
-from encore.functions.time import parse_utc_text, utc_day
+from encore.functions.time import after_epoch, parse_utc_text, utc_day
 from encore.session import ensure_utc
 
 # Sketch accuracy for quantiles: rank error at most 1/accuracy of the group.
@@ -40,7 +40,7 @@ def approx_popularity_quantiles(events: DataFrame) -> DataFrame:
 
 def _dated(events: DataFrame) -> DataFrame:
     ensure_utc(events.sparkSession)
-    return events.where(F.col("timestamp") > 0).withColumn("day", utc_day(F.col("timestamp")))
+    return events.where(after_epoch(F.col("timestamp"))).withColumn("day", utc_day(F.col("timestamp")))
 
 
 def approx_distinct_tracks_daily(events: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from encore.functions import labels as L
 from encore.functions.time import epoch_to_instant, parse_utc_text, utc_hour
+from encore.operators.topk import last_needed
 from encore.session import ensure_utc
 
 CATEGORY_COLUMNS = ["event_type", "country"]
@@ -78,11 +79,15 @@ def with_row_key(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def training_cap_sample(rows: DataFrame, n: int = 20_000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) rows chosen by a seeded content hash.
 
-    The cap is a top-k by (hash, contents): each task keeps its best ``n``
-    rows and one merge picks the final ones, so the choice depends only on
-    the rows and the seed.
+    The cap is a top-k by (hash, contents), so the choice depends only on the
+    rows and the seed.  Rows are counted in 65,536 ranges of the hash first,
+    and only those up to the range of the ``n``-th row are sorted.
     """
     keyed = with_row_key(rows, seed)
+    part = F.shiftright(ROW_KEY, 48)
+    last = last_needed(keyed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")), "part", n)
+    if last is not None:
+        keyed = keyed.where(part <= last)
     return keyed.orderBy(ROW_KEY, *rows.columns).limit(n).select(*rows.columns)
 
 
@@ -122,18 +127,21 @@ class Vocabulary:
 def fit_vocabulary(rows: DataFrame) -> Vocabulary:
     """Distinct values per category column, sorted by code point.
 
-    One aggregation computes both sets; its result is bounded by the number
-    of categories, and more than ``MAX_CATEGORIES`` per column is refused.
+    One pass finds the values of all columns; equal ones are combined in each
+    task and no task gathers them all.  Each value becomes a feature column,
+    so more than ``MAX_CATEGORIES`` of one column are refused, and the driver
+    never receives more than it needs to see that.
     """
-    sets = rows.agg(
-        *[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORY_COLUMNS]
-    ).first()
-    values = {}
-    for column in CATEGORY_COLUMNS:
-        found = list(sets[column] or [])
+    cells = rows.select(F.explode(F.array(
+        *[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS])).alias("cell"))
+    distinct = cells.select("cell.name", "cell.value").where("value is not null").distinct()
+    values = {column: [] for column in CATEGORY_COLUMNS}
+    for row in distinct.limit(len(CATEGORY_COLUMNS) * MAX_CATEGORIES + 1).collect():
+        values[row["name"]].append(row["value"])
+    for column, found in values.items():
         if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{column} has {len(found)} categories; the limit is {MAX_CATEGORIES}")
-        values[column] = sorted(found, key=lambda s: [ord(ch) for ch in s])
+            raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories")
+        found.sort(key=lambda s: [ord(ch) for ch in s])
     return Vocabulary(values)
 
 

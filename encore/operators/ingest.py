@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import messages as M
-from encore.functions.time import epoch_to_instant_rounded, iso_text
+from encore.functions.time import after_epoch, epoch_to_instant_rounded, iso_text
+from encore.operators.topk import last_needed
 from encore.session import ensure_utc
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -343,9 +344,9 @@ def bounded_replay_read(
     """A bounded slice of the topic's history, in message-time order.
 
     Messages at or after ``start_time`` (when given), ordered by timestamp,
-    partition and offset, the first ``max_records`` of them.  The limit is
-    planned as a top-k (``TakeOrderedAndProject``): each task keeps its own
-    best ``max_records`` rows and only those reach the final merge.
+    partition and offset, the first ``max_records`` of them.  A count of
+    messages per hour, which reads only their times, tells the last hour that
+    is needed; only messages up to it are read and sorted.
     """
     selected = messages
     if start_time is not None:
@@ -353,6 +354,11 @@ def bounded_replay_read(
     selected = selected.select(*MESSAGE_KEY, "timestamp", "key", "value")
     if max_records is None:
         return selected
+    hours = selected.groupBy(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)).alias("hour"))
+    last = last_needed(hours.agg(F.count(F.lit(1)).alias("n")), "hour", int(max_records))
+    if last is not None:
+        early = F.col("timestamp") < F.timestamp_micros(F.lit((last + 1) * 3_600_000_000))
+        selected = selected.where(early if start_time is not None else early | F.col("timestamp").isNull())
     return selected.orderBy("timestamp", "partition", "offset").limit(int(max_records))
 
 
@@ -391,7 +397,7 @@ def event_lag_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame
     error is at most 1/10,000 of the day's rows.
     """
     outcomes = ingest_outcomes(messages).select("message_time", "timestamp", "stage")
-    rows = keep_where(outcomes, lambda r: r["stage"].isNull() & (r["timestamp"] > 0))
+    rows = keep_where(outcomes, lambda r: r["stage"].isNull() & after_epoch(r["timestamp"]))
     lag = F.unix_micros("message_time") / F.lit(1_000_000.0) - F.col("timestamp")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return (

@@ -110,12 +110,22 @@ def live_model(versions: DataFrame) -> DataFrame:
 
 
 def live_model_timeline(versions: DataFrame) -> DataFrame:
-    """When each promoted version was live: [valid_from, valid_to)."""
-    w = Window.orderBy("created_at", "model_version")
-    return versions.where(F.col("promoted")).select(
+    """When each promoted version was live: [valid_from, valid_to).
+
+    Versions are ordered within their day; the last of a day ends with the
+    first of the next day that has any, found over one row per day.
+    """
+    promoted = versions.where(F.col("promoted")).select(
+        "model_version", "created_at", F.to_date("created_at").alias("_day"),
+        F.struct("created_at").alias("_at"))
+    within = Window.partitionBy("_day").orderBy("created_at", "model_version")
+    days = promoted.groupBy("_day").agg(F.min("_at").alias("_first"))
+    following = days.select(F.col("_day").alias("_d"), F.lead("_first").over(Window.orderBy("_day")).alias("_next"))
+    ended = promoted.withColumn("_end", F.lead("_at").over(within))
+    return ended.join(following, ended["_day"].eqNullSafe(following["_d"])).select(
         "model_version",
         F.col("created_at").alias("valid_from"),
-        F.lead("created_at").over(w).alias("valid_to"),
+        F.coalesce("_end", "_next")["created_at"].alias("valid_to"),
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import feeds
+from encore.session import run_dir
+from encore.sinks.tables import publish_messages
 from encore.sources.tables import FEED_RESPONSES, read_table
 
 
@@ -28,8 +30,17 @@ def flatten_search(spark: SparkSession, base: str) -> DataFrame:
     return feeds.flatten_search(_responses(spark, base))
 
 
-def catalog_feed_flatten(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.catalog_feed_flatten(_responses(spark, base))
+def catalog_feed_flatten(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Flat events of all feeds, stored and published as messages under ``folder``.
+
+    Without ``folder`` a fresh one is used.  Returns the stored events.
+    """
+    folder = folder or run_dir(spark, "catalog_feed_flatten")
+    events = feeds.catalog_feed_flatten(_responses(spark, base))
+    events.write.parquet(f"{folder}/events")
+    events = spark.read.schema(events.schema).parquet(f"{folder}/events")
+    publish_messages(feeds.event_messages(events), f"{folder}/messages")
+    return events
 
 
 def feed_health(spark: SparkSession, base: str) -> DataFrame:
@@ -44,8 +55,6 @@ def feed_event_messages(spark: SparkSession, base: str) -> DataFrame:
 def publish_feed_events(spark: SparkSession, base: str, target: str, fmt: str = "parquet",
                         options: dict | None = None) -> int:
     """Flatten the landed responses and publish one message per event; returns the count."""
-    from encore.sinks.tables import publish_messages
-
     messages = feed_event_messages(spark, base).cache()
     try:
         publish_messages(messages, target, fmt, options)

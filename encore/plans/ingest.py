@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import ingest, views
 from encore.operators.dashboards import events_per_minute
+from encore.plans.loads import archive_history
+from encore.session import run_dir
 from encore.sources.tables import TOPIC_MESSAGES, read_table
 
 
@@ -29,8 +31,12 @@ def message_documents(spark: SparkSession, base: str) -> DataFrame:
     return ingest.message_documents(_messages(spark, base))
 
 
-def message_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.message_rejects(_messages(spark, base))
+def message_rejects(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write every rejected message to a quarantine table under ``folder`` (a fresh one by default) and return it."""
+    path = f"{folder or run_dir(spark, 'message_rejects')}/rejects"
+    rejects = ingest.message_rejects(_messages(spark, base))
+    rejects.write.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def warehouse_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +51,9 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return ingest.duplicate_deliveries(_messages(spark, base))
 
 
-def raw_archive(spark: SparkSession, base: str) -> DataFrame:
+def raw_archive(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Archive every document as a JSON line under ``folder`` (a fresh one by default); returns lines and windows."""
+    archive_history(_messages(spark, base), f"{folder or run_dir(spark, 'raw_archive')}/archive")
     return ingest.raw_archive(_messages(spark, base))
 
 

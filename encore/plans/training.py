@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 METRICS_SCHEMA = ("run_id string, run_time timestamp, accuracy double, f1_score double, "
                   "model_version string")
 VERSIONS_COLUMNS = ["model_version", "run_id", "path", "train_accuracy", "promoted", "created_at"]
+# Partitions of the rows that trees are grown on.
+MIN_FIT_PARTS, ROWS_PER_FIT_PART = 8, 250_000
 
 
 def _now() -> datetime:
@@ -120,11 +122,15 @@ def write_datasets(split: DataFrame, metadata: DataFrame, folder: str) -> DataFr
 
 def fit_on_split(stored: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
                  seed: int) -> tuple[PopularityModel, float]:
+    """Fit the forest on the train rows; returns it with its accuracy on them.
+
+    Which rows a tree draws depends on their partition and order, so both
+    follow from the rows alone: any cluster grows the same trees.
+    """
     train = stored.where(F.col("split") == "train")
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    model = fit_forest(train, vocab, trees, max_depth, seed)
+    parts = max(MIN_FIT_PARTS, train.count() // ROWS_PER_FIT_PART)
+    dealt = train.repartition(parts, FE.ROW_KEY).sortWithinPartitions(FE.ROW_KEY, FE.LABEL)
+    model = fit_forest(dealt, vocab, trees, max_depth, seed)
     scored = model.predict(train)
     acc = scored.agg(F.avg((F.col("prediction") == F.col(FE.LABEL)).cast("double"))).first()[0]
     return model, float(acc or 0.0)
@@ -136,18 +142,29 @@ def evaluate(model: PopularityModel, stored: DataFrame) -> DataFrame:
                                  class_names=L.CLASS_NAMES)
 
 
-def _split_and_store(spark, base, as_of, seed, folder, run_id):
-    split, vocab = _split(spark, base, as_of, seed)
-    n_rows = split.count()
-    stored = write_datasets(split, FE.dataset_metadata(spark, n_rows, vocab, run_id), folder)
-    return stored, vocab
+def split_and_store(rows: DataFrame, seed: int, folder: str, run_id: str) -> tuple[DataFrame, FE.Vocabulary]:
+    """Split the selected rows and store the datasets under ``folder``.
+
+    The selection is computed once: what encoding needs of it is written
+    first, and the vocabulary, the class counts and the split read that.
+    """
+    spark = rows.sparkSession
+    keyed = FE.with_row_key(rows, seed).select(*FE.CATEGORY_COLUMNS, FE.HOUR, FE.LABEL, FE.ROW_KEY)
+    keyed.write.mode("errorifexists").parquet(f"{folder}/selection")
+    keyed = spark.read.schema(keyed.schema).parquet(f"{folder}/selection")
+    n_rows = keyed.count()
+    if not n_rows:
+        raise ValueError("no training rows selected; nothing to train on")
+    vocab = FE.fit_vocabulary(keyed)
+    split = FE.stratified_split(FE.encode(keyed, vocab, [FE.LABEL, FE.ROW_KEY]))
+    return write_datasets(split, FE.dataset_metadata(spark, n_rows, vocab, run_id), folder), vocab
 
 
 def train_forest(spark: SparkSession, base: str, as_of=None, trees: int = TREES,
                  max_depth: int = MAX_DEPTH, seed: int = FE.DEFAULT_SEED) -> DataFrame:
     """Fit the forest on the train split; one row of train accuracy and size."""
     folder = run_dir(spark, "train_forest")
-    stored, vocab = _split_and_store(spark, base, as_of, seed, folder, default_run_id())
+    stored, vocab = split_and_store(training_rows(spark, base, as_of), seed, folder, default_run_id())
     model, acc = fit_on_split(stored, vocab, trees, max_depth, seed)
     model.save(f"{folder}/model")
     return spark.createDataFrame([(acc, trees, max_depth)],
@@ -159,7 +176,7 @@ def holdout_classification_report(spark: SparkSession, base: str, as_of=None, tr
                                   seed: int = FE.DEFAULT_SEED) -> DataFrame:
     """Fit the forest and report it on the test split."""
     folder = run_dir(spark, "holdout_report")
-    stored, vocab = _split_and_store(spark, base, as_of, seed, folder, default_run_id())
+    stored, vocab = split_and_store(training_rows(spark, base, as_of), seed, folder, default_run_id())
     model, _ = fit_on_split(stored, vocab, trees, max_depth, seed)
     return evaluate(model, stored)
 
@@ -211,12 +228,7 @@ def model_training_run(spark: SparkSession, events: DataFrame, versions_path: st
     rows = FE.training_rows(events, _as_of(as_of), leave_out_event_types)
     if cap is not None:
         rows = FE.training_cap_sample(rows, cap, seed)
-    if rows.isEmpty():
-        raise ValueError("no training rows selected; nothing to train on")
-    vocab = FE.fit_vocabulary(rows)
-    split = FE.stratified_split(FE.keyed_feature_matrix(rows, vocab, seed))
-    n_rows = split.count()
-    stored = write_datasets(split, FE.dataset_metadata(spark, n_rows, vocab, run_id), folder)
+    stored, vocab = split_and_store(rows, seed, folder, run_id)
     model, train_acc = fit_on_split(stored, vocab, trees, max_depth, seed)
     model_path = f"{folder}/model"
     model.save(model_path)

@@ -65,6 +65,12 @@ def test_vocabulary_drops_first_and_orders_by_code_point(spark):
     assert frame[("country", "co")] == ("country_co", 4)
 
 
+def test_vocabulary_refuses_too_many_categories(spark, monkeypatch):
+    monkeypatch.setattr(FE, "MAX_CATEGORIES", 2)
+    with pytest.raises(ValueError, match="country"):
+        FE.fit_vocabulary(_rows(spark, 30, lambda i: 0))
+
+
 def test_training_rows_window_and_labels(spark):
     df = warehouse(spark, [
         {"track_id": "a", "popularity": 39, "event_type": "x", "country": "CO",

@@ -59,6 +59,13 @@ def test_live_model_and_timeline(spark):
     assert registry.live_model(v.where("NOT promoted")).count() == 0
 
 
+def test_timeline_orders_within_and_across_days(spark):
+    times = [None, None, D(2024, 1, 1, 5), D(2024, 1, 1, 9), D(2024, 1, 1, 9), D(2024, 3, 1), D(2024, 3, 1, 1)]
+    v = spark.createDataFrame([(f"v{i}", None, "p", None, True, t) for i, t in enumerate(times)], VERSIONS)
+    got = {r["model_version"]: r["valid_to"] for r in registry.live_model_timeline(v).collect()}
+    assert got == {f"v{i}": t for i, t in enumerate([*times[1:], None])}
+
+
 def test_promotion_row(spark):
     v = _versions(spark)
     metrics = spark.createDataFrame([("r5", D(2024, 2, 1), 0.7, 0.6, "v5"),
