@@ -27,7 +27,8 @@ LABEL = "label"
 TRAINING_COLUMNS = ["track_id", "event_type", "country", "popularity", "timestamp",
                     HOUR, LABEL]
 ROW_KEY = "row_key"
-LOOKBACK = "INTERVAL 90 DAYS"
+INGESTED = "ingested"
+LOOKBACK_DAYS = 90
 DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
 # Largest number of distinct values per category column the vocabulary accepts.
@@ -45,30 +46,35 @@ def split_buckets(n_rows: int) -> int:
     return min(MAX_SPLIT_BUCKETS, 1 << (want - 1).bit_length())
 
 
+def labelled_events(events: DataFrame) -> DataFrame:
+    """Events whose popularity, event type, country and time are set, with hour of day,
+    label and the ingestion time ``ingested`` (NULL where its text is no time)."""
+    ensure_utc(events.sparkSession)
+    complete = events.where(
+        F.col("popularity").isNotNull() & F.col("event_type").isNotNull()
+        & F.col("country").isNotNull() & F.col("timestamp").isNotNull())
+    return complete.select(
+        "track_id", "event_type", "country", "popularity", "timestamp",
+        utc_hour(epoch_to_instant(F.col("timestamp"))).alias(HOUR),
+        L.popularity_label(F.col("popularity")).alias(LABEL),
+        parse_utc_text(F.col("ingestion_timestamp")).alias(INGESTED),
+    )
+
+
 def training_rows(events: DataFrame, as_of, leave_out_event_types=()) -> DataFrame:
     """Recent, complete warehouse events with hour of day and label.
 
-    Keeps rows whose popularity, event type, country and time are set and
-    whose ingestion time is at or after ``as_of`` minus 90 days (no upper
-    bound; unparsable ingestion texts drop out).  Repeated rows are kept.
+    Keeps the ``labelled_events`` whose ingestion time is at or after
+    ``as_of`` minus 90 days (no upper bound; unparsable ingestion texts drop
+    out).  Repeated rows are kept.
     New releases carry no popularity on the wire and are stored with 0, so
     their event type alone predicts the label; ``leave_out_event_types``
     (for example ``["new_release"]``) keeps such events out of training.
     """
-    ensure_utc(events.sparkSession)
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(LOOKBACK)
+    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_DAYS} DAYS")
     if leave_out_event_types:
         events = events.where(~F.col("event_type").isin(*leave_out_event_types))
-    kept = events.where(
-        F.col("popularity").isNotNull() & F.col("event_type").isNotNull()
-        & F.col("country").isNotNull() & F.col("timestamp").isNotNull()
-        & (parse_utc_text(F.col("ingestion_timestamp")) >= cutoff)
-    )
-    return kept.select(
-        "track_id", "event_type", "country", "popularity", "timestamp",
-        utc_hour(epoch_to_instant(F.col("timestamp"))).alias(HOUR),
-        L.popularity_label(F.col("popularity")).alias(LABEL),
-    )
+    return labelled_events(events).where(F.col(INGESTED) >= cutoff).drop(INGESTED)
 
 
 def with_row_key(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

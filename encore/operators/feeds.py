@@ -159,11 +159,12 @@ _FLAT_TYPES = ["string", "bigint", "int", "string", "string", "string", "string"
                "string", "string", "string", "double"]
 
 
-def event_messages(flat: DataFrame) -> DataFrame:
+def event_messages(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat events as keyless JSON messages (``key``, ``value`` binary).
 
     Each feed's message carries only the fields that feed has; a field the
-    feed has but whose value is missing is sent as JSON null.
+    feed has but whose value is missing is sent as JSON null.  Columns in
+    ``keep`` stay beside the message.
     """
     keep_nulls = {"ignoreNullFields": "false"}
     value = None
@@ -173,7 +174,7 @@ def event_messages(flat: DataFrame) -> DataFrame:
             F.col("feed") == feed, js
         )
     return flat.select(
-        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value")
+        *keep, F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value")
     )
 
 

@@ -55,13 +55,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``obj`` (map of key to VARIANT, NULL unless the value is an object),
     ``parse_reason`` (NULL when the message is a document) and the ingestion
     stamp ``ingestion_timestamp``, the message time as naive UTC ISO text.
+    Columns whose names start with an underscore are passed through.
     """
     ensure_utc(messages.sparkSession)
+    passthrough = [c for c in messages.columns if c.startswith("_")]
     text = M.message_text(F.col("value"))
     staged = messages.select(
         *MESSAGE_KEY,
         F.col("timestamp").alias("message_time"),
         F.col("value"),
+        *passthrough,
         text.alias("_text"),
     ).withColumn(
         "_wrapped", F.when(F.is_valid_utf8(F.col("_text")), M.parse_wrapped(F.col("_text")))
@@ -69,6 +72,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return staged.select(
         *MESSAGE_KEY,
         "message_time",
+        *passthrough,
         "v",
         "obj",
         M.parse_reason(F.col("value"), F.col("_text"), F.col("v"), F.col("obj")).alias(

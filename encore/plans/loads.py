@@ -12,11 +12,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.time import minute_of, parse_utc_text
 from encore.operators import ingest
+from encore.operators.cleaning import clean_events as cleaned
 from encore.sinks.documents import DocumentStore, with_day
-from encore.sinks.tables import append_absent
+from encore.sinks.tables import append_absent, path_exists
 from encore.session import run_dir
-from encore.sources.tables import TOPIC_MESSAGES, read_table
+from encore.sources.tables import TOPIC_MESSAGES, WAREHOUSE_EVENTS, read_table
 from encore.streaming.ingest import OFFSET, WAREHOUSE_DAY
 
 log = logging.getLogger(__name__)
@@ -121,3 +123,58 @@ def archive_history(messages: DataFrame, path: str) -> None:
         "window_start", F.to_date("window_start").alias("window_day"), F.col("line").alias("value"))
     (lines.repartitionByRange("window_start").sortWithinPartitions("window_start").drop("window_start")
      .write.mode("errorifexists").partitionBy("window_day").text(path))
+
+
+def restored_outcomes(lines: DataFrame, window_from=None, window_to=None) -> DataFrame:
+    """Archived lines (``value``, ``window_day``) under the rules of ingest, each with its ``_line``.
+
+    The windows kept start at or after ``window_from`` and before
+    ``window_to``.  A line's own ingestion stamp gives its window; the day
+    folders outside the bounds are not read.
+    """
+    stored = F.get_json_object("value", "$.ingestion_timestamp")
+    lines = lines.withColumn("_stored", stored).withColumn("timestamp", parse_utc_text(F.col("_stored")))
+    start = minute_of(F.col("timestamp"))
+    if window_from is not None:
+        first = F.lit(window_from).cast("timestamp")
+        lines = lines.where((F.col("window_day") >= F.to_date(first)) & (start >= first))
+    if window_to is not None:
+        end = F.lit(window_to).cast("timestamp")
+        lines = lines.where((F.col("window_day") <= F.to_date(end)) & (start < end))
+    messages = lines.select(
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), "timestamp", F.col("value").cast("binary").alias("value"),
+        "_stored", F.col("value").alias("_line"))
+    return ingest.ingest_outcomes(messages).withColumn("ingestion_timestamp", F.col("_stored")).select(
+        *ingest.WAREHOUSE_COLUMNS, "stage", "reason", "_line")
+
+
+def archive_restore(spark: SparkSession, base: str, archive: str | None = None, folder: str | None = None,
+                    window_from=None, window_to=None) -> DataFrame:
+    """Rebuild the warehouse table from the JSON ``archive`` and return it.
+
+    Where there is no archive yet, it is written from the topic first; after
+    that only the archive is read.  The restored table and the lines that the
+    warehouse rejects go into ``folder`` (a fresh one by default).
+    """
+    folder = folder or run_dir(spark, "archive_restore")
+    archive = archive or f"{folder}/archive"
+    if not path_exists(spark, archive):
+        archive_history(read_table(spark, base, TOPIC_MESSAGES), archive)
+    lines = spark.read.schema("value string, window_day date").text(archive)
+    outcomes = restored_outcomes(lines, window_from, window_to)
+    outcomes.write.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.schema(outcomes.schema).parquet(f"{folder}/outcomes")
+    outcomes.where("stage is not null").select(F.col("_line").alias("line"), "stage", "reason").write.parquet(
+        f"{folder}/rejects")
+    rows = outcomes.where("stage is null").select(*ingest.WAREHOUSE_COLUMNS)
+    rows.write.parquet(f"{folder}/warehouse")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/warehouse")
+
+
+def clean_events(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the warehouse events without repeated ingests under ``folder`` (a fresh one by default) and return them."""
+    events = cleaned(read_table(spark, base, WAREHOUSE_EVENTS))
+    path = f"{folder or run_dir(spark, 'clean_events')}/events"
+    events.write.parquet(path)
+    return spark.read.schema(events.schema).parquet(path)

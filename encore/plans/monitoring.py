@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import analytics, registry
+from encore.operators import analytics, registry, served
 from encore.sources.tables import (
-    MODEL_METRICS, MODEL_VERSIONS, PREDICTION_LOG, TRIGGER_CALLS, WAREHOUSE_EVENTS, read_table,
+    MODEL_METRICS, MODEL_VERSIONS, PREDICTION_LOG, SERVED_REQUESTS, TRIGGER_CALLS, WAREHOUSE_EVENTS,
+    read_table,
 )
 
 
@@ -84,3 +85,13 @@ def prediction_volume_by_version(spark: SparkSession, base: str) -> DataFrame:
 def class_mix_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return analytics.class_mix_by_hour(read_table(spark, base, PREDICTION_LOG),
                                        read_table(spark, base, WAREHOUSE_EVENTS))
+
+
+def served_accuracy_daily(spark: SparkSession, base: str) -> DataFrame:
+    return served.served_accuracy_daily(read_table(spark, base, SERVED_REQUESTS),
+                                        read_table(spark, base, WAREHOUSE_EVENTS))
+
+
+def served_vs_observed_by_country(spark: SparkSession, base: str) -> DataFrame:
+    return served.served_vs_observed_by_country(read_table(spark, base, SERVED_REQUESTS),
+                                                read_table(spark, base, WAREHOUSE_EVENTS))

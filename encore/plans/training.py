@@ -120,17 +120,23 @@ def write_datasets(split: DataFrame, metadata: DataFrame, folder: str) -> DataFr
     return split.sparkSession.read.parquet(f"{folder}/datasets")
 
 
-def fit_on_split(stored: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
-                 seed: int) -> tuple[PopularityModel, float]:
-    """Fit the forest on the train rows; returns it with its accuracy on them.
+def grow_forest(train: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
+                seed: int) -> PopularityModel:
+    """Fit the forest on keyed train rows.
 
     Which rows a tree draws depends on their partition and order, so both
     follow from the rows alone: any cluster grows the same trees.
     """
-    train = stored.where(F.col("split") == "train")
     parts = max(MIN_FIT_PARTS, train.count() // ROWS_PER_FIT_PART)
     dealt = train.repartition(parts, FE.ROW_KEY).sortWithinPartitions(FE.ROW_KEY, FE.LABEL)
-    model = fit_forest(dealt, vocab, trees, max_depth, seed)
+    return fit_forest(dealt, vocab, trees, max_depth, seed)
+
+
+def fit_on_split(stored: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
+                 seed: int) -> tuple[PopularityModel, float]:
+    """Fit the forest on the train rows; returns it with its accuracy on them."""
+    train = stored.where(F.col("split") == "train")
+    model = grow_forest(train, vocab, trees, max_depth, seed)
     scored = model.predict(train)
     acc = scored.agg(F.avg((F.col("prediction") == F.col(FE.LABEL)).cast("double"))).first()[0]
     return model, float(acc or 0.0)

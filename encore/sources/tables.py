@@ -16,6 +16,7 @@ TOPIC_MESSAGES = "topic_messages"
 WAREHOUSE_EVENTS = "warehouse_events"
 PREDICTION_LOG = "prediction_log"
 SCORE_REQUESTS = "score_requests"
+SERVED_REQUESTS = "served_requests"
 MODEL_METRICS = "model_metrics"
 MODEL_VERSIONS = "model_versions"
 TRIGGER_CALLS = "trigger_calls"

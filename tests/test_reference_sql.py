@@ -8,13 +8,15 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from encore.operators import analytics, dashboards, feeds, ingest, registry, requests, views
+from encore.operators import (
+    analytics, catalog, cleaning, dashboards, feeds, ingest, registry, requests, served, views,
+)
 from encore.plans import dashboards as dash_jobs
 from encore.plans import feeds as feed_jobs
 from encore.plans import ingest as ingest_jobs
-from encore.plans import monitoring, scoring
+from encore.plans import loads, monitoring, scoring
 
-TABLES = ["feed_responses", "topic_messages", "warehouse_events", "prediction_log",
+TABLES = ["served_requests", "feed_responses", "topic_messages", "warehouse_events", "prediction_log",
           "score_requests", "model_metrics", "model_versions", "trigger_calls"]
 
 CASES = {
@@ -56,6 +58,11 @@ CASES = {
     "search_term_stats": (ingest_jobs.search_term_stats, ingest.SEARCH_TERM_STATS_SQL),
     "replay_trace": (ingest_jobs.replay_trace, ingest.REPLAY_TRACE_SQL),
     "catalog_feed_flatten": (feed_jobs.catalog_feed_flatten, feeds.CATALOG_FEED_FLATTEN_SQL),
+    "track_catalog": (feed_jobs.track_catalog, catalog.TRACK_CATALOG_SQL),
+    "clean_events": (loads.clean_events, cleaning.CLEAN_EVENTS_SQL),
+    "served_accuracy_daily": (monitoring.served_accuracy_daily, served.SERVED_ACCURACY_DAILY_SQL),
+    "served_vs_observed_by_country": (monitoring.served_vs_observed_by_country,
+                                      served.SERVED_VS_OBSERVED_BY_COUNTRY_SQL),
 }
 
 
@@ -70,6 +77,8 @@ def _norm(value):
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "asDict"):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     return value
