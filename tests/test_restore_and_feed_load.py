@@ -30,6 +30,6 @@ def test_feed_load_keeps_the_ingest_rules_and_adds_nothing_twice(spark, small_di
         table = feeds.feed_to_warehouse(spark, small_dir, f"{scratch}/load")
         kept = flat.where("event_type = 'new_release' or popularity is not null").fillna({"popularity": 0})
         assert same_rows(table.drop("ingestion_timestamp"), kept)
-        rejects = spark.read.parquet(f"{scratch}/load/rejects")
+        rejects = spark.read.schema("response_id bigint, stage string").parquet(f"{scratch}/load/rejects")
         assert rejects.count() + table.count() == flat.count()
         assert spark.read.parquet(f"{scratch}/load/messages").count() == flat.count()
