@@ -4,8 +4,11 @@ Lines are compared in lower case without white space at their ends. Equal ones
 are one line from the start. Every distinct line gets a MinHash signature of
 its character shingles, and lines that agree in a whole band of it are tied to
 the smallest of the band. Ties are verified by the exact Jaccard similarity of
-the shingle sets, connected components join what is similar, and the first
-line of each component stays. All of it is SQL expressions and joins.
+the shingle sets, and connected components join what is similar. Where the
+lines of a band are then still in several components, all pairs across them
+are compared in blocks: parity bits of the sets give a lower bound of their
+difference, and what may be similar is verified like the ties. The first line
+of each component stays. All of it is SQL expressions and joins.
 """
 
 from __future__ import annotations
@@ -26,6 +29,12 @@ SHORTEST = 20
 BANDS, ROWS = 7, 3
 #: Shingles that one row lists at a time, and those combined before rows are grouped by line.
 STRETCH, TOGETHER = 1 << 16, 4
+#: Lines of one band that are compared with each other, or with as many others, at once.
+BLOCK = 1024
+#: 64-bit words of a line's parity bits.
+PARITY = 16
+#: Hashes of a line's shingles.
+SHINGLES = f"transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxhash64(substring(line, i, {SHINGLE})))"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -49,20 +58,53 @@ def band_keys(lines: DataFrame) -> DataFrame:
     return shingles.groupBy("line_id").agg(*mins).select("line_id", F.explode(F.array(*bands)).alias("band_key"))
 
 
+def parity_bits(texts: DataFrame) -> DataFrame:
+    """(line_id, n, p0, p1, ...): how many different shingles each line has, and the parity of their number in each slot."""
+    slots = texts.selectExpr("line_id", f"explode(array_distinct({SHINGLES})) as x").selectExpr(
+        "line_id", f"pmod(x, {PARITY}) as word", "shiftleft(1L, cast(pmod(shiftright(x, 8), 64) as int)) as bit")
+    return slots.groupBy("line_id").agg(F.count("*").alias("n"), *[F.expr(f"bit_xor(if(word = {k}, bit, 0L))").alias(f"p{k}") for k in range(PARITY)])
+
+
+def pairs_across(members: DataFrame, roots: DataFrame, texts: DataFrame, stage: Stage, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``members`` (band_key, line_id) in one band but in different components that may be similar."""
+    rooted = members.join(roots, members.line_id == roots.node, "left").select("band_key", "line_id", F.coalesce("root", "line_id").alias("root"))
+    mixed = rooted.groupBy("band_key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    left = stage.save(rooted.join(mixed.where("low < high").select("band_key", "blocks"), "band_key"), "mixed")
+    bits = stage.save(parity_bits(texts.join(left.select("line_id").distinct(), "line_id")), "parity_bits")
+    dealt = left.join(bits, "line_id").withColumn("block", F.expr("cast(pmod(xxhash64(line_id), blocks) as int)"))
+    tiles = dealt.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    tile = ["band_key", "low", "high"]
+    one, two = (tiles.where(f"block = {own}").select(*tile, *[F.col(c).alias(f"{c}_{end}") for c in ("line_id", "root", *bits.columns[1:])])
+                for own, end in (("low", "a"), ("high", "b")))
+    apart = " + ".join(f"bit_count(p{k}_a ^ p{k}_b)" for k in range(PARITY))
+    most = (1 - similarity) / (1 + similarity)
+    close = one.join(two, tile).where(
+        f"root_a <> root_b and (low < high or line_id_a < line_id_b) and {apart} <= {most}D * (n_a + n_b) + 0.001D")
+    return close.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b")).distinct()
+
+
 def similar_lines(lines: DataFrame, stage: Stage, similarity: float = 0.8) -> DataFrame:
-    """Links (a, b) between ids of distinct lines whose shingle sets have at least this Jaccard similarity."""
+    """Links (a, b) that join the ids of distinct lines whose shingle sets have at least this Jaccard similarity."""
     keys = stage.save(band_keys(lines), "band_keys")
     first = keys.groupBy("band_key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last")).where("a < last")
-    ties = stage.save(keys.join(first, "band_key").where("a <> line_id").select("a", F.col("line_id").alias("b")).distinct(), "ties")
+    members = stage.save(keys.join(first, "band_key").where("a <> line_id").select("band_key", "a", "line_id"), "members")
+    ties = stage.save(members.select("a", F.col("line_id").alias("b")).distinct(), "ties")
     tied = ties.select(F.col("a").alias("line_id")).union(ties.select("b")).distinct()
-    shingles = f"transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxhash64(substring(line, i, {SHINGLE})))"
     texts = stage.save(lines.select("line_id", "line").join(tied, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "texts")
-    one, two = (texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
-    sets = ties.join(one, "a").join(two, "b").select(
-        "a", "b", *[F.expr(shingles.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
-    both = sets.select("a", "b", F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
-    both = stage.save(both, "compared")  # a filter right here would compute the sets again
-    return both.where(F.col("both") >= similarity * F.col("either")).select("a", "b")
+
+    def similar(pairs: DataFrame, name: str) -> DataFrame:
+        one, two = (texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
+        sets = pairs.join(one, "a").join(two, "b").select(
+            "a", "b", *[F.expr(SHINGLES.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
+        both = sets.select("a", "b", F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
+        both = stage.save(both, name)  # a filter right here would compute the sets again
+        return both.where(F.col("both") >= similarity * F.col("either")).select("a", "b")
+
+    roots = components(similar(ties, "compared"), stage, "tied")
+    # Each band's smallest line has been compared with all others of the band.
+    more = similar(pairs_across(members.select("band_key", "line_id"), roots, texts, stage, similarity), "compared_across")
+    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

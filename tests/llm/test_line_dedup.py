@@ -49,6 +49,19 @@ def test_one_line_of_each_group_stays(spark):
     assert sum(found[d] != right[d] for d in right) == 0
 
 
+def test_near_copies_are_found_among_unlike_lines_of_their_band(spark):
+    draw = random.Random(5)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n)).replace("  ", "a ").strip() + "."
+    form = text(700)
+    rows = []
+    for i in range(0, 240, 2):
+        own = f"{form} {text(100)}"  # two such lines are alike in about 0.77 of their shingles
+        rows += [(i, own), (i + 1, own[:-1] + "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.text for r in dedup_lines(docs).collect()}
+    assert found == expected(rows)
+
+
 def test_odd_rows_and_columns(spark):
     line = "the very same line of text"
     rows = [(1, line, 9, "a"), (1, line, 9, "b"), (2, line, 9, "c"), (3, line + "\nnew", 9, "d"), (None, None, 9, "e"), (5, "", 9, "f")]
