@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 from encore.llm.staging import Stage, read
 
 SHORTEST = 16
-CANDIDATE = f"[A-Za-z0-9+/_-]{{{SHORTEST},}}={{0,2}}"
+#: An equals sign before more of a value assigns it and is no padding.
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{SHORTEST},}}+(?:={{1,2}}(?![\\w+/=\"'-]))?"
+#: What stands between candidates, and the next one.
+NEXT = f"\\G((?s:.*?))({CANDIDATE})"
+#: Where a name begins: after anything but a letter, or with a capital after a small letter.
+NAME_START = "(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
 #: Names that a secret is given, and names of things that only look like one.
 SECRET_NAMES = "pass(word|wd|phrase)?|secret|token|api_?key|key|auth|credentials?|bearer"
 OTHER_NAMES = "sha[0-9]*|md5|commit|digest|checksum|hash|uuid|id|version|etag"
+WORD = "[A-Z]?[a-z]+|[A-Z]+"
 #: Directory and file names under which secrets are mostly made up.
 SAMPLE_PATHS = "test|example|sample|mock|fixture|spec|demo|docs?"
 #: Formats that only issued keys have.
@@ -31,17 +37,22 @@ FEATURES = ("size", "changes", "digit_share", "upper_share", "sign_share", "word
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, path, pos, value, before, after): each candidate with the text before it and the next word.
+    """(doc_id, path, pos, nth, value, before, after): each candidate with the text before it and the next word.
 
-    ``before`` has the two words before and what the candidate's own word has
-    in front of it. ``pos`` counts words from 0.
+    ``before`` goes back to the candidate before in the same word; the first
+    one's has the two words before as well. ``pos`` counts words from 0, and
+    ``nth`` the candidates of a word.
     """
     words = docs.select("doc_id", F.col("source").cast("string").alias("path"), F.split(F.translate("text", "\n\r\t", "   "), " ").alias("words"))
     long = f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {SHORTEST})"
     found = words.selectExpr("doc_id", "path", f"explode(transform({long}, i -> struct(i as pos, words[i] as word,"
                              " concat_ws(' ', get(words, i - 2), get(words, i - 1)) as before, get(words, i + 1) as after))) as c")
-    found = found.select("doc_id", "path", "c.*").withColumn("value", F.regexp_extract("word", CANDIDATE, 0)).where("value <> ''")
-    return found.select("doc_id", "path", "pos", "value", F.concat_ws(" ", "before", F.expr("left(word, locate(value, word) - 1)")).alias("before"), "after")
+    found = found.select("doc_id", "path", "c.*").withColumns(
+        {name: F.regexp_extract_all("word", F.lit(NEXT), F.lit(group)) for group, name in ((1, "gaps"), (2, "values"))})
+    found = found.select("doc_id", "path", "pos", "before", "after", F.expr(
+        "posexplode(transform(values, (value, i) -> struct(value, gaps[i] as gap, get(values, i - 1) as last)))").alias("nth", "v"))
+    before = F.when(F.col("nth") == 0, F.concat_ws(" ", "before", "v.gap")).otherwise(F.concat("v.last", "v.gap"))
+    return found.select("doc_id", "path", "pos", "nth", "v.value", before.alias("before"), "after")
 
 
 def common_words(docs: DataFrame, most: int = 300) -> list[str]:
@@ -60,8 +71,8 @@ def describe(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "changes": F.expr(share("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[+/_=-])[^+/_=-]")),
         "digit_share": F.expr(share("[0-9]")), "upper_share": F.expr(share("[A-Z]")), "sign_share": F.expr(share("[+/_=-]")),
         "word_share": 1 - F.length(F.regexp_replace(F.lower("value"), covered, "")) / F.length("value"),
-        "named": F.expr(f"before rlike '(?i)\\\\b({SECRET_NAMES})\\\\W*$'").cast("double"),
-        "named_otherwise": F.expr(f"before rlike '(?i)\\\\b({OTHER_NAMES})\\\\W*$'").cast("double"),
+        "named": F.expr(f"before rlike '{NAME_START}(?i:{SECRET_NAMES})\\\\W*$'").cast("double"),
+        "named_otherwise": F.expr(f"before rlike '{NAME_START}(?i:{OTHER_NAMES})\\\\W*$'").cast("double"),
         "assigned": F.expr("before rlike '[=:]\\\\W*$'").cast("double"),
         "quoted": F.expr("before rlike '[\"\\']$'").cast("double"),
         "plain_before": F.expr("before rlike '[a-z]{2,}[.,;]? ?$'").cast("double"),
@@ -76,16 +87,17 @@ def certain_labels(found: DataFrame) -> DataFrame:
     mixed = "digit_share between 0.1 and 0.9 and value rlike '[A-Za-z]'"
     return found.withColumn("label", F.expr(f"""case
         when value rlike '{ISSUED}' or (named = 1 and assigned = 1 and {mixed}) then 1.0
-        when digit_share = 1 or value rlike '^([A-Z]?[a-z]+|[A-Z]+)$' or named_otherwise = 1 or value rlike '^(.)\\\\1+$' then 0.0 end""")).where("label is not null")
+        when digit_share = 1 or value rlike '^({WORD})(?:[_/-]({WORD}))*+$' or named_otherwise = 1 or value rlike '^(.)\\\\1+$' then 0.0 end""")).where("label is not null")
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, most: int = 50_000, threshold: float = 0.5) -> DataFrame:
     """Every candidate of ``docs`` (doc_id, source, text) with its probability of being a secret.
 
-    Returns doc_id, pos (the word's number), value_sha256, shown (the first
+    Returns doc_id, pos (the word's number), nth (the candidate's in it), value_sha256, shown (the first
     four characters), size, probability and is_secret; the values themselves
-    are not repeated. ``labelled`` (doc_id, pos, label) has earlier findings;
-    without it, ``certain_labels`` are learned. The forest is fitted to at
+    are not repeated. ``labelled`` (doc_id, pos, nth, label) has earlier findings,
+    where a missing column nth stands for each word's first candidate; without
+    the table, ``certain_labels`` are learned. The forest is fitted to at
     most about ``most`` of either class, chosen by a hash. With examples of
     one class only, all get that class; with none, 0.5. Null and empty texts
     have no candidates.
@@ -94,19 +106,20 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, most: int =
     docs = docs.select("doc_id", "source", F.col("text").cast("string").alias("text"))
     described = stage.save(describe(candidates(docs), common_words(docs)), "candidates")
     known = certain_labels(described) if labelled is None else described.join(
-        labelled.select("doc_id", "pos", F.col("label").cast("double").alias("label")), ["doc_id", "pos"])
+        labelled.select("doc_id", "pos", F.col("nth") if "nth" in labelled.columns else F.lit(0).alias("nth"), F.col("label").cast("double").alias("label")),
+        ["doc_id", "pos", "nth"])
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     if len(sizes) < 2:
         scored = described.withColumn("probability", F.lit(float(next(iter(sizes), 0.5))))
     else:
         share = F.create_map(*[F.lit(float(v)) for label, n in sizes.items() for v in (label, min(1.0, most / n))])
-        chosen = known.where(F.pmod(F.xxhash64("doc_id", "pos", "value"), F.lit(1 << 20)) / (1 << 20) < share[F.col("label")])
+        chosen = known.where(F.pmod(F.xxhash64("doc_id", "pos", "nth", "value"), F.lit(1 << 20)) / (1 << 20) < share[F.col("label")])
         forest = RandomForestClassifier(numTrees=40, maxDepth=7, seed=1, featureSubsetStrategy="sqrt")
         model = forest.fit(assembled.transform(chosen).select("features", "label"))
         scored = model.transform(assembled.transform(described)).withColumn("probability", vector_to_array("probability")[1])
     return scored.select(
-        "doc_id", "pos", F.sha2("value", 256).alias("value_sha256"), F.left("value", F.lit(4)).alias("shown"),
+        "doc_id", "pos", "nth", F.sha2("value", 256).alias("value_sha256"), F.left("value", F.lit(4)).alias("shown"),
         F.col("size").cast("int").alias("size"), "probability", (F.col("probability") >= threshold).alias("is_secret"))
 
 

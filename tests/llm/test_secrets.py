@@ -1,5 +1,6 @@
 """Secret scans; every credential here is made up for the test."""
 
+import hashlib
 import random
 
 from encore.llm.secrets import find_secrets
@@ -40,5 +41,26 @@ def test_labelled_findings_decide(spark):
     assert sum(out) > 0.95 * len(out)
 
 
+def found_values(spark, texts):
+    """For each value looked for, whether it was found and held to be a secret."""
+    rows, _ = made_up()
+    rows += [(1000 + i, "src/app.py", text) for i, (text, _) in enumerate(texts)]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    scored = {(r.doc_id, r.value_sha256): r.is_secret for r in found}
+    return {v: scored.get((1000 + i, hashlib.sha256(v.encode()).hexdigest())) for i, (_, values) in enumerate(texts) for v in values}
+
+
+def test_every_secret_of_a_word_is_scored(spark):
+    # All of these keys are made up for the test.
+    draw = random.Random(8)
+    one, two, three, four = ("".join(draw.choices("0123456789abcdef", k=40)) for _ in range(4))
+    found = found_values(spark, [
+        (f"export AWS_SECRET_ACCESS_KEY={one}", [one]),
+        (f'{{"service_account_name":"a","token":"{two}","client_secret":"{three}"}}', [two, three]),
+        (f"https://example.org/a/long/path/to/something?user=7&api_key={four}", [four]),
+    ])
+    assert found == dict.fromkeys((one, two, three, four), True)
+
+
 def test_no_candidates(spark):
     assert find_secrets(spark.createDataFrame([(1, "a", "short words")], "doc_id long, source string, text string")).count() == 0
