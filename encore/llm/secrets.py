@@ -1,7 +1,7 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
 Every long word-like run of letters, digits and the signs of base 64 is a
-candidate. The forest sees its length, how often its characters change kind,
+candidate, and so is whatever is assigned to a secret's name. The forest sees its length, how often its characters change kind,
 how much of it common words cover, what kinds of words stand around it and
 what the document's path looks like. It learns from labelled findings; where
 there are none, from those that plain rules decide beyond doubt.
@@ -20,14 +20,26 @@ from encore.llm.staging import Stage, read
 SHORTEST = 16
 #: An equals sign before more of a value assigns it and is no padding.
 CANDIDATE = f"[A-Za-z0-9+/_-]{{{SHORTEST},}}+(?:={{1,2}}(?![\\w+/=\"'-]))?"
-#: What stands between candidates, and the next one.
-NEXT = f"\\G((?s:.*?))({CANDIDATE})"
 #: Where a name begins: after anything but a letter, or with a capital after a small letter.
 NAME_START = "(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
 #: Names that a secret is given, and names of things that only look like one.
-SECRET_NAMES = "pass(word|wd|phrase)?|secret|token|api_?key|key|auth|credentials?|bearer"
+SECRET_NAMES = "pass(?:word|wd|phrase)?|pwd|secret|token|api_?key|key|auth|credentials?|bearer"
 OTHER_NAMES = "sha[0-9]*|md5|commit|digest|checksum|hash|uuid|id|version|etag"
 WORD = "[A-Z]?[a-z]+|[A-Z]+"
+#: An assignment after a name, which may be in quotes or brackets.
+SIGN = "[\\\\\"'\\]]{0,3} ?(?::=|=>|[=:]{1,3}) ?"
+ASSIGNED = f"(?i:{SECRET_NAMES}){SIGN}"
+#: An assigned value: up to its closing quote, or else to a space, a quote that ends it or the next assignment.
+VALUE = "(?<=[=:>\\\\ \"'])(?:" + "|".join([
+    f"(?<={ASSIGNED}\\\\[\"'])[^\"'\\\\]++",
+    *[f"(?<={ASSIGNED}{q})(?!{q})[^{q}\\\\]*+(?:\\\\(?s:.)[^{q}\\\\]*+)*+" for q in "\"'"],
+    f"(?<={ASSIGNED})(?![=:>\\\\\"'])(?:(?![&,;][\"'\\w.\\[\\]-]*[=:]|[\"'](?!\\w))\\S)+(?<![,;)}}\\]>])"]) + ")"
+#: A value whose closing quote is not in the same word.
+UNCLOSED = f"{ASSIGNED}(?:\"[^\"]*|'[^']*)$"
+#: What stands between candidates, and the next one.
+NEXT = f"\\G((?s:.*?))({VALUE}|{CANDIDATE})"
+#: Words in which a closing quote is looked for.
+QUOTED_WORDS = 1000
 #: Directory and file names under which secrets are mostly made up.
 SAMPLE_PATHS = "test|example|sample|mock|fixture|spec|demo|docs?"
 #: Formats that only issued keys have.
@@ -36,6 +48,11 @@ FEATURES = ("size", "changes", "digit_share", "upper_share", "sign_share", "word
             "quoted", "plain_before", "plain_after", "path_depth", "sample_path")
 
 
+def sql_text(value: str) -> str:
+    """``value`` as a literal of SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, path, pos, nth, value, before, after): each candidate with the text before it and the next word.
 
@@ -44,11 +61,21 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``nth`` the candidates of a word.
     """
     words = docs.select("doc_id", F.col("source").cast("string").alias("path"), F.split(F.translate("text", "\n\r\t", "   "), " ").alias("words"))
-    long = f"filter(sequence(0, size(words) - 1), i -> length(words[i]) >= {SHORTEST})"
-    found = words.selectExpr("doc_id", "path", f"explode(transform({long}, i -> struct(i as pos, words[i] as word,"
-                             " concat_ws(' ', get(words, i - 2), get(words, i - 1)) as before, get(words, i + 1) as after))) as c")
-    found = found.select("doc_id", "path", "c.*").withColumns(
-        {name: F.regexp_extract_all("word", F.lit(NEXT), F.lit(group)) for group, name in ((1, "gaps"), (2, "values"))})
+    words = words.withColumn("words", F.expr("filter(transform(words, (word, i) -> struct(i as pos, word)), w -> w.word <> '')")).where("size(words) > 0")
+    near = "concat_ws(' ', get(words, i - 2).word, get(words, i - 1).word, words[i].word)"
+    sign = " or ".join(f"coalesce(contains(get(words, i - {k}).word, '{sign}'), false)" for k in (0, 1) for sign in "=:")
+    likely = f"filter(sequence(0, size(words) - 1), i -> length(words[i].word) >= {SHORTEST} or (({sign}) and {near} rlike '(?i){SECRET_NAMES}'))"
+    rest = f"if({near} rlike {sql_text(UNCLOSED)}, array_join(slice(words, i + 2, {QUOTED_WORDS}).word, ' '), '')"
+    found = words.selectExpr("doc_id", "path", f"explode(transform({likely}, i -> struct(words[i].pos as pos, words[i].word as word, {rest} as rest,"
+                             " concat_ws(' ', get(words, i - 2).word, get(words, i - 1).word) as before, get(words, i + 1).word as after))) as c")
+    # The name and sign that the words before end with, and the rest of a quoted value, are read together with the word.
+    found = found.select("doc_id", "path", "c.*").withColumns({
+        "name": F.regexp_extract("before", f"(?i:{SECRET_NAMES})(?:{SIGN}[\"']?|[\\\\\"'\\]]{{0,3}})$", 0),
+        "quote": F.regexp_extract(F.concat_ws(" ", "before", "word"), f"{ASSIGNED}([\"'])(?:(?!\\1).)*$", 1)})
+    found = found.withColumn("lead", F.when(F.col("name") != "", F.concat("name", F.lit(" "))).otherwise("")).withColumn("word", F.expr(
+        "concat(lead, word, if(quote <> '' and contains(rest, quote), concat(' ', substring_index(rest, quote, 1)), ''))"))
+    found = found.withColumns({name: F.regexp_extract_all("word", F.lit(NEXT), F.lit(group)) for group, name in ((1, "gaps"), (2, "values"))})
+    found = found.withColumn("gaps", F.expr("transform(gaps, (gap, i) -> if(i = 0, substring(gap, length(lead) + 1), gap))"))
     found = found.select("doc_id", "path", "pos", "before", "after", F.expr(
         "posexplode(transform(values, (value, i) -> struct(value, gaps[i] as gap, get(values, i - 1) as last)))").alias("nth", "v"))
     before = F.when(F.col("nth") == 0, F.concat_ws(" ", "before", "v.gap")).otherwise(F.concat("v.last", "v.gap"))
@@ -68,8 +95,8 @@ def describe(found: DataFrame, dictionary: list[str]) -> DataFrame:
     covered = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
     return found.withColumns({
         "size": F.length("value").cast("double"),
-        "changes": F.expr(share("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[+/_=-])[^+/_=-]")),
-        "digit_share": F.expr(share("[0-9]")), "upper_share": F.expr(share("[A-Z]")), "sign_share": F.expr(share("[+/_=-]")),
+        "changes": F.expr(share("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[^a-zA-Z0-9])[a-zA-Z0-9]")),
+        "digit_share": F.expr(share("[0-9]")), "upper_share": F.expr(share("[A-Z]")), "sign_share": F.expr(share("[^a-zA-Z0-9]")),
         "word_share": 1 - F.length(F.regexp_replace(F.lower("value"), covered, "")) / F.length("value"),
         "named": F.expr(f"before rlike '{NAME_START}(?i:{SECRET_NAMES})\\\\W*$'").cast("double"),
         "named_otherwise": F.expr(f"before rlike '{NAME_START}(?i:{OTHER_NAMES})\\\\W*$'").cast("double"),

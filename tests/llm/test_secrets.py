@@ -62,5 +62,18 @@ def test_every_secret_of_a_word_is_scored(spark):
     assert found == dict.fromkeys((one, two, three, four), True)
 
 
+def test_values_assigned_to_secret_names_are_scored(spark):
+    # All of these passwords are made up for the test.
+    found = found_values(spark, [
+        ('password="Tr0ub4dor&3"', ["Tr0ub4dor&3"]),
+        ("db_password    =    h7!x", ["h7!x"]),
+        ("{'passphrase': '4 small pigs, 17 wolves'}", ["4 small pigs, 17 wolves"]),
+        ("https://example.org/?token=a1b2&secret=c3$d4&page=2", ["a1b2", "c3$d4"]),
+        ("secret=" + "x1%" * 50_000, ["x1%" * 50_000]),
+    ])
+    assert None not in found.values(), [v[:30] for v in found if found[v] is None]
+    assert found["Tr0ub4dor&3"]
+
+
 def test_no_candidates(spark):
     assert find_secrets(spark.createDataFrame([(1, "a", "short words")], "doc_id long, source string, text string")).count() == 0
