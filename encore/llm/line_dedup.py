@@ -22,7 +22,7 @@ from encore.llm.components import components
 from encore.llm.staging import Stage, free_name, read
 
 #: Bytes of a shingle.
-SHINGLE = 12
+SHINGLE = 5
 #: Lines of fewer bytes are left alone: closing brackets, short headings, empty lines.
 SHORTEST = 20
 #: Lines in 0.8 of whose shingles agree share a band with a probability of 0.995.

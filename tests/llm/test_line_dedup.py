@@ -62,6 +62,16 @@ def test_near_copies_are_found_among_unlike_lines_of_their_band(spark):
     assert found == expected(rows)
 
 
+def test_lines_that_differ_in_one_character_are_near_copies(spark):
+    draw = random.Random(9)
+    rows = []
+    for i, n in enumerate(range(52, 101, 4)):
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+        rows += [(2 * i, line), (2 * i + 1, line[: n // 2] + "7" + line[n // 2 + 1 :])]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_dropped = 1").collect()
+    assert sorted(r.doc_id for r in found) == [d for d, _ in rows if d % 2]
+
+
 def test_odd_rows_and_columns(spark):
     line = "the very same line of text"
     rows = [(1, line, 9, "a"), (1, line, 9, "b"), (2, line, 9, "c"), (3, line + "\nnew", 9, "d"), (None, None, 9, "e"), (5, "", 9, "f")]
