@@ -31,15 +31,31 @@ END_ID = 1
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Words whose ids a worker remembers; then it starts over.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+#: A run of these after a letter is encoded apart from the word.
+SIGNS = ".,;:!?"
+
+
+def word_parts(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word without case and without the signs at its end, and these signs.
+
+    What may hold a special token stays as it is. So do words that end in
+    letters beyond U+00FF, some of which become a letter and a mark.
+    """
+    special = pc.match_substring(words, "<")
+    lower = pc.if_else(special, words, pc.ascii_lower(words))
+    stems = pc.utf8_rtrim(lower, SIGNS)
+    apart = pc.and_not(pc.match_substring_regex(stems, "[a-zß-öø-ÿ]$"), special)
+    signs = pc.replace_substring_regex(lower, f"(?s)^.*[^{SIGNS}]", "")
+    return pc.if_else(apart, stems, lower), pc.if_else(apart, signs, "")
 
 
 class WordIds:
     """Ids of texts, put together from those of their words, each encoded once.
 
-    For vocabularies that drop white space, so that no token depends on what
-    stands beyond it. Texts are cut at spaces and newlines only; other white
-    space is left to the tokenizer.
+    For vocabularies that drop white space and case and never join letters with
+    signs, so that no token depends on what stands beyond. Texts are cut at
+    spaces and newlines only; other white space is left to the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -56,19 +72,20 @@ class WordIds:
             self.forget()
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = len(self.known)
+        parts = pa.concat_arrays(word_parts(coded.dictionary)).dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        new = [p for p in distinct if p not in self.known]
+        for part, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = len(self.known)
             self.ids.extend(found.ids)
             self.ends.append(len(self.ids))
         at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         ids, ends = np.array(self.ids, np.int32), np.array(self.ends, np.int64)
-        word = at[coded.indices.to_numpy()]
-        sizes = ends[word + 1] - ends[word]
+        part = at[parts.indices.to_numpy()].reshape(2, -1).T[coded.indices.to_numpy()].ravel()
+        sizes = ends[part + 1] - ends[part]
         sums = np.concatenate(([0], np.cumsum(sizes)))
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return ids[np.repeat(ends[word] - sums[:-1], sizes) + np.arange(sums[-1])], np.diff(sums[bounds])
+        return ids[np.repeat(ends[part] - sums[:-1], sizes) + np.arange(sums[-1])], np.diff(sums[2 * bounds])
 
 
 @cache
@@ -90,7 +107,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str, end_id: int = END
     ``end_id`` follows each document. A null text counts as empty. Rows that
     share a doc_id are documents of their own, in the order of a hash of their
     texts; null ids come first. ``by_word`` suits vocabularies that drop white
-    space; without it, texts are encoded as a whole. ``dictionary`` chooses
+    space and case; without it, texts are encoded as a whole. ``dictionary`` chooses
     dictionary encoding over differences. Other columns are ignored.
     """
 

@@ -16,7 +16,7 @@ from encore.llm.tokens import tokenizer
 
 def texts():
     draw = random.Random(5)
-    words = ["the", "Straße", "naïve", "don't", "日本語の", "12345", "<|endoftext|>", "a<|endoftext|>b", "\n\n", "   ", "\t", "\x1c", " ", "é", " ́x", "🙂👍🏽", "x" * 40, "!?.."]
+    words = ["the", "Straße", "naïve", "don't", "日本語の", "12345", "<|endoftext|>", "a<|endoftext|>b", "\n\n", "   ", "\t", "\x1c", " ", "é", " ́x", "🙂👍🏽", "The", "THE,", "End.", "what?!", "é...", "<|ENDOFTEXT|>", "A<|EndOfText|>.", "it's.", "IT'S", "1.", "İ.", "x" * 40, "!?.."]
     return ["", None, " ", "a" * 5000, " " * 3000, *[draw.choice(["", " "]).join(draw.choices(words, k=k)) for k in [5, 30, 300] * 40]]
 
 
