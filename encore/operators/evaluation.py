@@ -19,9 +19,12 @@ def _ratio(num, den):
 def classification_report(scored: DataFrame, actual: str = "label",
                           predicted: str = "prediction",
                           group_cols: list[str] | None = None,
-                          class_names: dict | None = None) -> DataFrame:
+                          class_names: dict | None = None,
+                          weight: str | None = None) -> DataFrame:
     """Per-class precision, recall, F1 and support, plus summary rows.
 
+    With ``weight``, that column says how many rows each row stands for.
+
     Columns: the group columns, ``row``, precision, recall, f1, support.
     Class rows appear for every class seen among actual or predicted
     values (named through ``class_names`` when given).  ``accuracy`` has the
@@ -31,7 +34,7 @@ def classification_report(scored: DataFrame, actual: str = "label",
     """
     groups = list(group_cols or [])
     confusion = scored.groupBy(*groups, F.col(actual).alias("_a"), F.col(predicted).alias("_p")).agg(
-        F.count(F.lit(1)).alias("_n")
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("_n")
     )
     contributions = confusion.select(
         *groups,

@@ -25,6 +25,10 @@ MAX_DEPTH = 15
 SEED = 42
 # Memory for split statistics per pass; more lets one pass grow more nodes.
 FOREST_MEMORY_MB = 1024
+# Parts that the rows of one feature vector and label are weighed in.
+VECTOR_PIECES = 16
+FIT_PARTITIONS = 8
+WEIGHT = "weight"
 SCALED_HOUR = "hour_scaled"
 PREDICTION = "prediction"
 
@@ -79,27 +83,46 @@ def _scaler(mean: float, std: float) -> SQLTransformer:
     )
 
 
+def vector_counts(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Distinct feature vectors and labels with their number of rows, ``n``."""
+    return rows.groupBy(*features, LABEL).agg(F.count(F.lit(1)).alias("n"))
+
+
+def weighted_vectors(train: DataFrame, features: list[str], pieces: int = VECTOR_PIECES) -> DataFrame:
+    """The train rows as few weighted ones: each vector and label in up to ``pieces`` equal parts.
+
+    A tree draws every part on its own, so the trees' samples still differ.
+    """
+    parts = F.least(F.col("n"), F.lit(pieces)).cast("int")
+    return vector_counts(train, features).select(
+        *features, LABEL, (F.col("n") / parts).alias(WEIGHT), F.explode(F.sequence(F.lit(1), parts)).alias("piece"))
+
+
 def fit_forest(train: DataFrame, vocabulary: Vocabulary, trees: int = TREES,
                max_depth: int = MAX_DEPTH, seed: int = SEED) -> PopularityModel:
     """Fit the three-class forest: Gini, bootstrap, square-root feature sampling.
 
-    MLlib grows the trees in parallel over the partitions of ``train``;
-    only split statistics and the fitted trees reach the driver.
+    Hour, event type and country give few distinct vectors, so the trees grow
+    on weighted vectors and their cost doesn't follow the number of rows.
+    Which vectors a tree draws depends on their partition and order; both
+    follow from the vectors alone, so any cluster grows the same trees.
     """
     mean, std = hour_scaling(train)
-    inputs = [SCALED_HOUR] + vocabulary.features[1:]
+    features = vocabulary.features
+    order = [*features, LABEL, "piece"]
+    vectors = weighted_vectors(train, features).repartition(FIT_PARTITIONS, *order).sortWithinPartitions(*order)
     forest = RandomForestClassifier(
-        labelCol=LABEL, featuresCol="features", predictionCol=PREDICTION,
+        labelCol=LABEL, featuresCol="features", predictionCol=PREDICTION, weightCol=WEIGHT,
         numTrees=trees, maxDepth=max_depth, seed=seed, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
         maxMemoryInMB=FOREST_MEMORY_MB, cacheNodeIds=True,
     )
     pipeline = Pipeline(stages=[
         _scaler(mean, std),
-        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=[SCALED_HOUR] + features[1:], outputCol="features", handleInvalid="keep"),
         forest,
     ])
-    fitted = pipeline.fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    fitted = pipeline.fit(vectors.withColumn(LABEL, F.col(LABEL).cast("double")))
     return PopularityModel(fitted, vocabulary, mean, std)
 
 

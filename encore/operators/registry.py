@@ -161,13 +161,14 @@ def version_decision(metrics: DataFrame, model_version: str,
 
 def promotion_row(versions: DataFrame, metrics: DataFrame, model_version: str,
                   run_id, path: str, train_accuracy, created_at,
-                  force: bool = False) -> DataFrame:
+                  force: bool = False, acc_gate: float = ACCURACY_GATE,
+                  f1_gate: float = F1_GATE) -> DataFrame:
     """The registration row for a model version.
 
     The existing row when the version is registered; otherwise a new row,
     promoted when ``force`` or when its gate decision is 'yes'.
     """
-    decision = version_decision(metrics, model_version)
+    decision = version_decision(metrics, model_version, acc_gate, f1_gate)
     candidate = decision.select(
         F.lit(model_version).alias("model_version"),
         F.lit(run_id).cast("string").alias("run_id"),

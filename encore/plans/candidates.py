@@ -11,8 +11,8 @@ from encore.functions import labels as L
 from encore.operators import features as FE
 from encore.operators import registry
 from encore.operators.evaluation import accuracy_and_macro_f1
-from encore.operators.forest import MAX_DEPTH, TREES, PopularityModel, serving_encoding
-from encore.plans.training import default_run_id, evaluate, fit_on_split, grow_forest, split_and_store, training_rows
+from encore.operators.forest import MAX_DEPTH, TREES, PopularityModel, fit_forest, serving_encoding
+from encore.plans.training import default_run_id, evaluate, fit_on_split, split_and_store, training_rows
 from encore.session import run_dir
 from encore.sources.tables import PREDICTION_LOG, WAREHOUSE_EVENTS, read_table
 
@@ -122,7 +122,7 @@ def monthly_backtest(spark: SparkSession, base: str, folder: str | None = None,
         stored = spark.read.parquet(f"{folder}/{month}")
         counts = {(r["split"], r[FE.LABEL]): r["rows"] for r in FE.split_counts(stored).collect()}
         train, test = ([n for (split, _), n in counts.items() if split == side] for side in ("train", "test"))
-        model = grow_forest(stored.where("split = 'train'"), vocab, trees, max_depth, seed)
+        model = fit_forest(stored.where("split = 'train'"), vocab, trees, max_depth, seed)
         accuracy, f1 = accuracy_and_macro_f1(evaluate(model, stored))
         results.append((month, sum(train), sum(test), max(test) / sum(test), accuracy, f1))
     return spark.createDataFrame(results, BACKTEST_SCHEMA).withColumn(

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import analytics, registry, served
+from encore.plans.training import METRICS_SCHEMA
 from encore.sources.tables import (
     MODEL_METRICS, MODEL_VERSIONS, PREDICTION_LOG, SERVED_REQUESTS, TRIGGER_CALLS, WAREHOUSE_EVENTS,
     read_table,
@@ -58,14 +59,15 @@ def latest_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return registry.latest_accuracy(read_metrics_or_none(spark, base))
 
 
-def retrain_decision(spark: SparkSession, base: str) -> DataFrame:
+def read_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The metrics table, without rows where it does not exist."""
     metrics = read_metrics_or_none(spark, base)
-    if metrics is None:
-        metrics = spark.createDataFrame(
-            [], "run_id string, run_time timestamp, accuracy double, f1_score double, "
-            "model_version string"
-        )
-    return registry.retrain_decision(read_table(spark, base, TRIGGER_CALLS), metrics)
+    return spark.createDataFrame([], METRICS_SCHEMA) if metrics is None else metrics
+
+
+def retrain_decision(spark: SparkSession, base: str) -> DataFrame:
+    """The decisions alone; ``training.retrain_when_due`` also trains."""
+    return registry.retrain_decision(read_table(spark, base, TRIGGER_CALLS), read_metrics(spark, base))
 
 
 def live_model(spark: SparkSession, base: str) -> DataFrame:

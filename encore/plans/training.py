@@ -10,6 +10,7 @@ when the gate passes).
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from encore.functions import labels as L
 from encore.operators import features as FE
 from encore.operators import registry
 from encore.operators.evaluation import accuracy_and_macro_f1, classification_report
-from encore.operators.forest import MAX_DEPTH, TREES, PopularityModel, fit_forest
+from encore.operators.forest import MAX_DEPTH, TREES, PopularityModel, fit_forest, vector_counts
 from encore.session import ensure_utc, run_dir
+from encore.sinks.tables import path_exists
 from encore.sources.tables import WAREHOUSE_EVENTS, read_table
 
 log = logging.getLogger(__name__)
@@ -28,8 +30,7 @@ log = logging.getLogger(__name__)
 METRICS_SCHEMA = ("run_id string, run_time timestamp, accuracy double, f1_score double, "
                   "model_version string")
 VERSIONS_COLUMNS = ["model_version", "run_id", "path", "train_accuracy", "promoted", "created_at"]
-# Partitions of the rows that trees are grown on.
-MIN_FIT_PARTS, ROWS_PER_FIT_PART = 8, 250_000
+CLAIMS_SCHEMA = "call_id bigint, run_id string, claimed_at timestamp"
 
 
 def _now() -> datetime:
@@ -120,32 +121,22 @@ def write_datasets(split: DataFrame, metadata: DataFrame, folder: str) -> DataFr
     return split.sparkSession.read.parquet(f"{folder}/datasets")
 
 
-def grow_forest(train: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
-                seed: int) -> PopularityModel:
-    """Fit the forest on keyed train rows.
-
-    Which rows a tree draws depends on their partition and order, so both
-    follow from the rows alone: any cluster grows the same trees.
-    """
-    parts = max(MIN_FIT_PARTS, train.count() // ROWS_PER_FIT_PART)
-    dealt = train.repartition(parts, FE.ROW_KEY).sortWithinPartitions(FE.ROW_KEY, FE.LABEL)
-    return fit_forest(dealt, vocab, trees, max_depth, seed)
-
-
 def fit_on_split(stored: DataFrame, vocab: FE.Vocabulary, trees: int, max_depth: int,
                  seed: int) -> tuple[PopularityModel, float]:
     """Fit the forest on the train rows; returns it with its accuracy on them."""
     train = stored.where(F.col("split") == "train")
-    model = grow_forest(train, vocab, trees, max_depth, seed)
-    scored = model.predict(train)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col(FE.LABEL)).cast("double"))).first()[0]
+    model = fit_forest(train, vocab, trees, max_depth, seed)
+    scored = model.predict(vector_counts(train, vocab.features))
+    right = F.when(F.col("prediction") == F.col(FE.LABEL), F.col("n")).otherwise(0)
+    acc = scored.agg(F.sum(right) / F.sum("n")).first()[0]
     return model, float(acc or 0.0)
 
 
 def evaluate(model: PopularityModel, stored: DataFrame) -> DataFrame:
-    test = stored.where(F.col("split") == "test")
+    """The report on the test split; equal feature vectors are predicted once."""
+    test = vector_counts(stored.where(F.col("split") == "test"), model.features)
     return classification_report(model.predict(test), FE.LABEL, "prediction",
-                                 class_names=L.CLASS_NAMES)
+                                 class_names=L.CLASS_NAMES, weight="n")
 
 
 def split_and_store(rows: DataFrame, seed: int, folder: str, run_id: str) -> tuple[DataFrame, FE.Vocabulary]:
@@ -198,16 +189,17 @@ def append_metrics(spark: SparkSession, metrics_path: str, row: tuple) -> bool:
 
 
 def register_version(versions_path: str, metrics: DataFrame, model_version: str, run_id,
-                     path: str, train_accuracy, created_at, force: bool = False) -> DataFrame:
+                     path: str, train_accuracy, created_at, force: bool = False,
+                     acc_gate: float = registry.ACCURACY_GATE, f1_gate: float = registry.F1_GATE) -> DataFrame:
     """Append a model registration unless the version is already registered.
 
-    The new row is promoted when ``force`` or when the version's gate passes;
+    The new row is promoted when ``force`` or when the version passes the gate;
     the live model is then the latest promoted row.  Returns the row.
     """
     spark = metrics.sparkSession
     versions = spark.read.parquet(versions_path)
     row = registry.promotion_row(versions, metrics, model_version, run_id, path,
-                                 train_accuracy, created_at, force).collect()
+                                 train_accuracy, created_at, force, acc_gate, f1_gate).collect()
     out = spark.createDataFrame(row, versions.select(*VERSIONS_COLUMNS).schema)
     known = versions.where(F.col("model_version") == model_version).limit(1).count() > 0
     if not known:
@@ -246,7 +238,7 @@ def model_training_run(spark: SparkSession, events: DataFrame, versions_path: st
     gate_metrics = spark.createDataFrame([(run_id, run_time, accuracy, f1, model_version)],
                                          METRICS_SCHEMA)
     register_version(versions_path, gate_metrics, model_version, run_id, model_path, train_acc,
-                     run_time)
+                     run_time, acc_gate=acc_gate, f1_gate=f1_gate)
     return spark.createDataFrame(
         [(run_id, run_time, accuracy, f1, decision, model_version)],
         "run_id string, run_time timestamp, accuracy double, f1_score double, decision string, "
@@ -270,16 +262,49 @@ def promote_newest_evaluated(spark: SparkSession, versions_path: str, metrics: D
                             f"{model_root}/{row['model_version']}", None, _now(), force)
 
 
-def retrain_hook(calls: DataFrame, metrics: DataFrame, start_run,
-                 threshold: float = registry.RETRAIN_BELOW) -> DataFrame:
-    """Decide each hook call and start a training run for every call that is due.
+def retrain_hook(calls: DataFrame, metrics: DataFrame, claims_path: str, start_run,
+                 threshold: float = registry.RETRAIN_BELOW, share_run: bool = False) -> DataFrame:
+    """Decide each hook call and start one training run for every call that is due.
 
-    ``start_run(call_id)`` launches one run (for example
-    ``model_training_run`` with a fresh folder).  Decisions are computed in
-    Spark; only the ids of due calls are streamed to the driver, which
-    starts the runs one after another.
+    A due call is claimed for a run before ``start_run(run_id)`` is called, and
+    the run is noted as done after it, both under ``claims_path``.  Calling the
+    hook again, also after a failure, starts only runs that are not done: calls
+    that came since, and a claimed run that was cut short, under its old id.
+    With ``share_run``, calls that wait together get one run between them, named
+    after the last one, as they would all train on the same events.  One hook
+    may run at a time.  Returns the decisions.
     """
+    spark = calls.sparkSession
+    claims, done = f"{claims_path}/claims", f"{claims_path}/done"
     decisions = registry.retrain_decision(calls, metrics, threshold)
-    for row in decisions.where(F.col("retrain")).select("call_id").toLocalIterator():
-        start_run(row["call_id"])
+    due = decisions.where("retrain").select("call_id")
+    if path_exists(spark, claims):
+        due = due.join(spark.read.schema(CLAIMS_SCHEMA).parquet(claims), "call_id", "left_anti")
+    names = F.col("call_id") if not share_run else due.agg(F.max("call_id")).scalar()
+    due.select("call_id", F.concat(F.lit("call-"), names.cast("string")).alias("run_id"),
+               F.current_timestamp().alias("claimed_at")).write.mode("append").parquet(claims)
+    runs = spark.read.schema(CLAIMS_SCHEMA).parquet(claims).groupBy("run_id").agg(F.min("claimed_at").alias("since"))
+    if path_exists(spark, done):
+        runs = runs.join(spark.read.schema("run_id string").parquet(done), "run_id", "left_anti")
+    for row in runs.orderBy("since", "run_id").toLocalIterator():
+        start_run(row["run_id"])
+        spark.createDataFrame([(row["run_id"],)], "run_id string").write.mode("append").parquet(done)
     return decisions
+
+
+def retrain_when_due(calls: DataFrame, metrics: DataFrame, events: DataFrame, versions_path: str, metrics_path: str,
+                     folder: str, as_of=None, share_run: bool = True, **options) -> DataFrame:
+    """The retrain hook with full training runs on ``events``; returns the decisions.
+
+    Claims, datasets and models lie under ``folder``, those of a repeated
+    attempt in a folder of its own.  A run that was registered before it could
+    be noted as done is not repeated.  ``options`` go to ``model_training_run``.
+    """
+    spark = calls.sparkSession
+
+    def start_run(run_id: str) -> None:
+        if spark.read.parquet(versions_path).where(F.col("run_id") == run_id).isEmpty():
+            model_training_run(spark, events, versions_path, metrics_path, f"{folder}/runs/{run_id}/{uuid.uuid4().hex}",
+                               run_id=run_id, as_of=as_of, **options)
+
+    return retrain_hook(calls, metrics, f"{folder}/hook", start_run, share_run=share_run)

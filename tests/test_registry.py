@@ -1,5 +1,7 @@
 from datetime import datetime
 
+import pytest
+
 from encore.operators import registry
 
 METRICS = "run_id string, run_time timestamp, accuracy double, f1_score double, model_version string"
@@ -88,15 +90,49 @@ def test_prediction_volume_by_version(spark):
     assert got == {"v1": (2, True, True), None: (1, False, None), "vx": (1, False, None)}
 
 
-def test_retrain_hook_starts_due_runs(spark):
-    from encore.plans.training import retrain_hook
+def _hook(spark):
     metrics = spark.createDataFrame([("r1", D(2024, 1, 1), 0.7, 0.7, "v1")], METRICS)
     calls = spark.createDataFrame([(1, D(2024, 1, 2), None), (2, D(2023, 1, 2), "true"),
-                                   (3, D(2023, 1, 2), None)],
+                                   (3, D(2023, 1, 2), None), (4, D(2024, 1, 2), None)],
                                   "call_id bigint, received_at timestamp, force string")
+    return calls, metrics
+
+
+def test_retrain_hook_starts_each_due_run_once(spark, scratch):
+    from encore.plans.training import retrain_hook
+    calls, metrics = _hook(spark)
+    started = []
+    for given in (calls.where("call_id < 3"), calls, calls):
+        decisions = retrain_hook(given, metrics, f"{scratch}/hook", started.append)
+    assert started[:2] in (["call-1", "call-2"], ["call-2", "call-1"]) and started[2:] == ["call-4"]
+    assert decisions.where("retrain").count() == 3
+
+
+def test_retrain_hook_repeats_only_a_run_that_was_cut_short(spark, scratch):
+    from encore.plans.training import retrain_hook
+    calls, metrics = _hook(spark)
+    started = []
+
+    def fail_second(run_id):
+        started.append(run_id)
+        if len(started) == 2:
+            raise RuntimeError("cut short")
+
+    with pytest.raises(RuntimeError):
+        retrain_hook(calls, metrics, f"{scratch}/hook", fail_second)
+    retrain_hook(calls, metrics, f"{scratch}/hook", started.append)
+    assert len(started) == 4 and started[2] == started[1] and len(set(started)) == 3
+
+
+def test_waiting_calls_can_share_a_run(spark, scratch):
+    from encore.plans.training import retrain_hook
+    calls, metrics = _hook(spark)
     started = []
-    retrain_hook(calls, metrics, started.append)
-    assert sorted(started) == [1, 2]
+    for given in (calls.where("call_id < 3"), calls, calls):
+        retrain_hook(given, metrics, f"{scratch}/hook", started.append, share_run=True)
+    assert started == ["call-2", "call-4"]
+    claims = {r["call_id"]: r["run_id"] for r in spark.read.parquet(f"{scratch}/hook/claims").collect()}
+    assert claims == {1: "call-2", 2: "call-2", 4: "call-4"}
 
 
 def test_promotion_appends_once(spark, scratch):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import registry
-from encore.plans.training import model_training_run
+from encore.plans.training import METRICS_SCHEMA, model_training_run, retrain_when_due
 from encore.streaming.scoring import start_stream_scoring
 from encore.streaming.sources import table_stream
 from tests.helpers import warehouse
@@ -34,11 +34,11 @@ def _registry(spark, folder):
     return f"{folder}/versions", f"{folder}/metrics"
 
 
-def _run(spark, scratch, learnable, run_id):
+def _run(spark, scratch, learnable, run_id, **gates):
     versions, metrics = _registry(spark, f"{scratch}/{run_id}")
     out = model_training_run(spark, _events(spark, learnable), versions, metrics,
                              f"{scratch}/{run_id}/run", run_id=run_id,
-                             as_of="2025-09-01 00:00:00", trees=10, max_depth=8).first()
+                             as_of="2025-09-01 00:00:00", trees=10, max_depth=8, **gates).first()
     return out, versions, metrics
 
 
@@ -63,6 +63,26 @@ def test_noise_run_is_not_promoted(spark, scratch):
     assert spark.read.parquet(metrics).count() == 1
 
 
+@pytest.mark.parametrize("learnable, gate, decision", [(True, 1.1, "no"), (False, 0.1, "yes")])
+def test_the_gate_of_a_run_governs_promotion(spark, scratch, learnable, gate, decision):
+    out, versions, _ = _run(spark, scratch, learnable, "20250901_000004", acc_gate=gate, f1_gate=gate)
+    row = spark.read.parquet(versions).where(F.col("model_version") == out["model_version"]).first()
+    assert out["decision"] == decision and row["promoted"] is (decision == "yes")
+
+
+def test_due_calls_train_once(spark, scratch):
+    versions, metrics = _registry(spark, scratch)
+    calls = spark.createDataFrame([(7, datetime(2025, 8, 1), "true"), (8, datetime(2025, 8, 1), None)],
+                                  "call_id bigint, received_at timestamp, force string")
+    known = spark.createDataFrame([], METRICS_SCHEMA)
+    for _ in range(2):
+        decisions = retrain_when_due(calls, known, _events(spark, True), versions, metrics, f"{scratch}/retrain",
+                                     as_of="2025-09-01 00:00:00", trees=3, max_depth=4)
+    assert {r["call_id"]: r["retrain"] for r in decisions.collect()} == {7: True, 8: False}
+    assert [r["run_id"] for r in spark.read.parquet(metrics).collect()] == ["call-7"]
+    assert spark.read.parquet(versions).count() == 2
+
+
 def test_empty_selection_fails(spark, scratch):
     versions, metrics = _registry(spark, f"{scratch}/empty")
     with pytest.raises(ValueError):
