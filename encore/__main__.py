@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from encore.plans import candidates, dashboards, feeds, ingest, loads, monitoring, scoring, streams, training
+from encore.plans import candidates, dashboards, feeds, ingest, loads, maintenance, monitoring, scoring, streams, training
 
-_MODULES = [ingest, dashboards, feeds, monitoring, scoring, training, candidates, loads, streams]
+_MODULES = [ingest, dashboards, feeds, monitoring, scoring, training, candidates, loads, maintenance, streams]
 
 
 def jobs() -> dict:

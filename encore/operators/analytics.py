@@ -182,9 +182,23 @@ def append_track_state(events: DataFrame, path: str, batch_id: int) -> None:
 
 def read_track_state(spark, path: str) -> DataFrame:
     """The current track table: all partial states merged."""
-    partials = spark.read.parquet(path).drop("batch_id")
-    empty = partials.limit(0)
-    return merge_track_state(empty, partials)
+    from encore.sinks.batches import BatchTable
+
+    return merged_track_states(BatchTable(spark, path).read()).drop("batch_id")
+
+
+def merged_track_states(partials: DataFrame) -> DataFrame:
+    """Partial states merged to one row per track, with the newest batch it comes from."""
+    merged = merge_track_state(partials.drop("batch_id").limit(0), partials.drop("batch_id"))
+    newest = partials.groupBy("track_id").agg(F.max("batch_id").alias("batch_id"))
+    return merged.join(newest, "track_id")
+
+
+def compact_track_state(spark, path: str) -> None:
+    """Merge the partial states of all batches for readers of the track table."""
+    from encore.sinks.batches import BatchTable
+
+    BatchTable(spark, path).compact(merged_track_states)
 
 
 _DAY = 'CAST(make_timestamp(CAST(floor("timestamp" * 1000000) AS BIGINT)) AS DATE)'

@@ -24,25 +24,15 @@ def events_per_minute(flat_events: DataFrame, as_of=None) -> DataFrame:
 
     Rows with ``event_timestamp >= as_of - 1 hour`` count, with no upper
     bound.  When ``as_of`` is not given it is the latest event time in the
-    input.  Rows are counted per exact time first, in each task before the
-    shuffle, so a time that very many rows share is one row per task.  The
-    latest time and the counts per minute both read that one exchange.
+    input, found in a pass of its own over that one column, so a task sends
+    one row per minute of the last hour to the shuffle, and nothing else.
     """
     ts = F.col("event_timestamp")
-    if as_of is not None:
-        cutoff = F.lit(as_of).cast("timestamp") - F.expr(PANEL_WINDOW)
-        return (
-            flat_events.where(ts >= cutoff)
-            .groupBy(minute_of(ts).alias("minute"))
-            .agg(F.count(F.lit(1)).alias("event_count"))
-            .orderBy(F.col("minute").desc())
-        )
-    at_time = flat_events.where(ts.isNotNull()).groupBy(ts).agg(F.count(F.lit(1)).alias("n"))
-    cutoff = at_time.agg(F.max(F.when(F.col("n") > 0, ts)) - F.expr(PANEL_WINDOW)).scalar()
+    latest = flat_events.agg(F.max(ts)).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     return (
-        at_time.groupBy(minute_of(ts).alias("minute"))
-        .agg(F.sum(F.when(ts >= cutoff, F.col("n"))).alias("event_count"))
-        .where(F.col("event_count").isNotNull())
+        flat_events.where(ts >= latest - F.expr(PANEL_WINDOW))
+        .groupBy(minute_of(ts).alias("minute"))
+        .agg(F.count(F.lit(1)).alias("event_count"))
         .orderBy(F.col("minute").desc())
     )
 

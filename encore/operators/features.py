@@ -28,6 +28,8 @@ TRAINING_COLUMNS = ["track_id", "event_type", "country", "popularity", "timestam
                     HOUR, LABEL]
 ROW_KEY = "row_key"
 INGESTED = "ingested"
+# Partition column of warehouse tables written by this library: the day of the ingestion time.
+INGESTION_DAY = "ingestion_date"
 LOOKBACK_DAYS = 90
 DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
@@ -66,12 +68,15 @@ def training_rows(events: DataFrame, as_of, leave_out_event_types=()) -> DataFra
 
     Keeps the ``labelled_events`` whose ingestion time is at or after
     ``as_of`` minus 90 days (no upper bound; unparsable ingestion texts drop
-    out).  Repeated rows are kept.
+    out).  Repeated rows are kept.  Where the events are partitioned by
+    ingestion day, older days are not read.
     New releases carry no popularity on the wire and are stored with 0, so
     their event type alone predicts the label; ``leave_out_event_types``
     (for example ``["new_release"]``) keeps such events out of training.
     """
     cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {LOOKBACK_DAYS} DAYS")
+    if INGESTION_DAY in events.columns:
+        events = events.where(F.col(INGESTION_DAY) >= F.to_date(cutoff))
     if leave_out_event_types:
         events = events.where(~F.col("event_type").isin(*leave_out_event_types))
     return labelled_events(events).where(F.col(INGESTED) >= cutoff).drop(INGESTED)

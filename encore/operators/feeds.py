@@ -56,14 +56,13 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 def distinct_landings(responses: DataFrame) -> DataFrame:
     """Collapse responses identical in every column but response_id.
 
-    The copy with the smallest response_id stands for the group; the
-    aggregation is partial per task, so repeated landings collapse before
-    the shuffle.
+    The copy with the smallest response_id stands for the group.  Bodies are
+    compared by digest and length, so grouping sends none of them through the
+    shuffle; response_id must be unique.
     """
-    others = [c for c in RESPONSE_COLUMNS if c != "response_id"]
-    return responses.groupBy(*others).agg(F.min("response_id").alias("response_id")).select(
-        *RESPONSE_COLUMNS
-    )
+    others = [c for c in RESPONSE_COLUMNS if c not in ("response_id", "body")]
+    chosen = responses.groupBy(*others, F.sha2("body", 256), F.length("body")).agg(F.min("response_id").alias("response_id"))
+    return responses.join(chosen.select("response_id"), "response_id", "left_semi").select(*RESPONSE_COLUMNS)
 
 
 def _usable(responses: DataFrame, feed: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import ingest, views
 from encore.operators.dashboards import events_per_minute
-from encore.plans.loads import archive_history
+from encore.plans.loads import archive_history, write_trace
 from encore.session import run_dir
 from encore.sources.tables import TOPIC_MESSAGES, read_table
 
@@ -21,10 +21,14 @@ def events_per_minute_from_messages(spark: SparkSession, base: str) -> DataFrame
 
     Messages are parsed and projected to warehouse rows, viewed in the flat
     shape and counted per minute over the hour before the latest event time.
+    The panel reads the times twice, for the latest one and to count, so they
+    are staged as a narrow table and each message is parsed once.
     """
     rows = ingest.warehouse_rows(_messages(spark, base), columns=["timestamp"])
     flat = rows.select(views.event_time(F.col("timestamp")).alias("event_timestamp"))
-    return events_per_minute(flat)
+    staging = run_dir(spark, "event_times")
+    flat.write.parquet(staging)
+    return events_per_minute(spark.read.schema(flat.schema).parquet(staging))
 
 
 def message_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -61,8 +65,11 @@ def replay_documents(spark: SparkSession, base: str) -> DataFrame:
     return ingest.replay_documents(_messages(spark, base))
 
 
-def replay_trace(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.replay_trace(ingest.replay_documents(_messages(spark, base)))
+def replay_trace(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the trace and its number of events under ``folder`` (a fresh one by default) and return the trace."""
+    folder = folder or run_dir(spark, "replay_trace")
+    write_trace(ingest.replay_documents(_messages(spark, base)), folder)
+    return spark.read.parquet(f"{folder}/trace")
 
 
 def bounded_replay_read(spark: SparkSession, base: str) -> DataFrame:

@@ -9,38 +9,37 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import minute_of, parse_utc_text
 from encore.operators import ingest
 from encore.operators.cleaning import clean_events as cleaned
 from encore.sinks.documents import DocumentStore, with_day
-from encore.sinks.tables import append_absent, path_exists
+from encore.sinks.batches import append_once, appended
+from encore.sinks.tables import path_exists
 from encore.session import run_dir
 from encore.sources.tables import TOPIC_MESSAGES, WAREHOUSE_EVENTS, read_table
-from encore.streaming.ingest import OFFSET, WAREHOUSE_DAY
+from encore.streaming.ingest import WAREHOUSE_DAY, WAREHOUSE_TABLE
 
 log = logging.getLogger(__name__)
 
 
 def load_warehouse(messages: DataFrame, warehouse_path: str, rejects_path: str) -> DataFrame:
-    """Merge the typed rows of ``messages`` into the warehouse table; returns the new rows."""
-    outcomes = ingest.ingest_outcomes(messages).select(
-        *ingest.MESSAGE_KEY, "message_time", *ingest.WAREHOUSE_COLUMNS, "stage", "reason"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = outcomes.where(F.col("stage").isNull()).select(
-            *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,
-            F.to_date("message_time").alias(WAREHOUSE_DAY))
-        added = append_absent(rows, warehouse_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY,
-                              OFFSET)
-        rejects = outcomes.where(F.col("stage").isNotNull()).select(
-            *ingest.MESSAGE_KEY, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rejects, rejects_path, ingest.MESSAGE_KEY, WAREHOUSE_DAY, OFFSET)
-        return added
-    finally:
-        outcomes.unpersist()
+    """Merge the typed rows of ``messages`` into the warehouse table; returns the new rows.
+
+    The parsed messages are staged as a table, so losing an executor doesn't
+    parse the history again.
+    """
+    spark = messages.sparkSession
+    parsed = ingest.ingest_outcomes(messages).select(
+        *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
+    staging = run_dir(spark, "load_warehouse")
+    parsed.write.parquet(staging)
+    outcomes = spark.read.schema(parsed.schema).parquet(staging)
+    append_once(outcomes.where("stage is not null").select(*ingest.MESSAGE_KEY, "stage", "reason", WAREHOUSE_DAY),
+                rejects_path, WAREHOUSE_DAY)
+    return append_once(outcomes.where("stage is null").drop("stage", "reason"), warehouse_path, WAREHOUSE_DAY)
 
 
 def warehouse_batch_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -52,8 +51,7 @@ def warehouse_batch_load(spark: SparkSession, base: str, folder: str | None = No
     folder = folder or run_dir(spark, "warehouse_batch_load")
     load_warehouse(read_table(spark, base, TOPIC_MESSAGES), f"{folder}/warehouse",
                    f"{folder}/rejects")
-    return spark.read.parquet(f"{folder}/warehouse").select(*ingest.MESSAGE_KEY,
-                                                            *ingest.WAREHOUSE_COLUMNS)
+    return appended(spark, f"{folder}/warehouse").read(WAREHOUSE_TABLE).select(*ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS)
 
 
 def upsert_documents(messages: DataFrame, store: DocumentStore) -> None:
@@ -73,6 +71,17 @@ def document_store_upsert(spark: SparkSession, base: str, folder: str | None = N
     return store.read()
 
 
+def write_trace(documents: DataFrame, folder: str) -> int:
+    """Write one trace record per replayed document to ``folder``, and their number, counted while they are written."""
+    written = Observation("replay trace")
+    ingest.replay_trace(documents).observe(written, F.count(F.lit(1)).alias("events")).write.mode(
+        "errorifexists").parquet(f"{folder}/trace")
+    events = written.get["events"]
+    documents.sparkSession.createDataFrame([(events,)], "events bigint").write.parquet(f"{folder}/trace_count")
+    log.info("replay traced %d events", events)
+    return events
+
+
 def replay_history(messages: DataFrame, folder: str, start_time=None,
                    max_records: int | None = None) -> tuple[DataFrame, int]:
     """Replay history once: documents, one JSON file set, a trace and a count.
@@ -83,7 +92,6 @@ def replay_history(messages: DataFrame, folder: str, start_time=None,
     number of events processed.  ``folder`` is the replay's own, new
     folder; existing data there is never replaced.
     """
-    spark = messages.sparkSession
     selected = messages
     if start_time is not None or max_records is not None:
         selected = ingest.bounded_replay_read(messages, start_time, max_records)
@@ -94,12 +102,9 @@ def replay_history(messages: DataFrame, folder: str, start_time=None,
         store.write(with_day(docs.select(*ingest.MESSAGE_KEY, "message_time", "doc"))
                     .drop("message_time"))
         docs.select(F.col("doc").alias("value")).write.mode("errorifexists").text(f"{folder}/json")
-        trace = ingest.replay_trace(docs.select(*ingest.MESSAGE_KEY, "doc"))
-        trace.write.mode("errorifexists").parquet(f"{folder}/trace")
+        processed = write_trace(docs.select(*ingest.MESSAGE_KEY, "doc"), folder)
         parsed.where(F.col("reason").isNotNull()).select(*ingest.MESSAGE_KEY, "reason").write.mode(
             "errorifexists").parquet(f"{folder}/rejects")
-        processed = spark.read.parquet(f"{folder}/trace").count()
-        log.info("replay processed %d events", processed)
         return store.read(), processed
     finally:
         parsed.unpersist()

@@ -37,10 +37,6 @@ def daily_prediction_mix(spark: SparkSession, base: str) -> DataFrame:
     return analytics.daily_prediction_mix(read_table(spark, base, PREDICTION_LOG))
 
 
-def track_latest_state(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.track_state(read_table(spark, base, WAREHOUSE_EVENTS))
-
-
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
     return registry.quality_gate(read_table(spark, base, MODEL_METRICS))
 

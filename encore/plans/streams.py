@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators.analytics import read_track_state
 from encore.session import run_dir, table_path
-from encore.sources.tables import PREDICTION_LOG, TOPIC_MESSAGES
+from encore.sources.tables import PREDICTION_LOG, TOPIC_MESSAGES, WAREHOUSE_EVENTS
 from encore.streaming import ingest as live
 from encore.streaming import predictions as panels
 from encore.streaming.sources import table_stream
+from encore.streaming.tracks import start_track_state
 
 # Files of landed messages that one micro-batch takes at most.
 FILES_PER_BATCH = 200
@@ -52,3 +54,11 @@ def popularity_by_country_stream(spark: SparkSession, base: str,
     panels.start_popularity_by_country(predictions, f"{folder}/counts", f"{folder}/checkpoint",
                                        available_now=True).awaitTermination()
     return panels.read_popularity_by_country(spark, f"{folder}/counts")
+
+
+def track_latest_state(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """One row per track, merged into the track table as warehouse events arrive."""
+    folder = folder or run_dir(spark, "track_latest_state")
+    events = table_stream(spark, table_path(base, WAREHOUSE_EVENTS))
+    start_track_state(events, f"{folder}/tracks", f"{folder}/checkpoint", available_now=True).awaitTermination()
+    return read_track_state(spark, f"{folder}/tracks")

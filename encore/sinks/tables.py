@@ -33,12 +33,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stored_near(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
-    """Rows stored at ``path`` that lie within the range of ``df`` in each of ``columns``.
+    """Rows stored at ``path`` that lie within the range of ``df`` in each of ``columns``."""
+    return within(df.sparkSession.read.schema(df.schema).parquet(path), df, columns)
+
+
+def within(existing: DataFrame, df: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``existing`` rows that lie within the range of ``df`` in each of ``columns``.
 
     The ranges are constants, so they prune partitions and skip row groups by
     their statistics; the condition has the same size for any batch.
     """
-    existing = df.sparkSession.read.schema(df.schema).parquet(path)
     if not columns:
         return existing
     bounds = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]).first()
@@ -95,10 +99,9 @@ def replace_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[st
 
 
 def latest_per_key(changelog: DataFrame, key: list[str], value: str) -> DataFrame:
-    """Current values of a changelog table: the value of the newest batch per key."""
+    """Current rows of a changelog table: the value of the newest batch per key, with that batch."""
     return changelog.groupBy(*key).agg(
-        F.max_by(F.col(value), F.col("batch_id")).alias(value)
-    )
+        F.max_by(F.col(value), F.col("batch_id")).alias(value), F.max("batch_id").alias("batch_id"))
 
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",

@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from encore.functions.time import epoch_to_instant, minute_of
 from encore.operators import ingest
 from encore.sinks.documents import DocumentStore, with_day
-from encore.sinks.tables import append_absent, latest_per_key, replace_batch
+from encore.sinks.batches import BATCH, BatchTable, append_once, appended
+from encore.sinks.tables import latest_per_key, replace_batch
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "60 seconds"
-# Offsets grow with arrival: stored-key checks read only the batch's range.
-OFFSET = "offset"
 WAREHOUSE_DAY = "ingestion_date"
+WAREHOUSE_TABLE = ("topic string, partition int, offset bigint, track_id string, track_name string, artist string, "
+                   "album string, popularity bigint, event_type string, country string, timestamp double, "
+                   "ingestion_timestamp string, ingestion_date date, batch_id bigint")
 
 
 @dataclass
@@ -61,7 +63,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
         rows = parsed.where(F.col("stage").isNull()).select(
             *ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS,
             F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rows, outputs.warehouse, ingest.MESSAGE_KEY, WAREHOUSE_DAY, OFFSET)
+        append_once(rows, outputs.warehouse, WAREHOUSE_DAY)
 
         clock = "_event_time" if outputs.archive_clock == "event" else "message_time"
         lines = accepted.select(
@@ -72,7 +74,7 @@ def write_ingest_batch(batch: DataFrame, batch_id: int, outputs: IngestOutputs)
 
         rejects = parsed.where(F.col("stage").isNotNull()).select(
             *ingest.MESSAGE_KEY, "stage", "reason", F.to_date("message_time").alias(WAREHOUSE_DAY))
-        append_absent(rejects, outputs.rejects, ingest.MESSAGE_KEY, WAREHOUSE_DAY, OFFSET)
+        append_once(rejects, outputs.rejects, WAREHOUSE_DAY)
     finally:
         parsed.unpersist()
 
@@ -91,8 +93,7 @@ def start_realtime_ingest(messages: DataFrame, outputs: IngestOutputs, checkpoin
 
 
 def read_warehouse(spark: SparkSession, outputs: IngestOutputs) -> DataFrame:
-    return spark.read.parquet(outputs.warehouse).select(*ingest.MESSAGE_KEY,
-                                                        *ingest.WAREHOUSE_COLUMNS)
+    return appended(spark, outputs.warehouse).read(WAREHOUSE_TABLE).select(*ingest.MESSAGE_KEY, *ingest.WAREHOUSE_COLUMNS)
 
 
 def minute_counts(messages: DataFrame) -> DataFrame:
@@ -125,4 +126,9 @@ def start_events_per_minute(messages: DataFrame, changelog: str, checkpoint: str
 
 
 def read_minute_counts(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(changelog), ["minute"], "event_count")
+    return latest_per_key(BatchTable(spark, changelog).read(), ["minute"], "event_count").drop(BATCH)
+
+
+def compact_minute_counts(spark: SparkSession, changelog: str) -> None:
+    """Leave only the newest count per minute for readers of the changelog."""
+    BatchTable(spark, changelog).compact(lambda changes: latest_per_key(changes, ["minute"], "event_count"))

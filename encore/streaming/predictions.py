@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.dashboards import popularity_by_country_counts
 from encore.operators.views import predictions_flat_view
+from encore.sinks.batches import BatchTable
 from encore.sinks.tables import latest_per_key, replace_batch
 
 PANEL_KEY = ["country", "popularity_level"]
@@ -27,6 +28,11 @@ def start_popularity_by_country(predictions: DataFrame, changelog: str, checkpoi
 
 def read_popularity_by_country(spark: SparkSession, changelog: str) -> DataFrame:
     """The panel's current counts from its changelog (NULL levels kept as a group)."""
-    changes = spark.read.parquet(changelog)
+    changes = BatchTable(spark, changelog).read()
     return latest_per_key(changes, PANEL_KEY, "total").select("country", "popularity_level",
                                                              "total")
+
+
+def compact_popularity_by_country(spark: SparkSession, changelog: str) -> None:
+    """Leave only the newest count per country and level for readers of the changelog."""
+    BatchTable(spark, changelog).compact(lambda changes: latest_per_key(changes, PANEL_KEY, "total"))

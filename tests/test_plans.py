@@ -90,3 +90,38 @@ def test_online_report_and_heavy_hitters_form_no_pairs(spark, small_dir):
     for df in [online_classification_report(preds, events), analytics.heavy_hitter_tracks(events)]:
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_training_reads_only_recent_days_of_a_partitioned_table(spark, small_dir, scratch):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from encore.operators import features
+    events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
+    stamp = F.when(F.hash("track_id") % 50 == 0, "no time").otherwise(F.col("ingestion_timestamp"))
+    day = F.to_date(F.substring("ingestion_timestamp", 1, 10))
+    events.withColumn(features.INGESTION_DAY, day).withColumn("ingestion_timestamp", stamp).repartition(1).write.partitionBy(
+        features.INGESTION_DAY).parquet(f"{scratch}/e")
+    stored = spark.read.parquet(f"{scratch}/e")
+    recent = features.training_rows(stored, datetime(2025, 10, 1))
+    scan = next(line for line in recent._jdf.queryExecution().toString().splitlines() if "PartitionFilters: [isnotnull(ingestion_date" in line)
+    assert ">= 2025-07-03" in scan
+    assert recent.count() == features.training_rows(stored.drop(features.INGESTION_DAY), datetime(2025, 10, 1)).count() > 0
+
+
+def test_panel_sends_only_minute_counts_through_the_shuffle(spark, small_dir):
+    events = spark.read.parquet(table_path(small_dir, "warehouse_events"))
+    plan = _plan(dashboards.events_per_minute(views.events_flat_view(events)))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("minute" in line or "_groupingexpression" in line for line in exchanges)
+    assert "partial_count" in plan
+
+
+def test_grouping_repeated_landings_shuffles_no_body(spark, small_dir):
+    from encore.operators import feeds
+    responses = spark.read.parquet(table_path(small_dir, "feed_responses"))
+    plan = feeds.distinct_landings(responses)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and all("sha2(" in line or "_groupingexpression" in line for line in groups)
+    assert not any(", body#" in line.split("], [")[0] for line in groups)

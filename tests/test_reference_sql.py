@@ -14,7 +14,7 @@ from encore.operators import (
 from encore.plans import dashboards as dash_jobs
 from encore.plans import feeds as feed_jobs
 from encore.plans import ingest as ingest_jobs
-from encore.plans import loads, monitoring, scoring
+from encore.plans import loads, monitoring, scoring, streams
 
 TABLES = ["served_requests", "feed_responses", "topic_messages", "warehouse_events", "prediction_log",
           "score_requests", "model_metrics", "model_versions", "trigger_calls"]
@@ -38,7 +38,7 @@ CASES = {
     "daily_prediction_mix": (monitoring.daily_prediction_mix, analytics.DAILY_PREDICTION_MIX_SQL),
     "top_tracks_daily": (monitoring.top_tracks_daily, analytics.TOP_TRACKS_DAILY_SQL),
     "heavy_hitter_tracks": (monitoring.heavy_hitter_tracks, analytics.HEAVY_HITTER_TRACKS_SQL),
-    "track_latest_state": (monitoring.track_latest_state, analytics.TRACK_LATEST_STATE_SQL),
+    "track_latest_state": (streams.track_latest_state, analytics.TRACK_LATEST_STATE_SQL),
     "successful_responses": (feed_jobs.successful_responses, feeds.SUCCESSFUL_RESPONSES_SQL),
     "feed_health": (feed_jobs.feed_health, feeds.FEED_HEALTH_SQL),
     "flatten_recommendations": (feed_jobs.flatten_recommendations,
