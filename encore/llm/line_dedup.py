@@ -3,12 +3,12 @@
 Lines are compared in lower case without white space at their ends. Equal ones
 are one line from the start. Every distinct line gets a MinHash signature of
 its character shingles, and lines that agree in a whole band of it are tied to
-the smallest of the band. Ties are verified by the exact Jaccard similarity of
-the shingle sets, and connected components join what is similar. Where the
-lines of a band are then still in several components, all pairs across them
-are compared in blocks: parity bits of the sets give a lower bound of their
-difference, and what may be similar is verified like the ties. The first line
-of each component stays. All of it is SQL expressions and joins.
+the smallest of the band. Parity bits of the shingle sets give a lower bound of
+two lines' difference; ties that it leaves possible are verified by the exact
+Jaccard similarity, and connected components join what is similar. Where the
+lines of a band are then still in several components, all pairs across them are
+compared in blocks, by parity bits and then exactly. The first line of each
+component stays. All of it is SQL expressions and joins.
 """
 
 from __future__ import annotations
@@ -23,87 +23,104 @@ from encore.llm.staging import Stage, free_name, read
 
 #: Bytes of a shingle.
 SHINGLE = 5
-#: Lines of fewer bytes are left alone: closing brackets, short headings, empty lines.
-SHORTEST = 20
+#: Lines of fewer bytes lose exact repeats only. Below ``ALONE``, or without letters, they are left alone: brackets, rules, short answers.
+SHORTEST, ALONE = 20, 12
 #: Lines in 0.8 of whose shingles agree share a band with a probability of 0.995.
 BANDS, ROWS = 7, 3
 #: Shingles that one row lists at a time, and those combined before rows are grouped by line.
 STRETCH, TOGETHER = 1 << 16, 4
 #: Lines of one band that are compared with each other, or with as many others, at once.
 BLOCK = 1024
+#: Pairs that one task compares exactly.
+PAIRS = 2000
 #: 64-bit words of a line's parity bits.
-PARITY = 16
+WORDS = 16
 #: Hashes of a line's shingles.
 SHINGLES = f"transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxhash64(substring(line, i, {SHINGLE})))"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, row_key, pos, line_id, line) of every line that is long enough."""
+    """(doc_id, row_key, pos, line_id, line) of every line that may be dropped."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))  # beside posexplode it would be made for each line
     lines = docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.expr("cast(lower(btrim(line, ' \\t\\r')) as binary)"))
-    return lines.where(F.octet_length("line") >= SHORTEST).withColumn("line_id", F.xxhash64("line"))
+    lines = lines.withColumn("line", F.expr("lower(btrim(line, ' \\t\\r'))")).where(
+        f"octet_length(line) >= {SHORTEST} or (octet_length(line) >= {ALONE} and line rlike '\\\\p{{L}}')")
+    return lines.withColumn("line", F.col("line").cast("binary")).withColumn("line_id", F.xxhash64("line"))
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
     """(line_id, band_key): one key for each band of each distinct line's signature."""
-    masks = random.Random(7)
+    draw = random.Random(7)
+    masks = [draw.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
     last = f"(octet_length(line) - {SHINGLE - 1})"
     at = lines.selectExpr("line_id", "line", f"explode(sequence(1, {last}, {STRETCH})) as start")
     at = at.selectExpr("line_id", "line", f"{last} as last", f"explode(sequence(start, least({last}, start + {STRETCH - 1}), {TOGETHER})) as i")
     shingles = at.selectExpr("line_id", *[f"hash(substring(line, least(i + {k}, last), {SHINGLE})) as x{k}" for k in range(TOGETHER)])
-    masked = [", ".join(f"x{k} ^ {mask}" for k in range(TOGETHER)) for mask in [masks.getrandbits(31) for _ in range(BANDS * ROWS)]]
-    mins = [F.expr(f"min(least({hashes}))").alias(f"m{i}") for i, hashes in enumerate(masked)]
+    mins = [F.expr(f"min(least({', '.join(f'x{k} ^ {mask}' for k in range(TOGETHER))}))").alias(f"m{i}") for i, mask in enumerate(masks)]
     bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
     return shingles.groupBy("line_id").agg(*mins).select("line_id", F.explode(F.array(*bands)).alias("band_key"))
 
 
 def parity_bits(texts: DataFrame) -> DataFrame:
-    """(line_id, n, p0, p1, ...): how many different shingles each line has, and the parity of their number in each slot."""
+    """(line_id, n, w0, w1, ...): how many different shingles each line has, and the parity of their number in each slot."""
     slots = texts.selectExpr("line_id", f"explode(array_distinct({SHINGLES})) as x").selectExpr(
-        "line_id", f"pmod(x, {PARITY}) as word", "shiftleft(1L, cast(pmod(shiftright(x, 8), 64) as int)) as bit")
-    return slots.groupBy("line_id").agg(F.count("*").alias("n"), *[F.expr(f"bit_xor(if(word = {k}, bit, 0L))").alias(f"p{k}") for k in range(PARITY)])
+        "line_id", f"pmod(x, {WORDS}) as word", "shiftleft(1L, cast(pmod(shiftright(x, 8), 64) as int)) as bit")
+    return slots.groupBy("line_id").agg(F.count("*").alias("n"), *[F.expr(f"bit_xor(if(word = {k}, bit, 0L))").alias(f"w{k}") for k in range(WORDS)])
 
 
-def pairs_across(members: DataFrame, roots: DataFrame, texts: DataFrame, stage: Stage, similarity: float) -> DataFrame:
+def may_be_similar(similarity: float) -> str:
+    """A condition on two lines' parity bits and counts, with endings a and b, that holds for all similar lines."""
+    apart = " + ".join(f"bit_count(w{w}_a ^ w{w}_b)" for w in range(WORDS))
+    return f"{apart} <= {(1 - similarity) / (1 + similarity)}D * (n_a + n_b) + 0.001D"
+
+
+def ending(frame: DataFrame, end: str, columns: list[str]) -> list:
+    return [F.col(c).alias(f"{c}_{end}") for c in frame.columns if c in columns]
+
+
+def pairs_across(members: DataFrame, roots: DataFrame, bits: DataFrame, stage: Stage, similarity: float) -> DataFrame:
     """Pairs (a, b) of ``members`` (band_key, line_id) in one band but in different components that may be similar."""
     rooted = members.join(roots, members.line_id == roots.node, "left").select("band_key", "line_id", F.coalesce("root", "line_id").alias("root"))
-    mixed = rooted.groupBy("band_key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    left = stage.save(rooted.join(mixed.where("low < high").select("band_key", "blocks"), "band_key"), "mixed")
-    bits = stage.save(parity_bits(texts.join(left.select("line_id").distinct(), "line_id")), "parity_bits")
-    dealt = left.join(bits, "line_id").withColumn("block", F.expr("cast(pmod(xxhash64(line_id), blocks) as int)"))
+    mixed = stage.save(rooted.groupBy("band_key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high"), "mixed")
+    dealt = stage.save(rooted.join(mixed.select("band_key", "blocks"), "band_key").join(bits, "line_id").withColumn(
+        "block", F.expr("cast(pmod(xxhash64(line_id), blocks) as int)")), "dealt")
     tiles = dealt.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     tile = ["band_key", "low", "high"]
-    one, two = (tiles.where(f"block = {own}").select(*tile, *[F.col(c).alias(f"{c}_{end}") for c in ("line_id", "root", *bits.columns[1:])])
-                for own, end in (("low", "a"), ("high", "b")))
-    apart = " + ".join(f"bit_count(p{k}_a ^ p{k}_b)" for k in range(PARITY))
-    most = (1 - similarity) / (1 + similarity)
-    close = one.join(two, tile).where(
-        f"root_a <> root_b and (low < high or line_id_a < line_id_b) and {apart} <= {most}D * (n_a + n_b) + 0.001D")
+    one, two = (tiles.where(f"block = {own}").select(*tile, *ending(tiles, end, ["root", *bits.columns])) for own, end in (("low", "a"), ("high", "b")))
+    close = one.join(two, tile).where(f"root_a <> root_b and (low < high or line_id_a < line_id_b) and {may_be_similar(similarity)}")
     return close.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b")).distinct()
 
 
 def similar_lines(lines: DataFrame, stage: Stage, similarity: float = 0.8) -> DataFrame:
-    """Links (a, b) that join the ids of distinct lines whose shingle sets have at least this Jaccard similarity."""
+    """Links (a, b) that join the ids of distinct lines whose shingle sets have at least this Jaccard similarity.
+
+    Small sides of joins are written first: their size is then known when the
+    join is planned, and the large side need not be shuffled.
+    """
     keys = stage.save(band_keys(lines), "band_keys")
-    first = keys.groupBy("band_key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last")).where("a < last")
+    first = stage.save(keys.groupBy("band_key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last")).where("a < last"), "bands")
     members = stage.save(keys.join(first, "band_key").where("a <> line_id").select("band_key", "a", "line_id"), "members")
-    ties = stage.save(members.select("a", F.col("line_id").alias("b")).distinct(), "ties")
-    tied = ties.select(F.col("a").alias("line_id")).union(ties.select("b")).distinct()
+    tied = stage.save(members.select("line_id").union(members.select("a")).distinct(), "tied_lines")
     texts = stage.save(lines.select("line_id", "line").join(tied, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "texts")
+    bits = stage.save(parity_bits(texts), "parity_bits")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stage.save(pairs, f"{name}_pairs")
         one, two = (texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
+        pairs = pairs.repartition(pairs.count() // PAIRS + 1)  # few bytes, much work
         sets = pairs.join(one, "a").join(two, "b").select(
             "a", "b", *[F.expr(SHINGLES.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
         both = sets.select("a", "b", F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
         both = stage.save(both, name)  # a filter right here would compute the sets again
         return both.where(F.col("both") >= similarity * F.col("either")).select("a", "b")
 
-    roots = components(similar(ties, "compared"), stage, "tied")
+    one, two = (bits.select(F.col("line_id").alias(end), *ending(bits, end, bits.columns[1:])) for end in ("a", "b"))
+    ties = members.select("a", F.col("line_id").alias("b")).distinct().join(one, "a").join(two, "b").where(may_be_similar(similarity))
+    roots = components(similar(ties.select("a", "b"), "compared"), stage, "tied")
     # Each band's smallest line has been compared with all others of the band.
-    more = similar(pairs_across(members.select("band_key", "line_id"), roots, texts, stage, similarity), "compared_across")
+    more = similar(pairs_across(members.select("band_key", "line_id"), roots, bits, stage, similarity), "compared_across")
     return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
 
 
@@ -119,13 +136,13 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped")
     lines = lines_of(docs)
     places = stage.save(lines.select("line_id", F.struct("doc_id", "row_key", "pos").alias("place")), "places")
-    roots = components(similar_lines(lines, stage, similarity), stage)
+    roots = components(similar_lines(lines.where(F.octet_length("line") >= SHORTEST), stage, similarity), stage)
     places = places.join(roots, places.line_id == roots.node, "left").select(F.coalesce("root", "line_id").alias("root"), "place")
     kept = places.groupBy("root").agg(F.min("place").alias("kept"), F.max("place").alias("last")).where("kept < last").select("root", "kept")
     gone = places.join(kept, "root").where("place <> kept").select("place.*").distinct()
 
     key, id, dropped, parts = (free_name(docs, n) for n in ("row_key", "gone_id", "gone_lines", "text_lines"))
-    gone = gone.groupBy(F.col("row_key").alias(key), F.col("doc_id").alias(id)).agg(F.collect_set("pos").alias(dropped))
+    gone = stage.save(gone.groupBy(F.col("row_key").alias(key), F.col("doc_id").alias(id)).agg(F.collect_set("pos").alias(dropped)), "gone")
     left = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(gone, [key], "left").where(
         f"`{dropped}` is null or doc_id <=> `{id}`")
     rest = F.expr(f"filter(`{parts}`, (line, i) -> not array_contains(`{dropped}`, i))")

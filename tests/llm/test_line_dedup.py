@@ -2,7 +2,7 @@
 
 import random
 
-from encore.llm.line_dedup import SHINGLE, SHORTEST, dedup_lines, drop_repeated_lines
+from encore.llm.line_dedup import ALONE, SHINGLE, SHORTEST, dedup_lines, drop_repeated_lines
 
 
 def shingles(line):
@@ -12,7 +12,8 @@ def shingles(line):
 
 def expected(rows, similarity=0.8):
     lines = [(doc, pos, line, line.strip(" \t\r").lower()) for doc, text in sorted(rows) for pos, line in enumerate((text or "").split("\n"))]
-    long = [(doc, pos, shingles(norm)) for doc, pos, _, norm in lines if len(norm.encode()) >= SHORTEST]
+    long = [(doc, pos, shingles(norm) if len(norm.encode()) >= SHORTEST else {norm}) for doc, pos, _, norm in lines
+            if len(norm.encode()) >= SHORTEST or (len(norm.encode()) >= ALONE and any(c.isalpha() for c in norm))]
     root = list(range(len(long)))
 
     def find(i):
@@ -72,6 +73,25 @@ def test_lines_that_differ_in_one_character_are_near_copies(spark):
     assert sorted(r.doc_id for r in found) == [d for d, _ in rows if d % 2]
 
 
+def test_recall_on_short_lines(spark):
+    """Of lines just similar enough, nearly all are found."""
+    draw = random.Random(4)
+    rows = []
+    while len(rows) < 800:
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(24, 60)))
+        other = line[: -draw.randint(1, 8)] + "".join(draw.choices("0123456789", k=draw.randint(0, 3)))
+        a, b = shingles(line), shingles(other)
+        if len(other) >= SHORTEST and 0.8 <= len(a & b) / len(a | b) <= 0.85:
+            rows += [(len(rows), line), (len(rows) + 1, other)]
+    assert dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_dropped = 1").count() >= 0.95 * 400
+
+
+def test_short_lines_lose_exact_repeats_only(spark):
+    rows = [(1, "Share this page\n}\nYes."), (2, "share this page \n}\nYes.\n--------------"), (3, "Share that page\n--------------")]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "}\nYes.\n--------------", 3: rows[2][1]}
+
+
 def test_odd_rows_and_columns(spark):
     line = "the very same line of text"
     rows = [(1, line, 9, "a"), (1, line, 9, "b"), (2, line, 9, "c"), (3, line + "\nnew", 9, "d"), (None, None, 9, "e"), (5, "", 9, "f")]
