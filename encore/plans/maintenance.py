@@ -14,7 +14,7 @@ from encore.sources.tables import TOPIC_MESSAGES, WAREHOUSE_EVENTS, read_table
 from encore.streaming.ingest import WAREHOUSE_DAY, WAREHOUSE_TABLE, IngestOutputs, write_ingest_batch
 
 # Batches in which a store that does not exist yet is filled.
-FIRST_BATCHES = 4
+FIRST_BATCHES = 3
 
 
 def _in_batches(rows: DataFrame, key: str, write) -> None:
