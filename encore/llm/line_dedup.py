@@ -3,19 +3,21 @@
 Lines are compared in lower case without white space at their ends. Equal ones
 are one line from the start. Every distinct line gets a MinHash signature of
 its character shingles, and lines that agree in a whole band of it are tied to
-the smallest of the band. Parity bits of the shingle sets give a lower bound of
-two lines' difference; ties that it leaves possible are verified by the exact
-Jaccard similarity, and connected components join what is similar. Where the
+the smallest of the band. Bands are long enough that unlike lines seldom share
+one, also in a large corpus. Two bits of each minimum tell apart most lines
+that met by chance; only the others' texts are read again, and verified by the
+exact Jaccard similarity. Connected components join what is similar. Where the
 lines of a band are then still in several components, all pairs across them are
-compared in blocks, by parity bits and then exactly. The first line of each
-component stays. All of it is SQL expressions and joins.
+compared in blocks, in the same steps. Where a line is in many pairs, parity
+bits of the shingle sets first give a lower bound of two lines' difference. The
+first line of each component stays. All of it is SQL expressions and joins.
 """
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
@@ -25,10 +27,14 @@ from encore.llm.staging import Stage, free_name, read
 SHINGLE = 5
 #: Lines of fewer bytes lose exact repeats only. Below ``ALONE``, or without letters, they are left alone: brackets, rules, short answers.
 SHORTEST, ALONE = 20, 12
+#: Minima of a signature, those of a band, and how often all minima are dealt into bands.
 #: Lines in 0.8 of whose shingles agree share a band with a probability of 0.995.
-BANDS, ROWS = 7, 3
+MINIMA, ROWS, DEALS = 45, 5, 2
+#: Two bits of every minimum are kept, those of so many minima in one number. In so many pairs of bits two lines may differ
+#: before they count as unlike: 6 are usual at a similarity of 0.8, and 25 for unlike lines.
+PACKED, MOST_APART = 9, 18
 #: Shingles that one row lists at a time, and those combined before rows are grouped by line.
-STRETCH, TOGETHER = 1 << 16, 4
+STRETCH, TOGETHER = 1 << 16, 16
 #: Lines of one band that are compared with each other, or with as many others, at once.
 BLOCK = 1024
 #: Pairs that one task compares exactly.
@@ -41,24 +47,48 @@ SHINGLES = f"transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxh
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, pos, line_id, line) of every line that may be dropped."""
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))  # beside posexplode it would be made for each line
+    docs = docs.select("doc_id", F.lower("text").alias("text"), F.xxhash64("doc_id", "text").alias("row_key"))  # beside posexplode they would be made for each line
     lines = docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.expr("lower(btrim(line, ' \\t\\r'))")).where(
+    lines = lines.withColumn("line", F.expr("btrim(line, ' \\t\\r')")).where(
         f"octet_length(line) >= {SHORTEST} or (octet_length(line) >= {ALONE} and line rlike '\\\\p{{L}}')")
     return lines.withColumn("line", F.col("line").cast("binary")).withColumn("line_id", F.xxhash64("line"))
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """(line_id, band_key): one key for each band of each distinct line's signature."""
+def signatures(lines: DataFrame) -> DataFrame:
+    """(line_id, bands, s0, s1, ...): a key for each band of each distinct line, and two bits of each minimum."""
     draw = random.Random(7)
-    masks = [draw.getrandbits(32) - 2**31 for _ in range(BANDS * ROWS)]
+    masks = [draw.getrandbits(32) - 2**31 for _ in range(MINIMA)]
     last = f"(octet_length(line) - {SHINGLE - 1})"
     at = lines.selectExpr("line_id", "line", f"explode(sequence(1, {last}, {STRETCH})) as start")
     at = at.selectExpr("line_id", "line", f"{last} as last", f"explode(sequence(start, least({last}, start + {STRETCH - 1}), {TOGETHER})) as i")
     shingles = at.selectExpr("line_id", *[f"hash(substring(line, least(i + {k}, last), {SHINGLE})) as x{k}" for k in range(TOGETHER)])
     mins = [F.expr(f"min(least({', '.join(f'x{k} ^ {mask}' for k in range(TOGETHER))}))").alias(f"m{i}") for i, mask in enumerate(masks)]
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)]
-    return shingles.groupBy("line_id").agg(*mins).select("line_id", F.explode(F.array(*bands)).alias("band_key"))
+    dealt = [m for _ in range(DEALS) for m in draw.sample(range(MINIMA), MINIMA)]
+    bands = [F.xxhash64(F.lit(b), *[f"m{m}" for m in dealt[b : b + ROWS]]) for b in range(0, len(dealt), ROWS)]
+    bits = [" | ".join(f"(m{i + k} & {3 << 2 * k})" for k in range(PACKED)) for i in range(0, MINIMA, PACKED)]
+    return shingles.groupBy("line_id").agg(*mins).select("line_id", F.array(*bands).alias("bands"), *[F.expr(b).alias(f"s{i}") for i, b in enumerate(bits)])
+
+
+def band_members(signed: DataFrame) -> DataFrame:
+    """(band_key, a, line_id): the smallest line of each band, and each of the others."""
+    keys = signed.select("line_id", F.explode("bands").alias("band_key"))
+    return keys.withColumn("a", F.min("line_id").over(Window.partitionBy("band_key").orderBy("line_id"))).where("a <> line_id")
+
+
+def seem_alike() -> str:
+    """A condition on the bits of two lines' minima, with endings a and b, that nearly all similar lines meet."""
+    one_of_each = sum(1 << 2 * k for k in range(PACKED))
+    apart = [f"(s{i}_a ^ s{i}_b)" for i in range(MINIMA // PACKED)]
+    return " + ".join(f"bit_count(({x} | shiftright({x}, 1)) & {one_of_each})" for x in apart) + f" <= {MOST_APART}"
+
+
+def texts_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """(line_id, line) of the distinct ``ids`` (line_id). A bitmap of them, two bytes for each, keeps most other lines out of the join."""
+    words = ids.count() // 4 + 1
+    word = F.expr(f"pmod(shiftright(line_id, 6), {words}L)")
+    marks = ids.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(line_id & 63 as int)))").alias("marks"))
+    likely = lines.select("line_id", "line", word.alias("word")).join(F.broadcast(marks), "word").where("bit_get(marks, cast(line_id & 63 as int)) = 1")
+    return likely.select("line_id", "line").join(ids, "line_id").groupBy("line_id").agg(F.first("line").alias("line"))
 
 
 def parity_bits(texts: DataFrame) -> DataFrame:
@@ -74,12 +104,13 @@ def may_be_similar(similarity: float) -> str:
     return f"{apart} <= {(1 - similarity) / (1 + similarity)}D * (n_a + n_b) + 0.001D"
 
 
-def ending(frame: DataFrame, end: str, columns: list[str]) -> list:
-    return [F.col(c).alias(f"{c}_{end}") for c in frame.columns if c in columns]
+def side(frame: DataFrame, end: str) -> DataFrame:
+    """``frame`` as one side of pairs: line_id is named ``end``, and the other columns end in it."""
+    return frame.select(*[F.col(c).alias(end if c == "line_id" else f"{c}_{end}") for c in frame.columns])
 
 
-def pairs_across(members: DataFrame, roots: DataFrame, bits: DataFrame, stage: Stage, similarity: float) -> DataFrame:
-    """Pairs (a, b) of ``members`` (band_key, line_id) in one band but in different components that may be similar."""
+def pairs_across(members: DataFrame, roots: DataFrame, bits: DataFrame, stage: Stage) -> DataFrame:
+    """Pairs (a, b) of ``members`` (band_key, line_id) in one band but in different components that seem alike."""
     rooted = members.join(roots, members.line_id == roots.node, "left").select("band_key", "line_id", F.coalesce("root", "line_id").alias("root"))
     mixed = stage.save(rooted.groupBy("band_key").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high"), "mixed")
@@ -88,8 +119,9 @@ def pairs_across(members: DataFrame, roots: DataFrame, bits: DataFrame, stage: S
     tiles = dealt.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     tile = ["band_key", "low", "high"]
-    one, two = (tiles.where(f"block = {own}").select(*tile, *ending(tiles, end, ["root", *bits.columns])) for own, end in (("low", "a"), ("high", "b")))
-    close = one.join(two, tile).where(f"root_a <> root_b and (low < high or line_id_a < line_id_b) and {may_be_similar(similarity)}")
+    one, two = (tiles.where(f"block = {own}").select(*tile, *[F.col(c).alias(f"{c}_{end}") for c in ("root", *bits.columns)])
+                for own, end in (("low", "a"), ("high", "b")))
+    close = one.join(two, tile).where(f"root_a <> root_b and (low < high or line_id_a < line_id_b) and {seem_alike()}")
     return close.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b")).distinct()
 
 
@@ -99,28 +131,29 @@ def similar_lines(lines: DataFrame, stage: Stage, similarity: float = 0.8) -> Da
     Small sides of joins are written first: their size is then known when the
     join is planned, and the large side need not be shuffled.
     """
-    keys = stage.save(band_keys(lines), "band_keys")
-    first = stage.save(keys.groupBy("band_key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("last")).where("a < last"), "bands")
-    members = stage.save(keys.join(first, "band_key").where("a <> line_id").select("band_key", "a", "line_id"), "members")
-    tied = stage.save(members.select("line_id").union(members.select("a")).distinct(), "tied_lines")
-    texts = stage.save(lines.select("line_id", "line").join(tied, "line_id").groupBy("line_id").agg(F.first("line").alias("line")), "texts")
-    bits = stage.save(parity_bits(texts), "parity_bits")
+    signed = stage.save(signatures(lines), "signatures")
+    bits = signed.drop("bands")
+    members = stage.save(band_members(signed), "members")
 
     def similar(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stage.save(pairs, f"{name}_pairs")
-        one, two = (texts.select(F.col("line_id").alias(end), F.col("line").alias(f"line_{end}")) for end in ("a", "b"))
+        ids = stage.save(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), f"{name}_lines")
+        texts = stage.save(texts_of(lines, ids), f"{name}_texts")
+        if pairs.count() > 2 * ids.count():  # a line's parity bits take as long as an exact comparison
+            parity = stage.save(parity_bits(texts), f"{name}_parity")
+            possible = pairs.join(side(parity, "a"), "a").join(side(parity, "b"), "b").where(may_be_similar(similarity))
+            pairs = stage.save(possible.select("a", "b"), f"{name}_possible")
         pairs = pairs.repartition(pairs.count() // PAIRS + 1)  # few bytes, much work
-        sets = pairs.join(one, "a").join(two, "b").select(
+        sets = pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").select(
             "a", "b", *[F.expr(SHINGLES.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
         both = sets.select("a", "b", F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
         both = stage.save(both, name)  # a filter right here would compute the sets again
         return both.where(F.col("both") >= similarity * F.col("either")).select("a", "b")
 
-    one, two = (bits.select(F.col("line_id").alias(end), *ending(bits, end, bits.columns[1:])) for end in ("a", "b"))
-    ties = members.select("a", F.col("line_id").alias("b")).distinct().join(one, "a").join(two, "b").where(may_be_similar(similarity))
-    roots = components(similar(ties.select("a", "b"), "compared"), stage, "tied")
+    ties = members.select("a", F.col("line_id").alias("b")).distinct().join(side(bits, "a"), "a").join(side(bits, "b"), "b").where(seem_alike()).select("a", "b")
+    roots = components(similar(ties, "compared"), stage, "tied")
     # Each band's smallest line has been compared with all others of the band.
-    more = similar(pairs_across(members.select("band_key", "line_id"), roots, bits, stage, similarity), "compared_across")
+    more = similar(pairs_across(members.drop("a"), roots, bits, stage), "compared_across")
     return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
 
 

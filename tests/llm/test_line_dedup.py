@@ -2,7 +2,7 @@
 
 import random
 
-from encore.llm.line_dedup import ALONE, SHINGLE, SHORTEST, dedup_lines, drop_repeated_lines
+from encore.llm.line_dedup import ALONE, SHINGLE, SHORTEST, band_members, dedup_lines, drop_repeated_lines, lines_of, signatures
 
 
 def shingles(line):
@@ -100,3 +100,12 @@ def test_odd_rows_and_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[3]) == [rows[0], rows[1], (3, "new", 3, "d"), rows[4], rows[5]]
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_unlike_lines_seldom_share_a_band(spark):
+    """What is written for ties must follow the similar lines, not all lines of the corpus."""
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9))) for _ in range(300)]
+    rows = [(i, "\n".join(" ".join(draw.choices(words, k=40)) for _ in range(10))) for i in range(400)]
+    lines = lines_of(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert band_members(signatures(lines)).select("line_id").distinct().count() < 0.05 * 4000
