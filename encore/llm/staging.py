@@ -13,6 +13,8 @@ from encore.session import run_dir, table_path
 
 #: Text bytes that one numpy step works on; its arrays take some thirty times as much.
 PIECE_BYTES = 4 << 20
+#: Whether Spark deletes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +25,8 @@ class Stage:
     """A fresh folder on shared storage for one run's intermediate tables.
 
     A written table survives the loss of executors and is never computed twice.
+    The shuffle files behind it are deleted once it is written, so that those
+    of many steps don't add up on the executors' disks.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -31,7 +35,12 @@ class Stage:
 
     def save(self, frame: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
-        frame.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP)
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            frame.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
