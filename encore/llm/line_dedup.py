@@ -16,6 +16,7 @@ first line of each component stays. All of it is SQL expressions and joins.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,9 +71,10 @@ def signatures(lines: DataFrame) -> DataFrame:
 
 
 def band_members(signed: DataFrame) -> DataFrame:
-    """(band_key, a, line_id): the smallest line of each band, and each of the others."""
+    """(band_key, a, before, line_id): the smallest line of each band, and each of the others with the one before it."""
     keys = signed.select("line_id", F.explode("bands").alias("band_key"))
-    return keys.withColumn("a", F.min("line_id").over(Window.partitionBy("band_key").orderBy("line_id"))).where("a <> line_id")
+    band = Window.partitionBy("band_key").orderBy("line_id")
+    return keys.select("band_key", F.min("line_id").over(band).alias("a"), F.lag("line_id").over(band).alias("before"), "line_id").where("a <> line_id")
 
 
 def seem_alike() -> str:
@@ -104,29 +106,62 @@ def may_be_similar(similarity: float) -> str:
     return f"{apart} <= {(1 - similarity) / (1 + similarity)}D * (n_a + n_b) + 0.001D"
 
 
-def side(frame: DataFrame, end: str) -> DataFrame:
-    """``frame`` as one side of pairs: line_id is named ``end``, and the other columns end in it."""
-    return frame.select(*[F.col(c).alias(end if c == "line_id" else f"{c}_{end}") for c in frame.columns])
+def side(frame: DataFrame, end: str, same: Sequence[str] = ()) -> DataFrame:
+    """``frame`` as one side of pairs: line_id is named ``end``, and the other columns end in it, but for those in ``same``."""
+    return frame.select(*[F.col(c).alias(c if c in same else end if c == "line_id" else f"{c}_{end}") for c in frame.columns])
 
 
-def pairs_across(members: DataFrame, roots: DataFrame, bits: DataFrame, stage: Stage) -> DataFrame:
-    """Pairs (a, b) of ``members`` (band_key, line_id) in one band but in different components that seem alike."""
+def exactly_similar(pairs: DataFrame, texts: DataFrame, similarity: float, stage: Stage, name: str) -> DataFrame:
+    """The rows of ``pairs`` (a, b, and any other columns) whose lines have at least this Jaccard similarity."""
+    pairs = pairs.repartition(pairs.count() // PAIRS + 1)  # few bytes, much work
+    sets = pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").select(
+        *pairs.columns, *[F.expr(SHINGLES.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
+    both = sets.select(*pairs.columns, F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
+    both = stage.save(both, name)  # a filter right here would compute the sets again
+    return both.where(F.col("both") >= similarity * F.col("either")).select(*pairs.columns)
+
+
+def similar_in_order(members: DataFrame, bits: DataFrame, lines: DataFrame, similarity: float, stage: Stage) -> DataFrame:
+    """Similar pairs (a, b) of a line of a band with its smallest one or with the one before it: few pairs, which join most of what is similar."""
+    pairs = members.select("a", F.col("line_id").alias("b")).unionByName(members.where("a <> before").select(F.col("before").alias("a"), F.col("line_id").alias("b")))
+    pairs = stage.save(pairs.distinct().join(side(bits, "a"), "a").join(side(bits, "b"), "b").where(seem_alike()).select("a", "b"), "pairs")
+    ids = stage.save(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "pair_lines")
+    texts = stage.save(texts_of(lines, ids), "pair_texts")
+    if pairs.count() > 2 * ids.count():  # a line's parity bits take as long as an exact comparison
+        parity = stage.save(parity_bits(texts), "pair_parity")
+        possible = pairs.join(side(parity, "a"), "a").join(side(parity, "b"), "b").where(may_be_similar(similarity))
+        pairs = stage.save(possible.select("a", "b"), "possible_pairs")
+    return exactly_similar(pairs, texts, similarity, stage, "compared")
+
+
+def similar_across(members: DataFrame, roots: DataFrame, bits: DataFrame, lines: DataFrame, similarity: float, stage: Stage) -> DataFrame:
+    """Links (a, b) between the roots of components that have similar lines in one band of ``members``.
+
+    Each line has been compared with the smallest of its band, which is left
+    out here, and with its neighbours. All other pairs are looked at, but only
+    those that the parity bits leave possible are written: unlike lines of one
+    form may fill a band.
+    """
     rooted = members.join(roots, members.line_id == roots.node, "left").select("band_key", "line_id", F.coalesce("root", "line_id").alias("root"))
     mixed = stage.save(rooted.groupBy("band_key").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("low < high"), "mixed")
-    dealt = stage.save(rooted.join(mixed.select("band_key", "blocks"), "band_key").join(bits, "line_id").withColumn(
-        "block", F.expr("cast(pmod(xxhash64(line_id), blocks) as int)")), "dealt")
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select(
+        "band_key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed")
+    rooted = stage.save(rooted.join(mixed, "band_key"), "mixed_members")
+    texts = stage.save(texts_of(lines, stage.save(rooted.select("line_id").distinct(), "mixed_lines")), "mixed_texts")
+    bits = stage.save(parity_bits(texts).join(bits, "line_id"), "mixed_parity")
+    dealt = stage.save(rooted.join(bits, "line_id").withColumn("block", F.expr("cast(pmod(xxhash64(line_id), blocks) as int)")), "dealt")
     tiles = dealt.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     tile = ["band_key", "low", "high"]
-    one, two = (tiles.where(f"block = {own}").select(*tile, *[F.col(c).alias(f"{c}_{end}") for c in ("root", *bits.columns)])
-                for own, end in (("low", "a"), ("high", "b")))
-    close = one.join(two, tile).where(f"root_a <> root_b and (low < high or line_id_a < line_id_b) and {seem_alike()}")
-    return close.select(F.least("line_id_a", "line_id_b").alias("a"), F.greatest("line_id_a", "line_id_b").alias("b")).distinct()
+    one, two = (side(tiles.where(f"block = {own}").select(*tile, "root", *bits.columns), end, tile) for own, end in (("low", "a"), ("high", "b")))
+    close = one.join(two, tile).where(f"root_a <> root_b and (low < high or a < b) and {seem_alike()} and {may_be_similar(similarity)}")
+    close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high"))
+    found = exactly_similar(stage.save(close.distinct(), "mixed_pairs"), texts, similarity, stage, "compared_across")
+    return found.select(F.col("low").alias("a"), F.col("high").alias("b"))
 
 
 def similar_lines(lines: DataFrame, stage: Stage, similarity: float = 0.8) -> DataFrame:
-    """Links (a, b) that join the ids of distinct lines whose shingle sets have at least this Jaccard similarity.
+    """(node, root) of every distinct line that similar lines, of at least this Jaccard similarity, tie to a smaller line_id.
 
     Small sides of joins are written first: their size is then known when the
     join is planned, and the large side need not be shuffled.
@@ -134,27 +169,10 @@ def similar_lines(lines: DataFrame, stage: Stage, similarity: float = 0.8) -> Da
     signed = stage.save(signatures(lines), "signatures")
     bits = signed.drop("bands")
     members = stage.save(band_members(signed), "members")
-
-    def similar(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stage.save(pairs, f"{name}_pairs")
-        ids = stage.save(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), f"{name}_lines")
-        texts = stage.save(texts_of(lines, ids), f"{name}_texts")
-        if pairs.count() > 2 * ids.count():  # a line's parity bits take as long as an exact comparison
-            parity = stage.save(parity_bits(texts), f"{name}_parity")
-            possible = pairs.join(side(parity, "a"), "a").join(side(parity, "b"), "b").where(may_be_similar(similarity))
-            pairs = stage.save(possible.select("a", "b"), f"{name}_possible")
-        pairs = pairs.repartition(pairs.count() // PAIRS + 1)  # few bytes, much work
-        sets = pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").select(
-            "a", "b", *[F.expr(SHINGLES.replace("line", f"line_{end}")).alias(f"set_{end}") for end in ("a", "b")])
-        both = sets.select("a", "b", F.size(F.array_union("set_a", "set_b")).alias("either"), F.size(F.array_intersect("set_a", "set_b")).alias("both"))
-        both = stage.save(both, name)  # a filter right here would compute the sets again
-        return both.where(F.col("both") >= similarity * F.col("either")).select("a", "b")
-
-    ties = members.select("a", F.col("line_id").alias("b")).distinct().join(side(bits, "a"), "a").join(side(bits, "b"), "b").where(seem_alike()).select("a", "b")
-    roots = components(similar(ties, "compared"), stage, "tied")
-    # Each band's smallest line has been compared with all others of the band.
-    more = similar(pairs_across(members.drop("a"), roots, bits, stage), "compared_across")
-    return roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more)
+    roots = components(similar_in_order(members, bits, lines, similarity, stage), stage, "tied")
+    above = components(similar_across(members, roots, bits, lines, similarity, stage), stage, "joined")
+    lifted = roots.join(above.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    return lifted.unionByName(above)
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -169,7 +187,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped")
     lines = lines_of(docs)
     places = stage.save(lines.select("line_id", F.struct("doc_id", "row_key", "pos").alias("place")), "places")
-    roots = components(similar_lines(lines.where(F.octet_length("line") >= SHORTEST), stage, similarity), stage)
+    roots = similar_lines(lines.where(F.octet_length("line") >= SHORTEST), stage, similarity)
     places = places.join(roots, places.line_id == roots.node, "left").select(F.coalesce("root", "line_id").alias("root"), "place")
     kept = places.groupBy("root").agg(F.min("place").alias("kept"), F.max("place").alias("last")).where("kept < last").select("root", "kept")
     gone = places.join(kept, "root").where("place <> kept").select("place.*").distinct()

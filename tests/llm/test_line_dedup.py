@@ -1,8 +1,12 @@
 """Line dedup against a comparison of all lines, on texts made up for the test."""
 
+import os
 import random
 
-from encore.llm.line_dedup import ALONE, SHINGLE, SHORTEST, band_members, dedup_lines, drop_repeated_lines, lines_of, signatures
+from encore.llm.line_dedup import (
+    ALONE, SHINGLE, SHORTEST, band_members, dedup_lines, drop_repeated_lines, lines_of, signatures, similar_lines,
+)
+from encore.llm.staging import Stage
 
 
 def shingles(line):
@@ -109,3 +113,16 @@ def test_unlike_lines_seldom_share_a_band(spark):
     rows = [(i, "\n".join(" ".join(draw.choices(words, k=40)) for _ in range(10))) for i in range(400)]
     lines = lines_of(spark.createDataFrame(rows, "doc_id long, text string"))
     assert band_members(signatures(lines)).select("line_id").distinct().count() < 0.05 * 4000
+
+
+def test_unlike_lines_of_one_form_are_not_written_as_pairs(spark):
+    """No table of the search may grow with the square of the lines that share a form."""
+    draw = random.Random(3)
+    text = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    form = text(700)
+    rows = [(i, form + text(160)) for i in range(300)]  # two such lines are alike in about 0.68 of their shingles
+    stage = Stage(spark, "forms")
+    found = similar_lines(lines_of(spark.createDataFrame(rows, "doc_id long, text string")), stage)
+    assert found.count() == 0
+    sizes = {name: spark.read.parquet(f"{stage.folder}/{name}").count() for name in os.listdir(stage.folder.removeprefix("file:"))}
+    assert max(sizes.values()) < 20 * len(rows), sizes
