@@ -146,14 +146,18 @@ def similar_across(members: DataFrame, roots: DataFrame, bits: DataFrame, lines:
     mixed = stage.save(rooted.groupBy("band_key").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low < high and n > 2").select(
         "band_key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed")
-    rooted = stage.save(rooted.join(mixed, "band_key"), "mixed_members")
-    texts = stage.save(texts_of(lines, stage.save(rooted.select("line_id").distinct(), "mixed_lines")), "mixed_texts")
-    bits = stage.save(parity_bits(texts).join(bits, "line_id"), "mixed_parity")
-    dealt = stage.save(rooted.join(bits, "line_id").withColumn("block", F.expr("cast(pmod(xxhash64(line_id), blocks) as int)")), "dealt")
+    block = F.expr("cast(pmod(xxhash64(line_id), blocks) as int)")
+    dealt = stage.save(rooted.join(mixed, "band_key").join(bits, "line_id").withColumn("block", block), "mixed_members")
+    each = side(dealt, "a").withColumn("other", F.explode(F.expr("sequence(0, blocks_a - 1)")))
+    alike = F.expr(f"band_key_a = band_key_b and other = block_b and root_a <> root_b and {seem_alike()}")
+    ids = stage.save(each.join(side(dealt, "b"), alike, "left_semi").select(F.col("a").alias("line_id")).distinct(), "mixed_lines")
+    texts = stage.save(texts_of(lines, ids), "mixed_texts")
+    parity = stage.save(parity_bits(texts), "mixed_parity")
+    dealt = stage.save(dealt.join(parity, "line_id"), "dealt")
     tiles = dealt.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     tile = ["band_key", "low", "high"]
-    one, two = (side(tiles.where(f"block = {own}").select(*tile, "root", *bits.columns), end, tile) for own, end in (("low", "a"), ("high", "b")))
+    one, two = (side(tiles.where(f"block = {own}").select(*tile, "root", *bits.columns, *parity.columns[1:]), end, tile) for own, end in (("low", "a"), ("high", "b")))
     close = one.join(two, tile).where(f"root_a <> root_b and (low < high or a < b) and {seem_alike()} and {may_be_similar(similarity)}")
     close = close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.least("root_a", "root_b").alias("low"), F.greatest("root_a", "root_b").alias("high"))
     found = exactly_similar(stage.save(close.distinct(), "mixed_pairs"), texts, similarity, stage, "compared_across")
