@@ -2,20 +2,20 @@
 
 Lines are compared in lower case without white space at their ends. Equal ones
 are one line from the start. Every distinct line gets a MinHash signature of
-its character shingles, and lines that agree in a whole band of it are tied to
-the smallest of the band. Bands are long enough that unlike lines seldom share
-one, also in a large corpus. Two bits of each minimum tell apart most lines
-that met by chance; only the others' texts are read again, and verified by the
-exact Jaccard similarity. Connected components join what is similar. Where the
-lines of a band are then still in several components, all pairs across them are
-compared in blocks, in the same steps. Where a line is in many pairs, parity
-bits of the shingle sets first give a lower bound of two lines' difference. The
-first line of each component stays. All of it is SQL expressions and joins.
+its longer windows of bytes, and lines that agree in a whole band of it are
+tied to the smallest of the band. Windows are long enough that unlike lines
+seldom share a band, also in a large corpus. Four bits of each minimum tell
+apart most lines that met by chance; only the others' texts are read again, and
+verified by their shingles' exact Jaccard similarity. Connected components join
+what is similar. Where the lines of a band are then still in several components,
+all pairs across them are compared in blocks, in the same steps. Where a line is
+in many pairs, parity bits of the shingle sets first give a lower bound of two
+lines' difference. The first line of each component stays. All of it is SQL
+expressions and joins.
 """
 
 from __future__ import annotations
 
-import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,46 +28,57 @@ from encore.llm.staging import Stage, free_name, read
 SHINGLE = 5
 #: Lines of fewer bytes lose exact repeats only. Below ``ALONE``, or without letters, they are left alone: brackets, rules, short answers.
 SHORTEST, ALONE = 20, 12
-#: Minima of a signature, those of a band, and how often all minima are dealt into bands.
-#: Lines in 0.8 of whose shingles agree share a band with a probability of 0.995.
-MINIMA, ROWS, DEALS = 45, 5, 2
-#: Two bits of every minimum are kept, those of so many minima in one number. In so many pairs of bits two lines may differ
-#: before they count as unlike: 6 are usual at a similarity of 0.8, and 25 for unlike lines.
-PACKED, MOST_APART = 9, 18
-#: Shingles that one row lists at a time, and those combined before rows are grouped by line.
-STRETCH, TOGETHER = 1 << 16, 16
+#: Bytes of a window. Unlike lines share few of them, so two equal minima tell as much as five would of short shingles.
+WINDOW = 13
+#: Minima of a signature, and the two that make up each band. They differ in the first bit, so that one seldom stands in for the other.
+#: Lines in 0.8 of whose shingles agree share a band with a probability of about 0.98.
+MINIMA, BANDS = 16, [(i, i ^ other) for other in (15, 10) for i in range(8)]
+#: Windows of a line whose hashes are low enough to count, on average.
+SAMPLED = 32
+#: Four bits of every minimum are kept. So many of these may differ before two lines of a band count as unlike:
+#: 6 are usual at a similarity of 0.8, and 13 for unlike lines.
+MOST_APART = 10
+#: Windows that one row lists at a time.
+STRETCH = 1 << 16
 #: Lines of one band that are compared with each other, or with as many others, at once.
 BLOCK = 1024
 #: Pairs that one task compares exactly.
 PAIRS = 2000
 #: 64-bit words of a line's parity bits.
 WORDS = 16
-#: Hashes of a line's shingles.
-SHINGLES = f"transform(sequence(1, octet_length(line) - {SHINGLE - 1}), i -> xxhash64(substring(line, i, {SHINGLE})))"
+#: Hashes of a line's shingles. The outer function reads the line once; else it would be copied for every shingle.
+SHINGLES = f"transform(array(line), whole -> transform(sequence(1, octet_length(whole) - {SHINGLE - 1}), i -> xxhash64(substring(whole, i, {SHINGLE}))))[0]"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, pos, line_id, line) of every line that may be dropped."""
     docs = docs.select("doc_id", F.lower("text").alias("text"), F.xxhash64("doc_id", "text").alias("row_key"))  # beside posexplode they would be made for each line
     lines = docs.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.expr("btrim(line, ' \\t\\r')")).where(
+    spaces = " or ".join(f"{f}(line, '{c}')" for f in ("startswith", "endswith") for c in (" ", "\\t", "\\r"))
+    lines = lines.withColumn("line", F.expr(f"if({spaces}, btrim(line, ' \\t\\r'), line)")).where(  # btrim is slow, and few lines need it
         f"octet_length(line) >= {SHORTEST} or (octet_length(line) >= {ALONE} and line rlike '\\\\p{{L}}')")
     return lines.withColumn("line", F.col("line").cast("binary")).withColumn("line_id", F.xxhash64("line"))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """(line_id, bands, s0, s1, ...): a key for each band of each distinct line, and two bits of each minimum."""
-    draw = random.Random(7)
-    masks = [draw.getrandbits(32) - 2**31 for _ in range(MINIMA)]
-    last = f"(octet_length(line) - {SHINGLE - 1})"
-    at = lines.selectExpr("line_id", "line", f"explode(sequence(1, {last}, {STRETCH})) as start")
-    at = at.selectExpr("line_id", "line", f"{last} as last", f"explode(sequence(start, least({last}, start + {STRETCH - 1}), {TOGETHER})) as i")
-    shingles = at.selectExpr("line_id", *[f"hash(substring(line, least(i + {k}, last), {SHINGLE})) as x{k}" for k in range(TOGETHER)])
-    mins = [F.expr(f"min(least({', '.join(f'x{k} ^ {mask}' for k in range(TOGETHER))}))").alias(f"m{i}") for i, mask in enumerate(masks)]
-    dealt = [m for _ in range(DEALS) for m in draw.sample(range(MINIMA), MINIMA)]
-    bands = [F.xxhash64(F.lit(b), *[f"m{m}" for m in dealt[b : b + ROWS]]) for b in range(0, len(dealt), ROWS)]
-    bits = [" | ".join(f"(m{i + k} & {3 << 2 * k})" for k in range(PACKED)) for i in range(0, MINIMA, PACKED)]
-    return shingles.groupBy("line_id").agg(*mins).select("line_id", F.array(*bands).alias("bands"), *[F.expr(b).alias(f"s{i}") for i, b in enumerate(bits)])
+    """(line_id, bands, sketch): a key for each band of each distinct line, and four bits of each minimum.
+
+    The first four bits of a window's hash name the minimum it counts for; it
+    stands in for others that have no window. Only low hashes can be minima, so
+    the others are left out before rows are grouped. Lines that repeat
+    themselves have few different windows, and keep all.
+    """
+    low = (1 << 28) - 1
+    repeats = " or ".join(f"contains(substring(line, octet_length(line) div {part} + 2), substring(line, octet_length(line) div {part} + 1, {WINDOW}))" for part in (2, 4))
+    most = f"if(octet_length(line) <= {SAMPLED} or {repeats}, {low}, cast({SAMPLED * low}L div octet_length(line) as int))"
+    last = f"greatest(1, octet_length(line) - {WINDOW - 1})"
+    at = lines.selectExpr("line_id", "line", f"{most} as most", f"explode(sequence(1, {last}, {STRETCH})) as start")
+    at = at.selectExpr("line_id", "line", "most", f"explode(sequence(start, least({last}, start + {STRETCH - 1}))) as i")
+    windows = at.selectExpr("line_id", "most", f"hash(substring(line, i, {WINDOW})) as x").where(f"(x & {low}) <= most")
+    mins = [F.expr(f"min(x ^ {(k << 28) - (k >> 3 << 32)})").alias(f"m{k}") for k in range(MINIMA)]
+    bands = [F.xxhash64(F.lit(n), f"m{i}", f"m{j}") for n, (i, j) in enumerate(BANDS)]
+    sketch = " | ".join(f"shiftleft(cast(m{k} & 15 as long), {4 * k})" for k in range(MINIMA))
+    return windows.groupBy("line_id").agg(*mins).select("line_id", F.array(*bands).alias("bands"), F.expr(sketch).alias("sketch"))
 
 
 def band_members(signed: DataFrame) -> DataFrame:
@@ -78,10 +89,10 @@ def band_members(signed: DataFrame) -> DataFrame:
 
 
 def seem_alike() -> str:
-    """A condition on the bits of two lines' minima, with endings a and b, that nearly all similar lines meet."""
-    one_of_each = sum(1 << 2 * k for k in range(PACKED))
-    apart = [f"(s{i}_a ^ s{i}_b)" for i in range(MINIMA // PACKED)]
-    return " + ".join(f"bit_count(({x} | shiftright({x}, 1)) & {one_of_each})" for x in apart) + f" <= {MOST_APART}"
+    """A condition on two lines' sketches, with endings a and b, that nearly all similar lines meet."""
+    apart = "(sketch_a ^ sketch_b)"
+    ones = int("1" * MINIMA, 16)
+    return f"bit_count(({' | '.join(f'shiftright({apart}, {k})' for k in range(4))}) & {ones}) <= {MOST_APART}"
 
 
 def texts_of(lines: DataFrame, ids: DataFrame) -> DataFrame:
@@ -189,8 +200,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     stage = Stage(docs.sparkSession, "dedup_lines")
     docs = docs.drop("n_lines", "n_dropped")
-    lines = lines_of(docs)
-    places = stage.save(lines.select("line_id", F.struct("doc_id", "row_key", "pos").alias("place")), "places")
+    lines = stage.save(lines_of(docs), "lines")  # read four times, and slow to make
+    places = lines.select("line_id", F.struct("doc_id", "row_key", "pos").alias("place"))
     roots = similar_lines(lines.where(F.octet_length("line") >= SHORTEST), stage, similarity)
     places = places.join(roots, places.line_id == roots.node, "left").select(F.coalesce("root", "line_id").alias("root"), "place")
     kept = places.groupBy("root").agg(F.min("place").alias("kept"), F.max("place").alias("last")).where("kept < last").select("root", "kept")

@@ -126,3 +126,29 @@ def test_unlike_lines_of_one_form_are_not_written_as_pairs(spark):
     assert found.count() == 0
     sizes = {name: spark.read.parquet(f"{stage.folder}/{name}").count() for name in os.listdir(stage.folder.removeprefix("file:"))}
     assert max(sizes.values()) < 20 * len(rows), sizes
+
+
+def test_documents_are_split_into_lines_once(spark):
+    """Documents are read for their lines and for the result, not again for every step between."""
+    rows = [(i, f"a line that many documents have, with number {i % 7} in it\nand one that is the same in all") for i in range(40)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(counted, "doc_id long, text string")
+    assert len(dedup_lines(docs).collect()) == len(rows)
+    assert seen.value == 2 * len(rows)
+
+
+def test_long_lines_that_repeat_themselves_are_compared(spark):
+    """They have few different windows, of which none may have a low hash."""
+    draw = random.Random(6)
+    rows = []
+    for i in range(0, 60, 2):
+        cell = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=15))
+        rows += [(i, cell * 60), (i + 1, cell * 64)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_dropped = 1").collect()
+    assert sorted(r.doc_id for r in found) == [d for d, _ in rows if d % 2]
